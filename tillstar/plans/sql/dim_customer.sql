@@ -1,0 +1,20 @@
+WITH ranked AS (
+    SELECT o.customer_id, a.province_id,
+           row_number() OVER (PARTITION BY o.customer_id
+                              ORDER BY count(*) DESC, max(o.order_date) DESC, a.province_id) AS rn
+    FROM sales_order AS o
+    JOIN address AS a ON a.address_id = o.shipping_address_id
+    WHERE NOT EXISTS (SELECT 1 FROM store AS s WHERE s.address_id = o.shipping_address_id)
+    GROUP BY o.customer_id, a.province_id
+)
+SELECT CAST(row_number() OVER (ORDER BY c.customer_id) AS INTEGER) AS customer_key, c.customer_id,
+       c.first_name || ' ' || c.last_name AS full_name,
+       CASE c.status WHEN 'A' THEN 'Active' WHEN 'I' THEN 'Inactive' END AS status,
+       CAST(c.created_at AS DATE) AS created_date,
+       strftime(c.created_at, '%Y-%m') AS cohort_month,
+       p.name AS province_name
+FROM shopper AS c
+LEFT JOIN ranked AS h ON h.customer_id = c.customer_id AND h.rn = 1
+LEFT JOIN province AS p ON p.province_id = h.province_id
+UNION ALL
+SELECT -1, NULL, 'Anonymous', 'Unknown', NULL, NULL, NULL
