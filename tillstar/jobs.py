@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import kpis, marts
+from tillstar.plans import kpis, marts, quality
 from tillstar.plans.star import Star
 
 
@@ -98,3 +98,41 @@ nps_by_home_province = _mart(kpis.nps_by_home_province)
 orders_per_customer = _mart(kpis.orders_per_customer)
 store_fulfilment_split = _mart(kpis.store_fulfilment_split)
 headline_by_channel = _mart(kpis.headline_by_channel)
+
+
+# Source data quality
+def _check(name: str):
+    def job(spark: SparkSession, source_folder: str) -> DataFrame:
+        st = star(spark, source_folder)
+        return quality.run_check(name, st.src, st.cfg, st.small)
+
+    job.__name__ = name
+    job.__doc__ = getattr(quality, name).__doc__
+    return job
+
+
+dq_primary_key = _check("dq_primary_key")
+dq_foreign_key = _check("dq_foreign_key")
+dq_domain = _check("dq_domain")
+dq_unique = _check("dq_unique")
+dq_value_checks = _check("dq_value_checks")
+dq_line_amounts = _check("dq_line_amounts")
+dq_order_amounts = _check("dq_order_amounts")
+dq_channel_rules = _check("dq_channel_rules")
+dq_shipping_fee = _check("dq_shipping_fee")
+dq_order_payment_shipment = _check("dq_order_payment_shipment")
+dq_state_combination = _check("dq_state_combination")
+dq_payment_rules = _check("dq_payment_rules")
+dq_shipment_rules = _check("dq_shipment_rules")
+dq_time_rules = _check("dq_time_rules")
+dq_store_hours = _check("dq_store_hours")
+dq_address_single_owner = _check("dq_address_single_owner")
+dq_order_in_session = _check("dq_order_in_session")
+dq_nps_after_purchase = _check("dq_nps_after_purchase")
+dq_inactive_customers = _check("dq_inactive_customers")
+
+
+def source_validation(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Per-rule report over every source data-quality rule; passing rules included."""
+    st = star(spark, source_folder)
+    return quality.validation_report(quality.all_violations(st.src, st.cfg, st.small), spark)
