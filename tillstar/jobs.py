@@ -9,10 +9,15 @@ result from the source scans down.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import kpis, marts, quality
+from tillstar.session import work_folder
+from tillstar.sources.runs import new_run
+from tillstar.streaming import ingest
+from tillstar.plans import kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
 
 
@@ -136,3 +141,118 @@ def source_validation(spark: SparkSession, source_folder: str) -> DataFrame:
     """Per-rule report over every source data-quality rule; passing rules included."""
     st = star(spark, source_folder)
     return quality.validation_report(quality.all_violations(st.src, st.cfg, st.small), spark)
+
+
+# Reconciliation and load constraints
+recon_row_counts = _mart(reconcile.recon_row_counts)
+recon_sales_total = _mart(reconcile.recon_sales_total)
+recon_unknown_members = _mart(reconcile.recon_unknown_members)
+recon_lines_subtotal = _mart(reconcile.recon_lines_subtotal)
+recon_measures = _mart(reconcile.recon_measures)
+recon_sales_marts = _mart(reconcile.recon_sales_marts)
+recon_other_marts = _mart(reconcile.recon_other_marts)
+star_constraints = _mart(reconcile.star_constraints)
+
+# Dashboard serving
+kpi_slice = _mart(serving.kpi_slice)
+monthly_series = _mart(serving.monthly_series)
+growth_trend = _mart(serving.growth_trend)
+findings_facts = _mart(serving.findings_facts)
+top_detractor_comments = _mart(serving.top_detractor_comments)
+approx_active_users = _mart(serving.approx_active_users)
+approx_delivery_p90 = _mart(serving.approx_delivery_p90)
+
+
+# Business rules
+def price_orders(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Orders repriced from their lines by the pricing rules (list prices, tax, shipping tariff)."""
+    st = star(spark, source_folder)
+    return rules.price_orders(st.src, st.cfg, st.small)
+
+
+# An earlier cut-off than the extract's: the end of the second quarter of 2025.
+STATUS_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
+
+
+def status_as_of(spark: SparkSession, source_folder: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
+    """Order, payment and shipment statuses as they stood at ``as_of``."""
+    st = star(spark, source_folder)
+    return rules.status_as_of(st.src, as_of, st.cfg)
+
+
+def retail_calendar(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Daily retail calendar with business-day flags and a running business-day index."""
+    return rules.retail_calendar(spark, DEFAULT_CONFIG)
+
+
+def dispatch_dates(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Promised dispatch date and due date of every paid payment."""
+    return rules.dispatch_dates(star(spark, source_folder).src.payment, DEFAULT_CONFIG)
+
+
+def survey_schedule(spark: SparkSession, source_folder: str) -> DataFrame:
+    """When each finished order's satisfaction survey is due."""
+    st = star(spark, source_folder)
+    return rules.survey_schedule(st.src, st.cfg)
+
+
+# Warehouse jobs
+def table_row_counts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Row counts of every source table."""
+    return pipeline.table_row_counts(star(spark, source_folder).src)
+
+
+def stage_sources(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Stage every source table, typed by its declared schema, as a new staging run."""
+    return pipeline.stage_sources(star(spark, source_folder).src, out)
+
+
+def csv_export(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Export dimensions, facts and marts as header CSV files."""
+    return pipeline.csv_export(star(spark, source_folder), out)
+
+
+def warehouse_rebuild(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Full rebuild; published only when the star's load constraints hold."""
+    return pipeline.warehouse_rebuild(star(spark, source_folder), out)
+
+
+DEFAULT_ADHOC = "SELECT status, count(*) AS orders, sum(total_amount) AS total_amount FROM sales_order GROUP BY status"
+
+
+def adhoc_sql(spark: SparkSession, source_folder: str, statement: str = DEFAULT_ADHOC) -> DataFrame:
+    """Run a SQL statement over the source tables and the star."""
+    return pipeline.adhoc_sql(star(spark, source_folder), statement)
+
+
+def monthly_source_summary(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Monthly KPIs computed straight from the sources."""
+    return pipeline.monthly_source_summary(star(spark, source_folder).src)
+
+
+def orders_latest_state(spark: SparkSession, source_folder: str) -> DataFrame:
+    """One current row per order: its most advanced version."""
+    return ingest.latest_orders(star(spark, source_folder).src.sales_order)
+
+
+# Streaming
+def _state_folder(spark: SparkSession, kind: str, state: str | None) -> str:
+    return state or new_run(work_folder(spark, "tillstar"), kind)[1]
+
+
+def session_kpis_stream(spark: SparkSession, source_folder: str, state: str | None = None) -> DataFrame:
+    """Monthly session KPIs maintained from web_session read as a stream.
+
+    ``state`` holds the de-duplicated sessions and the stream checkpoint; a
+    rerun with the same ``state`` resumes where the last run stopped.
+    """
+    folder = _state_folder(spark, "session_stream", state)
+    ingest.ingest_sessions(spark, source_folder, f"{folder}/sessions", f"{folder}/_checkpoint")
+    return ingest.monthly_sessions(spark.read.parquet(f"{folder}/sessions"))
+
+
+def order_sales_stream(spark: SparkSession, source_folder: str, state: str | None = None) -> DataFrame:
+    """Daily sales per channel maintained from sales_order read as a stream, latest version per order."""
+    folder = _state_folder(spark, "order_stream", state)
+    ingest.ingest_orders(spark, source_folder, f"{folder}/versions", f"{folder}/_checkpoint")
+    return ingest.daily_sales(ingest.latest_orders(spark.read.parquet(f"{folder}/versions")))

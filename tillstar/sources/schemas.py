@@ -58,5 +58,10 @@ def source_schema(name: str) -> StructType:
     return StructType.fromDDL(SOURCE_DDL[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Column names in declared order, read from the DDL text (no session needed)."""
+    return [part.strip().split()[0] for part in SOURCE_DDL[name].split(", ")]
+
+
 def primary_key(name: str) -> str:
-    return source_schema(name).fieldNames()[0]
+    return column_names(name)[0]
