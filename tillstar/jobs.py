@@ -19,10 +19,33 @@ from tillstar.sources.runs import new_run
 from tillstar.streaming import ingest
 from tillstar.plans import kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
+from tillstar.sources.catalog import SourceTables
+
+
+# Stars built in this process, by source folder and the state of its files.
+_STARS: dict[tuple, Star] = {}
+
+
+def _source_state(spark: SparkSession, source_folder: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path)))
 
 
 def star(spark: SparkSession, source_folder: str) -> Star:
-    return Star.from_folder(spark, source_folder, DEFAULT_CONFIG)
+    """The star over ``source_folder``, built once per process.
+
+    Each dimension and fact is written on first use to a folder of this
+    process under the session's checkpoint folder and read back, so later
+    reports start from the stored table instead of rebuilding it. A change to
+    the source files (size or modification time) gives a new star.
+    """
+    key = (spark.sparkContext.applicationId, source_folder, _source_state(spark, source_folder))
+    if key not in _STARS:
+        store = new_run(work_folder(spark, "tillstar"), "star")[1]
+        _STARS[key] = Star(SourceTables(spark, source_folder), DEFAULT_CONFIG, store=store)
+    return _STARS[key]
 
 
 def _table(name: str):
@@ -209,12 +232,12 @@ def stage_sources(spark: SparkSession, source_folder: str, out: str | None = Non
 
 def csv_export(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Export dimensions, facts and marts as header CSV files."""
-    return pipeline.csv_export(star(spark, source_folder), out)
+    return pipeline.csv_export(Star.from_folder(spark, source_folder, DEFAULT_CONFIG), out)
 
 
 def warehouse_rebuild(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Full rebuild; published only when the star's load constraints hold."""
-    return pipeline.warehouse_rebuild(star(spark, source_folder), out)
+    return pipeline.warehouse_rebuild(Star.from_folder(spark, source_folder, DEFAULT_CONFIG), out)
 
 
 DEFAULT_ADHOC = "SELECT status, count(*) AS orders, sum(total_amount) AS total_amount FROM sales_order GROUP BY status"

@@ -1,9 +1,11 @@
 """Broadcast only behind a size check.
 
 Catalogue tables (provinces, categories, products, stores) have a fixed size
-by design, but the builders do not take that on trust: their row counts are
-measured in one job, and a side is broadcast only when it is under the limit.
-Above it the join falls back to a shuffle join chosen by Catalyst.
+by design, but the builders do not take that on trust: a side is broadcast
+only when the catalogue is measured under a limit. When the tables are files,
+their stored size is read from file-system metadata, which needs no Spark job;
+otherwise their rows are counted in one job. Above the limit the join falls
+back to a shuffle join chosen by Catalyst.
 """
 
 from __future__ import annotations
@@ -12,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 200_000
+# Stored (compressed) bytes under which a table may be broadcast.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
+# Stored bytes under which a table may be numbered in a single ordered task.
+ONE_TASK_BYTE_LIMIT = 16 * 1024 * 1024
 
 
 def measured_rows(tables: dict[str, DataFrame]) -> dict[str, int]:

@@ -158,8 +158,15 @@ def home_province(sales_order: DataFrame, address: DataFrame, store: DataFrame,
 
 
 def dim_customer(
-    shopper: DataFrame, sales_order: DataFrame, address: DataFrame, store: DataFrame, province: DataFrame, small=no_hint
+    shopper: DataFrame,
+    sales_order: DataFrame,
+    address: DataFrame,
+    store: DataFrame,
+    province: DataFrame,
+    small=no_hint,
+    bounded: bool = False,
 ) -> DataFrame:
+    """Customers with cohort and home province; ``bounded`` when the shopper table is measured small."""
     home = home_province(sales_order, address, store, small)
     prov = province.select(F.col("province_id").alias("_hp_id"), F.col("name").alias("province_name"))
     base = shopper.select(
@@ -174,7 +181,7 @@ def dim_customer(
         .join(small(prov), F.col("province_id") == F.col("_hp_id"), "left")
         .drop("province_id", "_hp_id")
     )
-    keyed = dense_key(with_home, "customer_id", "customer_key")
+    keyed = dense_key(with_home, "customer_id", "customer_key", bounded=bounded)
     known = keyed.select("customer_key", "customer_id", "full_name", "status", "created_date", "cohort_month", "province_name")
     anonymous = shopper.sparkSession.createDataFrame(
         [(-1, None, ANONYMOUS_NAME, UNKNOWN_STATUS, None, None, None)],

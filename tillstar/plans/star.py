@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
-from tillstar.operators.sizing import BROADCAST_ROW_LIMIT, measured_rows
+from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, ONE_TASK_BYTE_LIMIT, measured_rows
 from tillstar.plans import dimensions as dims
 from tillstar.plans import facts
 from tillstar.sources.catalog import SourceTables
@@ -45,10 +45,15 @@ CATALOGUE = ("province", "product_category", "product", "store")
 
 
 class Star:
-    def __init__(self, sources: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG):
+    def __init__(self, sources: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, store: str | None = None):
+        """``store``: folder where each table is written on first use and read back after.
+
+        Without it, tables stay lazy plans over the sources.
+        """
         self.src = sources
         self.spark: SparkSession = sources.spark
         self.cfg = cfg
+        self.store = store
         self._tables: dict[str, DataFrame] = {}
         self._catalogue_small: bool | None = None
 
@@ -56,16 +61,37 @@ class Star:
     def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> "Star":
         return cls(SourceTables(spark, folder, fmt), cfg)
 
-    # Broadcast decision for catalogue-derived sides, measured once.
     def small(self, df: DataFrame) -> DataFrame:
+        """Broadcast a catalogue-derived side, if the catalogue's measured size allows it.
+
+        The size comes from the files' metadata when the sources are files
+        (no Spark job), else from a row count in one job. Above the limits the
+        join is left to Catalyst, which shuffles.
+        """
         if self._catalogue_small is None:
-            sizes = measured_rows({n: self.src[n] for n in CATALOGUE})
-            self._catalogue_small = max(sizes.values()) <= BROADCAST_ROW_LIMIT
+            sizes = [self.src.stored_bytes(n) for n in CATALOGUE]
+            if all(s is not None for s in sizes):
+                self._catalogue_small = sum(sizes) <= BROADCAST_BYTE_LIMIT
+            else:
+                rows = measured_rows({n: self.src[n] for n in CATALOGUE})
+                self._catalogue_small = max(rows.values()) <= BROADCAST_ROW_LIMIT
         return F.broadcast(df) if self._catalogue_small else df
 
+    def fits_one_task(self, table: str) -> bool:
+        """Whether a source table is small enough to be numbered in one ordered window."""
+        size = self.src.stored_bytes(table)
+        return size is not None and size <= ONE_TASK_BYTE_LIMIT
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = getattr(self, "_build_" + name)()
+            built = getattr(self, "_build_" + name)()
+            if self.store:
+                # Written once, then every later plan starts from the stored
+                # copy: lineage is cut and the build is not repeated.
+                path = os.path.join(self.store, name)
+                built.write.parquet(path)
+                built = self.spark.read.parquet(path)
+            self._tables[name] = built
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -91,7 +117,9 @@ class Star:
 
     def _build_dim_customer(self):
         s = self.src
-        return dims.dim_customer(s.shopper, s.sales_order, s.address, s.store, s.province, self.small)
+        return dims.dim_customer(
+            s.shopper, s.sales_order, s.address, s.store, s.province, self.small, bounded=self.fits_one_task("shopper")
+        )
 
     def _build_dim_order_status(self):
         return dims.dim_order_status(self.spark)
@@ -142,7 +170,7 @@ class Star:
         paths = {}
         for name in names:
             path = os.path.join(folder, name)
-            self[name].write.mode("overwrite").parquet(path)
+            self[name].write.parquet(path)
             self._tables[name] = self.spark.read.parquet(path)
             paths[name] = path
         return paths

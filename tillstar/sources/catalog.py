@@ -72,6 +72,12 @@ class SourceTables:
             raise AttributeError(name)
         return self[name]
 
+    def stored_bytes(self, name: str) -> int | None:
+        """Bytes the table occupies in storage, or None for tables not read from files."""
+        if not self.folder:
+            return None
+        return stored_bytes(self.spark, table_path(self.folder, name, self.fmt))
+
     def names(self) -> tuple:
         return SOURCE_TABLES
 
@@ -81,6 +87,14 @@ class SourceTables:
             self[name].createOrReplaceTempView(prefix + name)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's metadata (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for every table, computed in one Spark job.
 
