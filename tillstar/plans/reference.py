@@ -1,7 +1,7 @@
 """Reference SQL: each query stated a second time as plain SQL.
 
 The ``sql/`` folder next to this module holds one statement per table or
-report, written against the source tables and the star's own table names. A
+report (``sql/shared/`` holds building blocks several of them read), written against the source tables and the star's own table names. A
 first-line comment ``-- needs: a, b`` names the tables it reads besides the
 sources; ``reference_sql`` inlines those (and theirs) as common table
 expressions, giving one self-contained statement. The statements are written
@@ -18,7 +18,49 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 @lru_cache(maxsize=None)
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / "shared" / f"{name}.sql"
+    raw = path.read_text(encoding="utf-8").strip().rstrip(";")
+    return expand_round_half(raw)
+
+
+def _split_args(text: str) -> list[str]:
+    depth, start, args = 0, 0, []
+    for i, ch in enumerate(text):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            args.append(text[start:i].strip())
+            start = i + 1
+    args.append(text[start:].strip())
+    return args
+
+
+def expand_round_half(sql: str) -> str:
+    """Expand ``ROUND_HALF(num, den, n)``: integral ``num / den`` rounded half away from zero.
+
+    The division is done on 128-bit integers (no floating point), so halves
+    round exactly; the result is a DOUBLE, NULL when ``den`` is 0 or NULL.
+    """
+    marker = "ROUND_HALF("
+    while marker in sql:
+        i = sql.index(marker)
+        j, depth = i + len(marker), 1
+        while depth:
+            depth += {"(": 1, ")": -1}.get(sql[j], 0)
+            j += 1
+        num, den, digits = _split_args(sql[i + len(marker) : j - 1])
+        scale = 10 ** int(digits)
+        n, d = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
+        expr = (
+            f"(CASE WHEN {d} = 0 THEN NULL ELSE "
+            f"CAST(sign({n}) * ((abs({n}) * {2 * scale} + {d}) // (2 * {d})) AS DOUBLE) / {scale} END)"
+        )
+        sql = sql[:i] + expr + sql[j:]
+    return sql
 
 
 def needs(name: str) -> list[str]:

@@ -1,0 +1,9 @@
+-- needs: fact_sales_order, fact_web_session, fact_nps_response
+SELECT ROUND_HALF(sum(sales_amount) * 100, 100000000, 1) AS gross_sales_m,
+       ROUND_HALF(sum(sales_net_amount) * 100, 100000000, 1) AS net_sales_m,
+       sum(sale_count) AS sale_orders,
+       ROUND_HALF(sum(ticket_amount) * 100, count(ticket_amount) * 100000, 1) AS ticket_k,
+       ROUND_HALF(sum(ticket_net_amount) * 100, count(ticket_net_amount) * 100000, 1) AS ticket_net_k,
+       (SELECT ROUND_HALF(count(DISTINCT active_customer_key), 1000, 2) FROM fact_web_session) AS active_users_k,
+       (SELECT ROUND_HALF(sum(nps_points), count(*), 1) FROM fact_nps_response) AS nps
+FROM fact_sales_order
