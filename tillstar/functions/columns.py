@@ -100,3 +100,22 @@ def is_set(text: Column) -> Column:
 def key_text(c: Column) -> Column:
     """Decimal text of an id, the form offending keys are reported in."""
     return c.cast("string")
+
+
+def key_in_months(key: Column, months) -> Column:
+    """``yyyyMMdd`` key falls in one of the ``yyyy-MM`` months, as key ranges a scan can use."""
+    cond = None
+    for m in months:
+        y, mo = int(m[:4]), int(m[5:7])
+        c = key.between(y * 10000 + mo * 100 + 1, y * 10000 + mo * 100 + 31)
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def key_in_years_months(key: Column, years, first_month: int, last_month: int) -> Column:
+    """Key in months ``first_month``..``last_month`` of any of ``years``, as key ranges."""
+    cond = None
+    for y in years:
+        c = key.between(y * 10000 + first_month * 100 + 1, y * 10000 + last_month * 100 + 31)
+        cond = c if cond is None else cond | c
+    return cond

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import ORDER_STATUSES
-from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, exact_div, key_year_month, ratio
+from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, exact_div, key_in_years_months, key_year_month, ratio
 from tillstar.operators.keys import literal_lookup
 from tillstar.operators.percentile import p90_floor_tenth, p90_from_histogram
 from tillstar.plans.marts import (
@@ -266,14 +266,16 @@ def nps_vs_delivery(star: Star) -> DataFrame:
     )
 
 
-def _months_1_to_n(key: Column, last_month: int) -> Column:
-    return (F.floor(key / 100) % 100).between(1, last_month)
+def _months_1_to_n(key: Column, cfg) -> Column:
+    """Months 1..last growth month of every calendar year, as key ranges."""
+    years = range(cfg.calendar_start.year, cfg.calendar_end.year + 1)
+    return key_in_years_months(key, years, 1, cfg.growth_last_month)
 
 
 def growth_drivers(star: Star) -> DataFrame:
     cfg = star.cfg
     f = star.fact_sales_order.where(
-        F.col("is_sale") & in_calendar(F.col("order_date_key"), cfg) & _months_1_to_n(F.col("order_date_key"), cfg.growth_last_month)
+        F.col("is_sale") & in_calendar(F.col("order_date_key"), cfg) & _months_1_to_n(F.col("order_date_key"), cfg)
     )
     g = f.groupBy(F.floor(F.col("order_date_key") / 10000).cast("int").alias("year")).agg(
         F.sum("sales_amount").alias("_sales"),
@@ -319,7 +321,7 @@ def orders_per_customer(star: Star) -> DataFrame:
         F.col("is_sale")
         & (F.col("customer_key") != -1)
         & in_calendar(F.col("order_date_key"), cfg)
-        & _months_1_to_n(F.col("order_date_key"), cfg.growth_last_month)
+        & _months_1_to_n(F.col("order_date_key"), cfg)
     )
     g = f.groupBy(F.floor(F.col("order_date_key") / 10000).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("sale_orders"), F.count_distinct("customer_key").alias("buyers")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import ALL, CHANNELS, DEVICES, MONTH_ABBREVIATIONS, ORDER_STATUSES, PAYMENT_METHODS, TRAFFIC_SOURCES, WarehouseConfig
-from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, exact_div, key_year_month, ratio, rounded
+from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, exact_div, key_in_years_months, key_year_month, ratio, rounded
 from tillstar.operators.keys import literal_lookup
 from tillstar.operators.percentile import p90_floor_tenth, p90_from_histogram
 from tillstar.operators.periods import period_rows, rollup_all, with_periods
@@ -408,8 +408,7 @@ def mart_growth(star: Star) -> DataFrame:
 
     def window(f: DataFrame, key: str) -> DataFrame:
         y = F.floor(F.col(key) / 10000).cast("int")
-        m = (F.floor(F.col(key) / 100) % 100).cast("int")
-        return f.where(y.isin(*years) & (m >= 1) & (m <= cfg.growth_last_month)).withColumn("year", y)
+        return f.where(key_in_years_months(F.col(key), years, 1, cfg.growth_last_month)).withColumn("year", y)
 
     so = window(star.fact_sales_order, "order_date_key")
     sale = F.col("is_sale")

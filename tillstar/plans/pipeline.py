@@ -19,7 +19,7 @@ from tillstar.plans import marts, reconcile
 from tillstar.plans.star import DIMENSIONS, FACTS, Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables, row_counts
-from tillstar.sources.runs import new_run, write_pointer
+from tillstar.sources.runs import new_run, run_together, write_counted, write_pointer
 from tillstar.sources.schemas import SOURCE_TABLES
 
 MART_ORDER = (
@@ -64,10 +64,9 @@ def stage_sources(src: SourceTables, out: str | None = None) -> DataFrame:
     for t in SOURCE_TABLES:
         df = src[t]
         path = f"{folder}/{t}"
-        df.write.parquet(path)
+        staged = write_counted(df, path)
         tables[t] = path
-        staged = spark.read.parquet(path)
-        rows.append((t, df.count(), staged.count()))
+        rows.append((t, df.count(), staged))
     write_pointer(spark, root, "staging", run_id, True, tables)
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_staged bigint")
 
@@ -98,11 +97,12 @@ def plain_csv_columns(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool) -> int:
+    """Header CSV at ``path``; returns the data rows written."""
     out = plain_csv_columns(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.option("header", True).option("escape", '"').option("quoteAll", False).option("emptyValue", "").csv(path)
+    return write_counted(out, path, "csv", header=True, escape='"', emptyValue="")
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -112,14 +112,13 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str
     Dimensions and facts grow with the data and are written as a folder of
     part files, each with its header, so no single task writes a whole fact.
     """
-    rows = []
-    for name, df in tables.items():
-        is_mart = name.startswith("mart_")
-        sub = "marts" if is_mart else "model"
-        path = f"{folder}/{sub}/{name}"
-        write_csv(df, path, single_file=is_mart)
-        n = spark.read.option("header", True).csv(path).count()
-        rows.append((name, sub, n))
+    def sub(name: str) -> str:
+        return "marts" if name.startswith("mart_") else "model"
+
+    done = run_together(
+        {n: (lambda n=n, df=df: write_csv(df, f"{folder}/{sub(n)}/{n}", single_file=sub(n) == "marts")) for n, df in tables.items()}
+    )
+    rows = [(n, sub(n), done[n]) for n in tables]
     return spark.createDataFrame(rows, "table_name string, folder string, rows bigint")
 
 
@@ -139,20 +138,20 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
     spark = star.spark
     root = output_root(spark, out)
     run_id, folder = new_run(root, "warehouse")
-    paths = star.materialize(folder, DIMENSIONS + FACTS)
+    paths, counts = star.materialize(folder, DIMENSIONS + FACTS)
     violations = reconcile.star_constraints(star).count()
     ok = violations == 0
-    counts = {}
-    for name in DIMENSIONS + FACTS:
-        counts[name] = star[name].count()
-    built = build_marts(star)
-    for name in MART_ORDER:
-        path = f"{folder}/{name}"
-        built[name].write.parquet(path)
-        paths[name] = path
-        counts[name] = spark.read.parquet(path).count()
-    # Reconciliation reports over the written tables.
-    written = {n: spark.read.parquet(paths[n]) for n in MART_ORDER}
+    # Marts that read only facts are written together; marts built on other
+    # marts follow and read the written copies.
+    written: dict[str, DataFrame] = {}
+    first = [n for n in MART_ORDER if n not in MART_INPUTS]
+    for wave in (first, list(MART_INPUTS)):
+        plans = {n: getattr(marts, n)(star, *[written[i] for i in MART_INPUTS.get(n, ())]) for n in wave}
+        done = run_together({n: (lambda n=n: write_counted(plans[n], f"{folder}/{n}")) for n in wave})
+        for n in wave:
+            paths[n] = f"{folder}/{n}"
+            counts[n] = done[n]
+            written[n] = spark.read.parquet(paths[n])
     recon = {
         "recon_row_counts": reconcile.recon_row_counts(star),
         "recon_sales_total": reconcile.recon_sales_total(star),
@@ -166,8 +165,7 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
             star, written["mart_customer_kpi"], written["mart_nps_kpi"], written["mart_nps_group"], written["mart_delivery_kpi"], written["mart_payment_kpi"]
         ),
     }
-    for name, df in recon.items():
-        df.coalesce(1).write.parquet(f"{folder}/_reports/{name}")
+    run_together({name: (lambda name=name: recon[name].coalesce(1).write.parquet(f"{folder}/_reports/{name}")) for name in recon})
     if ok:
         export_tables(spark, written, f"{folder}/_export")
     write_pointer(spark, root, "warehouse", run_id, ok, paths if ok else {})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import ALL
-from tillstar.functions.columns import exact_div, key_year_month, normalize_text
+from tillstar.functions.columns import exact_div, key_in_months, key_year_month, normalize_text
 from tillstar.operators.percentile import p90_from_histogram, p90_interpolated
 from tillstar.operators.periods import with_periods
 from tillstar.plans import marts
@@ -69,7 +69,7 @@ def growth_trend(star: Star, growth: DataFrame | None = None) -> DataFrame:
 def top_detractor_comments(star: Star, channel_key: int = 1, months: tuple = ("2024-07", "2024-08"), k: int = 10) -> DataFrame:
     f = star.fact_nps_response.where(
         (F.col("channel_key") == channel_key)
-        & key_year_month(F.col("date_key")).isin(*months)
+        & key_in_months(F.col("date_key"), months)
         & (F.col("is_detractor") == 1)
         & F.col("has_comment")
     )

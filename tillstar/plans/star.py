@@ -20,6 +20,7 @@ from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT,
 from tillstar.plans import dimensions as dims
 from tillstar.plans import facts
 from tillstar.sources.catalog import SourceTables
+from tillstar.sources.runs import run_together, write_counted
 
 DIMENSIONS = (
     "dim_date",
@@ -42,6 +43,12 @@ FACTS = (
     "fact_nps_response",
 )
 CATALOGUE = ("province", "product_category", "product", "store")
+# Build order: each level only reads tables of earlier levels.
+BUILD_LEVELS = (
+    DIMENSIONS,
+    ("fact_sales_order", "fact_web_session", "fact_nps_response"),
+    ("fact_sales_order_item", "fact_payment", "fact_shipment"),
+)
 
 
 class Star:
@@ -165,15 +172,23 @@ class Star:
         return facts.fact_nps_response(self.src.nps_response, self["dim_customer"])
 
     # Materialization
-    def materialize(self, folder: str, names=DIMENSIONS + FACTS) -> dict[str, str]:
-        """Write tables in dependency order and read them back from ``folder``."""
-        paths = {}
-        for name in names:
-            path = os.path.join(folder, name)
-            self[name].write.parquet(path)
-            self._tables[name] = self.spark.read.parquet(path)
-            paths[name] = path
-        return paths
+    def materialize(self, folder: str, names=DIMENSIONS + FACTS) -> tuple[dict[str, str], dict[str, int]]:
+        """Write tables in dependency order and read them back from ``folder``.
+
+        Tables of one dependency level are written together (concurrent
+        jobs); each level reads the written copies of the levels before it.
+        Returns the paths and the row counts, observed while writing.
+        """
+        paths, counts = {}, {}
+        for level in BUILD_LEVELS:
+            todo = [n for n in level if n in names]
+            plans = {n: self[n] for n in todo}
+            written = run_together({n: (lambda n=n: write_counted(plans[n], os.path.join(folder, n))) for n in todo})
+            for n in todo:
+                paths[n] = os.path.join(folder, n)
+                counts[n] = written[n]
+                self._tables[n] = self.spark.read.parquet(paths[n])
+        return paths, counts
 
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a table by an already built DataFrame (e.g. a materialized copy)."""

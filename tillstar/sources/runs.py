@@ -14,8 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run(root: str, kind: str) -> tuple[str, str]:
@@ -37,3 +39,26 @@ def current_tables(spark: SparkSession, root: str, kind: str) -> dict[str, str]:
     if not newest or not newest[0]["published"]:
         return {}
     return json.loads(newest[0]["payload"])["tables"]
+
+
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
+    """Write ``df`` and return its row count, observed during the write (no second pass)."""
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save(path)
+    return int(obs.get["rows"])
+
+
+def run_together(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from driver threads, so their jobs share the cluster.
+
+    ``tasks`` maps a name to a no-argument callable; returns name -> result.
+    The first failure is raised after all tasks have finished.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
