@@ -31,6 +31,11 @@ def key_year_month(key: Column) -> Column:
     return F.format_string("%04d-%02d", key_year(key), key_month(key))
 
 
+def year_month(ts: Column) -> Column:
+    """``yyyy-MM`` of a date or wall-clock timestamp, without any time-zone conversion."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+
+
 def key_to_date(key: Column) -> Column:
     return F.make_date(key_year(key), key_month(key), (key % 100).cast("int"))
 

@@ -26,7 +26,7 @@ from tillstar.config import (
     UNKNOWN_STATUS,
     WarehouseConfig,
 )
-from tillstar.functions.columns import date_key
+from tillstar.functions.columns import date_key, year_month
 from tillstar.operators.keys import dense_key, literal_lookup
 
 
@@ -44,7 +44,7 @@ def dim_date(spark: SparkSession, cfg: WarehouseConfig) -> DataFrame:
         F.quarter(d).alias("quarter"),
         F.month(d).alias("month"),
         F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(d)).alias("month_name"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
+        year_month(d).alias("year_month"),
         F.trunc(d, "month").alias("month_start"),
         F.dayofmonth(d).alias("day"),
         iso_dow.cast("int").alias("day_of_week"),
@@ -174,7 +174,7 @@ def dim_customer(
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         literal_lookup(F.col("status"), (("A", "Active"), ("I", "Inactive"))).cast("string").alias("status"),
         F.to_date("created_at").alias("created_date"),
-        F.date_format("created_at", "yyyy-MM").alias("cohort_month"),
+        year_month(F.col("created_at")).alias("cohort_month"),
     )
     with_home = (
         base.join(home, "customer_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from tillstar.functions.columns import exact_div
+from tillstar.functions.columns import exact_div, year_month
 from tillstar.plans import marts, reconcile
 from tillstar.plans.star import DIMENSIONS, FACTS, Star
 from tillstar.session import work_folder
@@ -185,7 +185,7 @@ def monthly_source_summary(src: SourceTables) -> DataFrame:
     """Monthly KPIs straight from the sources, as an independent check of the star."""
 
     def month(c: str):
-        return F.date_format(F.col(c), "yyyy-MM")
+        return year_month(F.col(c))
 
     sale_rows = src.sales_order.where(F.col("status").isin("PAID", "FULFILLED"))
     sales = sale_rows.groupBy(month("order_date").alias("month")).agg(

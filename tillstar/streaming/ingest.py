@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import year_month
 from tillstar.plans.rules import status_rank
 from tillstar.sources.schemas import column_names, source_schema
 
@@ -57,7 +58,7 @@ def run_to_end(df: DataFrame, path: str, checkpoint: str) -> None:
 
 def ingest_sessions(spark: SparkSession, source_folder: str, table: str, checkpoint: str) -> None:
     stream = read_stream(spark, source_folder, "web_session").dropDuplicates(["session_id"])
-    rows = stream.select("session_id", "customer_id", F.date_format("started_at", "yyyy-MM").alias("month"))
+    rows = stream.select("session_id", "customer_id", year_month(F.col("started_at")).alias("month"))
     run_to_end(rows, table, checkpoint)
 
 
