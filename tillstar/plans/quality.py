@@ -399,26 +399,59 @@ def dq_address_single_owner(src: SourceTables, small=None) -> DataFrame:
     return owners.where(F.col("_owners") > 1).select(F.lit("address_single_owner").alias("rule"), key_text(F.col("_aid")).alias("offending_key"))
 
 
-def dq_order_in_session(src: SourceTables, small=None) -> DataFrame:
+HOT_SHARE = 1000  # a customer is hot above 1/1000 of the candidate sessions: at most 1000 hot keys
+HOT_MIN_ROWS = 100_000
+SALT_WAYS = 16
+ROW_KEY = ("order_id", "_cid", "order_date")
+
+
+def dq_order_in_session(src: SourceTables, small=None, hot_share: int = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Online orders not inside any session of their customer.
+
+    The join keeps the customer equality (a hash join with a range filter,
+    never a nested loop). Sessions of customers who never bought online (the
+    browsing-only accounts) are dropped first. Customers with an outsized
+    share of sessions are handled apart: their sessions are salted over
+    ``SALT_WAYS`` buckets and their orders replicated to every bucket, so no
+    single task holds all of one customer's sessions; an order is covered if
+    any bucket covers it.
+    """
+    spark = src.spark
     online = src.sales_order.where(F.col("channel_id") == 1).select("order_id", "customer_id", "order_date")
-    buyers = online.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    # Sessions of customers who never bought online (the browsing-only accounts)
-    # are dropped before the range join; the join keeps the customer equality,
-    # so it is a hash join with a range filter, never a nested loop.
+    buyers = online.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
     sessions = (
         src.web_session.where(F.col("customer_id").isNotNull())
-        .select(F.col("customer_id").alias("_cid"), "started_at", "ended_at")
-        .join(buyers.withColumnRenamed("customer_id", "_cid"), "_cid", "left_semi")
-        .distinct()
-    )
-    cond = (
-        (online["customer_id"] == sessions["_cid"])
-        & (sessions["started_at"] <= online["order_date"])
-        & (sessions["ended_at"].isNull() | (online["order_date"] <= sessions["ended_at"]))
-    )
-    return online.join(sessions, cond, "left_anti").select(
-        F.lit("order_in_session").alias("rule"), key_text(F.col("order_id")).alias("offending_key")
+        .select(F.col("customer_id").alias("_cid"), "session_id", "started_at", "ended_at")
+        .join(buyers, "_cid", "left_semi")
     )
+    per_customer = sessions.groupBy("_cid").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_customer.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(total // hot_share, hot_min_rows)
+    hot_ids = [r["_cid"] for r in per_customer.where(F.col("_n") > threshold).select("_cid").collect()]
+
+    def covered(orders: DataFrame, sess: DataFrame, keys: list[str]) -> DataFrame:
+        cond = reduce(lambda a, b: a & b, [orders[k] == sess[k] for k in keys])
+        cond = cond & (sess["started_at"] <= orders["order_date"]) & (sess["ended_at"].isNull() | (orders["order_date"] <= sess["ended_at"]))
+        return orders.join(sess, cond, "left_semi").select(*ROW_KEY)
+
+    plain_orders = online.withColumnRenamed("customer_id", "_cid")
+    plain_sessions = sessions.select("_cid", "started_at", "ended_at")
+    if hot_ids:
+        is_hot = F.col("_cid").isin(*hot_ids)
+        hot_orders = plain_orders.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_WAYS - 1))))
+        hot_sessions = sessions.where(is_hot).select(
+            "_cid", "started_at", "ended_at", F.pmod(F.xxhash64("session_id"), F.lit(SALT_WAYS)).cast("int").alias("_salt")
+        )
+        cover = covered(hot_orders, hot_sessions, ["_cid", "_salt"]).unionByName(
+            covered(plain_orders.where(~is_hot | F.col("_cid").isNull()), plain_sessions.where(~is_hot), ["_cid"])
+        )
+    else:
+        cover = covered(plain_orders, plain_sessions, ["_cid"])
+    rows = online.withColumnRenamed("customer_id", "_cid")
+    c = cover.distinct()
+    match = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(c[k]) for k in ROW_KEY])
+    missing = rows.join(c, match, "left_anti")
+    return missing.select(F.lit("order_in_session").alias("rule"), key_text(F.col("order_id")).alias("offending_key"))
 
 
 def dq_nps_after_purchase(src: SourceTables, small=None) -> DataFrame:
