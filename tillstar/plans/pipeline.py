@@ -102,7 +102,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> int:
     out = plain_csv_columns(df)
     if single_file:
         out = out.coalesce(1)
-    return write_counted(out, path, "csv", header=True, escape='"', emptyValue="")
+    return write_counted(
+        out, path, "csv", header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:

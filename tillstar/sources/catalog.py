@@ -42,6 +42,47 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     )
 
 
+def read_table_strings(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A CSV source with every column read as text, for checks that parse values themselves."""
+    names = source_schema(name).fieldNames()
+    ddl = ", ".join(f"`{n}` string" for n in names)
+    return spark.read.schema(ddl).option("header", True).option("escape", '"').option("multiLine", True).csv(table_path(folder, name, "csv"))
+
+
+def typed_from_strings(df: DataFrame, name: str) -> DataFrame:
+    """Cast text columns to the declared types; a value that does not parse becomes NULL."""
+    schema = source_schema(name)
+    return df.select([F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name) for f in schema.fields])
+
+
+def unparseable_values(df: DataFrame, name: str) -> DataFrame:
+    """``(column, value)`` for every non-empty text value that does not parse as its declared type."""
+    schema = source_schema(name)
+    parts = [
+        df.where(F.col(f.name).isNotNull() & F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").isNull())
+        .select(F.lit(f.name).alias("column"), F.col(f.name).alias("value"))
+        for f in schema.fields
+        if f.dataType.simpleString() != "string"
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_csv_sources(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write source tables as header CSV, one folder per table (the extract's text format)."""
+    for name, df in tables.items():
+        (
+            df.write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(table_path(folder, name, "csv"))
+        )
+
+
 class SourceTables:
     """Lazy, schema-checked access to the source tables in one folder."""
 
