@@ -11,6 +11,7 @@ full rebuild (later tables then read Parquet, not the whole plan again).
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ FACTS = (
     "fact_nps_response",
 )
 CATALOGUE = ("province", "product_category", "product", "store")
+# Tables each fact is built from.
+DEPENDS = {
+    "fact_sales_order": ("dim_customer", "dim_store", "dim_province"),
+    "fact_sales_order_item": ("fact_sales_order", "dim_product"),
+    "fact_payment": ("fact_sales_order",),
+    "fact_shipment": ("fact_sales_order",),
+    "fact_web_session": ("dim_customer",),
+    "fact_nps_response": ("dim_customer",),
+}
 # Build order: each level only reads tables of earlier levels.
 BUILD_LEVELS = (
     DIMENSIONS,
@@ -63,6 +73,7 @@ class Star:
         self.store = store
         self._tables: dict[str, DataFrame] = {}
         self._catalogue_small: bool | None = None
+        self._locks = {n: threading.Lock() for n in DIMENSIONS + FACTS}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> "Star":
@@ -90,7 +101,16 @@ class Star:
         return size is not None and size <= ONE_TASK_BYTE_LIMIT
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
+        if name in self._tables:
+            return self._tables[name]
+        if self.store:
+            # Stored tables this one is built from are written together first.
+            missing = [d for d in DEPENDS.get(name, ()) if d not in self._tables]
+            if len(missing) > 1:
+                run_together({d: (lambda d=d: self[d]) for d in missing})
+        with self._locks[name]:
+            if name in self._tables:
+                return self._tables[name]
             built = getattr(self, "_build_" + name)()
             if self.store:
                 # Written once, then every later plan starts from the stored
@@ -99,7 +119,7 @@ class Star:
                 built.write.parquet(path)
                 built = self.spark.read.parquet(path)
             self._tables[name] = built
-        return self._tables[name]
+            return built
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith(("dim_", "fact_")) and name in DIMENSIONS + FACTS:
