@@ -71,6 +71,11 @@ MONEY_SUM = "decimal(22,2)"
 TENTHS_SUM = "decimal(21,1)"
 
 
+def double_ratio(num: Column, den: Column) -> Column:
+    """Unrounded ``num / den`` as IEEE double division (NULL when ``den`` is 0 or NULL)."""
+    return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))
+
+
 def rounded(x: Column, digits: int) -> Column:
     """Round a decimal half away from zero and return a double."""
     return F.round(x, digits).cast("double")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import ORDER_STATUSES
-from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, exact_div, key_in_years_months, key_year_month, ratio
+from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, double_ratio, key_in_years_months, key_year_month, ratio
 from tillstar.operators.keys import literal_lookup
 from tillstar.operators.percentile import p90_floor_tenth, p90_from_histogram
 from tillstar.plans.marts import (
@@ -326,7 +326,7 @@ def orders_per_customer(star: Star) -> DataFrame:
     g = f.groupBy(F.floor(F.col("order_date_key") / 10000).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("sale_orders"), F.count_distinct("customer_key").alias("buyers")
     )
-    return g.select("year", "sale_orders", "buyers", exact_div(F.col("sale_orders"), F.col("buyers")).cast("double").alias("orders_per_buyer"))
+    return g.select("year", "sale_orders", "buyers", double_ratio(F.col("sale_orders"), F.col("buyers")).alias("orders_per_buyer"))
 
 
 def store_fulfilment_split(star: Star) -> DataFrame:
@@ -340,7 +340,7 @@ def store_fulfilment_split(star: Star) -> DataFrame:
         "orders",
         "carry_out",
         (F.col("orders") - F.col("carry_out")).alias("delivered_home"),
-        exact_div(F.col("carry_out"), F.col("orders")).cast("double").alias("carry_out_share"),
+        double_ratio(F.col("carry_out"), F.col("orders")).alias("carry_out_share"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from tillstar.functions.columns import exact_div, year_month
+from tillstar.functions.columns import double_ratio, year_month
 from tillstar.plans import marts, reconcile
 from tillstar.plans.star import DIMENSIONS, FACTS, Star
 from tillstar.session import work_folder
@@ -222,9 +222,9 @@ def monthly_source_summary(src: SourceTables) -> DataFrame:
         "month",
         orders.cast("bigint").alias("sale_orders"),
         amount.alias("sales_amount"),
-        F.coalesce(exact_div(amount, orders, "decimal(22,2)").cast("double"), F.lit(0.0)).alias("ticket_amount"),
+        F.coalesce(double_ratio(amount, orders), F.lit(0.0)).alias("ticket_amount"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce(F.col("anonymous_sessions"), F.lit(0)).cast("bigint").alias("anonymous_sessions"),
-        F.coalesce(exact_div((F.col("_prom") - F.col("_det")) * 100, F.col("_responses")).cast("double"), F.lit(0.0)).alias("nps"),
+        F.coalesce(double_ratio((F.col("_prom") - F.col("_det")) * 100, F.col("_responses")), F.lit(0.0)).alias("nps"),
         F.coalesce(F.col("top_product"), F.lit("-")).alias("top_product"),
     )

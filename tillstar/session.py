@@ -8,7 +8,6 @@ win; nothing here overrides a value that is already set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
