@@ -156,3 +156,31 @@ def test_cells_without_sales_have_null_tickets(star):
 
 def test_growth_is_empty_without_the_current_year(star):
     assert marts.mart_growth(star).count() == 0
+
+
+def test_rebuild_publishes_only_a_clean_star(spark, star, small_dir):
+    import tempfile
+
+    from tillstar import jobs
+    from tillstar.plans.pipeline import published_tables
+    from tillstar.sources.schemas import SOURCE_TABLES
+
+    # The made-up extract, with the one customer that breaks NOT NULL and domain rules repaired.
+    clean = tempfile.mkdtemp(prefix="tillstar-test-")
+    for t in SOURCE_TABLES:
+        df = star.src[t]
+        if t == "shopper":
+            from pyspark.sql import functions as F
+
+            df = df.withColumn("last_name", F.coalesce("last_name", F.lit("Rey"))).withColumn(
+                "status", F.when(F.col("status") == "X", "A").otherwise(F.col("status"))
+            )
+        df.write.parquet(f"{clean}/{t}.parquet")
+    out = tempfile.mkdtemp(prefix="tillstar-test-")
+    ok = jobs.warehouse_rebuild(spark, clean, out).collect()
+    assert len(ok) == 30 and all(r.published for r in ok)
+    assert set(published_tables(spark, out)) == {r.table_name for r in ok}
+    # A later build of dirty data publishes nothing, and the earlier build is no longer current.
+    bad = jobs.warehouse_rebuild(spark, small_dir, out).collect()
+    assert not any(r.published for r in bad)
+    assert published_tables(spark, out) == {}

@@ -19,7 +19,7 @@ from tillstar.plans import marts, reconcile
 from tillstar.plans.star import DIMENSIONS, FACTS, Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables, row_counts
-from tillstar.sources.runs import new_run, run_together, write_counted, write_pointer
+from tillstar.sources.runs import current_tables, new_run, run_together, write_counted, write_pointer
 from tillstar.sources.schemas import SOURCE_TABLES
 
 MART_ORDER = (
@@ -175,6 +175,11 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
 
 
+def published_tables(spark: SparkSession, out: str | None = None) -> dict[str, str]:
+    """Paths of the tables of the current published build (empty if the newest build failed)."""
+    return current_tables(spark, output_root(spark, out), "warehouse")
+
+
 def adhoc_sql(star: Star, statement: str) -> DataFrame:
     """Run ``statement`` over the source tables and the star, registered as temporary views."""
     star.src.register_views()

@@ -209,11 +209,3 @@ class Star:
                 counts[n] = written[n]
                 self._tables[n] = self.spark.read.parquet(paths[n])
         return paths, counts
-
-    def use(self, name: str, df: DataFrame) -> None:
-        """Replace a table by an already built DataFrame (e.g. a materialized copy)."""
-        self._tables[name] = df
-
-
-def star_for(spark: SparkSession, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Star:
-    return Star.from_folder(spark, folder, cfg)
