@@ -97,7 +97,11 @@ def lookup_key(
     is kept. Unmatched and NULL keys give ``default``.
     """
     out_col = out_col or key_col
-    m = mapping.select(F.col(map_col).alias("_lk_id"), F.col(key_col).alias("_lk_key"), F.lit(0).cast("long").alias("_lk_spread"))
+    # The dimension side's spread is 0 for every row, written as an expression
+    # of its key: a literal 0 would be folded by the optimizer into a filter
+    # after the join, and the spread column would stop being a join key.
+    zero = F.pmod(F.xxhash64(F.col(map_col)), F.lit(1)).cast("long")
+    m = mapping.select(F.col(map_col).alias("_lk_id"), F.col(key_col).alias("_lk_key"), zero.alias("_lk_spread"))
     f = fact.withColumn("_lk_spread", spread_nulls(F.col(fact_col), spread_by))
     joined = f.join(
         m,
