@@ -84,3 +84,19 @@ def test_minute_boundaries_and_half_away_rounding(spark):
         ratio(F.lit(25), F.lit(41), 4).alias("p"), ratio(F.lit(5), F.lit(41), 4).alias("d"), ratio(F.lit(1), F.lit(8), 2).alias("h")
     ).first()
     assert (r.p, r.d, r.h) == (0.6098, 0.122, 0.13)
+
+
+def test_null_keys_are_spread_by_the_join_partitioning(spark):
+    fact = spark.range(1000).select(F.col("id").alias("rid"), F.when(F.col("id") % 3 == 0, F.col("id") % 7).alias("cid"))
+    dim = spark.range(7).select(F.col("id").alias("cid"), (F.col("id") + 100).cast("int").alias("key"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = lookup_key(fact, dim, "cid", "cid", "key", spread_by=["rid"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+        assert joins and all("_lk_spread" in line.split("],")[0] for line in joins)
+        rows = {r.rid: r.key for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows[3] == 103 and rows[1] == -1 and len(rows) == 1000
