@@ -184,3 +184,17 @@ def test_rebuild_publishes_only_a_clean_star(spark, star, small_dir):
     bad = jobs.warehouse_rebuild(spark, small_dir, out).collect()
     assert not any(r.published for r in bad)
     assert published_tables(spark, out) == {}
+
+
+def test_hot_customer_path_gives_the_same_facts(spark, small_dir):
+    from tillstar.plans.star import Star as S
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    plain = S(SourceTables(spark, small_dir), DEFAULT_CONFIG)
+    # Thresholds lowered so that every customer above 1/50 of a fact's rows takes the broadcast path.
+    hot = S(SourceTables(spark, small_dir), DEFAULT_CONFIG, hot_share=50, hot_min_rows=1)
+    assert hot.hot_customers("web_session") and hot.hot_customers("sales_order")
+    for name in ("fact_sales_order", "fact_web_session", "fact_nps_response"):
+        assert rows(hot[name]) == rows(plain[name]), name

@@ -90,28 +90,52 @@ def lookup_key(
     out_col: str | None = None,
     spread_by: list[str] | None = None,
     default: int | None = -1,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left-join ``mapping(map_col -> key_col)`` onto ``fact`` by ``fact_col``.
 
     ``mapping`` must be unique per ``map_col``, so the row count of ``fact``
-    is kept. Unmatched and NULL keys give ``default``.
+    is kept. Unmatched and NULL keys give ``default``. ``hot`` lists keys
+    known to hold a large share of the fact's rows (a bounded list): their
+    dimension rows are broadcast and matched map-side, and the rows carrying
+    them enter the shuffle join with a NULL key, so they are spread over all
+    partitions instead of filling one.
     """
     out_col = out_col or key_col
+    f = fact
+    resolved = None
+    if hot:
+        hot_map = mapping.where(F.col(map_col).isin(*hot)).select(
+            F.col(map_col).alias("_hk_id"), F.col(key_col).alias("_hk_key")
+        )
+        f = f.join(F.broadcast(hot_map), f[fact_col] == F.col("_hk_id"), "left").drop("_hk_id")
+        resolved = F.col("_hk_key")
+    probe = F.when(~F.col(fact_col).isin(*hot), F.col(fact_col)) if hot else F.col(fact_col)
+    f = f.withColumn("_lk_probe", probe).withColumn("_lk_spread", spread_nulls(F.col("_lk_probe"), spread_by))
     # The dimension side's spread is 0 for every row, written as an expression
     # of its key: a literal 0 would be folded by the optimizer into a filter
     # after the join, and the spread column would stop being a join key.
     zero = F.pmod(F.xxhash64(F.col(map_col)), F.lit(1)).cast("long")
     m = mapping.select(F.col(map_col).alias("_lk_id"), F.col(key_col).alias("_lk_key"), zero.alias("_lk_spread"))
-    f = fact.withColumn("_lk_spread", spread_nulls(F.col(fact_col), spread_by))
-    joined = f.join(
-        m,
-        (f[fact_col] == m["_lk_id"]) & (f["_lk_spread"] == m["_lk_spread"]),
-        "left",
-    )
-    key = F.col("_lk_key") if default is None else F.coalesce(F.col("_lk_key"), F.lit(default))
+    joined = f.join(m, (f["_lk_probe"] == m["_lk_id"]) & (f["_lk_spread"] == m["_lk_spread"]), "left")
+    key = F.col("_lk_key") if resolved is None else F.coalesce(resolved, F.col("_lk_key"))
+    if default is not None:
+        key = F.coalesce(key, F.lit(default))
     return joined.select(*[f[c] for c in fact.columns], key.cast("int").alias(out_col))
 
 
+def hot_keys(df: DataFrame, col: str, share: int = 1000, min_rows: int = 100_000) -> list:
+    """Keys holding more than 1/``share`` of the non-NULL rows (and over ``min_rows``).
+
+    At most ``share`` keys can pass, so the list is bounded; it is computed
+    with one aggregation whose map side combines counts before shuffling.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(total // share, min_rows)
+    return [r[col] for r in counts.where(F.col("_n") > threshold).select(col).collect()]
+
+
 def literal_lookup(value: Column, pairs, default=None) -> Column:
     """Map a column through a small literal table, exactly (case and blanks count)."""
     expr = None

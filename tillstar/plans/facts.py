@@ -49,6 +49,7 @@ def fact_sales_order(
     dim_store: DataFrame,
     dim_province: DataFrame,
     small=no_hint,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     status_key = literal_lookup(F.col("status"), STATUS_KEYS)
     orders = sales_order.where(status_key.isNotNull() & F.col("channel_id").isin(*CHANNEL_IDS)).select(
@@ -74,7 +75,9 @@ def fact_sales_order(
     base = orders.join(items, "order_id").join(pays, "order_id")
 
     customers = dim_customer.where(F.col("customer_key") != -1)
-    with_customer = lookup_key(base, customers, "customer_id", "customer_id", "customer_key", spread_by=["order_id"])
+    with_customer = lookup_key(
+        base, customers, "customer_id", "customer_id", "customer_key", spread_by=["order_id"], hot=hot_customers
+    )
     stores = dim_store.where(F.col("store_key") != -1).select("store_id", "store_key")
     with_store = lookup_key(with_customer, small(stores), "store_id", "store_id", "store_key", spread_by=["order_id"])
     addr_prov = province_of_address(address, dim_province, small)
@@ -183,10 +186,16 @@ def fact_shipment(shipment: DataFrame, sales_order: DataFrame, fact_order: DataF
     )
 
 
-def fact_web_session(web_session: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def fact_web_session(web_session: DataFrame, dim_customer: DataFrame, hot_customers: list | None = None) -> DataFrame:
     customers = dim_customer.where(F.col("customer_key") != -1)
     keyed = lookup_key(
-        web_session, customers, "customer_id", "customer_id", "customer_key", spread_by=["session_id", "started_at"]
+        web_session,
+        customers,
+        "customer_id",
+        "customer_id",
+        "customer_key",
+        spread_by=["session_id", "started_at"],
+        hot=hot_customers,
     )
     logged = F.col("customer_id").isNotNull()
     return keyed.select(
@@ -201,10 +210,10 @@ def fact_web_session(web_session: DataFrame, dim_customer: DataFrame) -> DataFra
     )
 
 
-def fact_nps_response(nps_response: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def fact_nps_response(nps_response: DataFrame, dim_customer: DataFrame, hot_customers: list | None = None) -> DataFrame:
     customers = dim_customer.where(F.col("customer_key") != -1)
     rows = nps_response.where(F.col("channel_id").isin(*CHANNEL_IDS))
-    keyed = lookup_key(rows, customers, "customer_id", "customer_id", "customer_key", spread_by=["nps_id"])
+    keyed = lookup_key(rows, customers, "customer_id", "customer_id", "customer_key", spread_by=["nps_id"], hot=hot_customers)
     score = F.col("score")
     return keyed.select(
         "nps_id",

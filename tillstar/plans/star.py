@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
+from tillstar.operators.keys import hot_keys
 from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, ONE_TASK_BYTE_LIMIT, measured_rows
 from tillstar.plans import dimensions as dims
 from tillstar.plans import facts
@@ -62,10 +63,19 @@ BUILD_LEVELS = (
 
 
 class Star:
-    def __init__(self, sources: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, store: str | None = None):
+    def __init__(
+        self,
+        sources: SourceTables,
+        cfg: WarehouseConfig = DEFAULT_CONFIG,
+        store: str | None = None,
+        hot_share: int = 1000,
+        hot_min_rows: int = 100_000,
+    ):
         """``store``: folder where each table is written on first use and read back after.
 
-        Without it, tables stay lazy plans over the sources.
+        Without it, tables stay lazy plans over the sources. A customer is
+        handled as a hot key in a fact's customer lookup when it holds more
+        than 1/``hot_share`` of that fact's rows and more than ``hot_min_rows``.
         """
         self.src = sources
         self.spark: SparkSession = sources.spark
@@ -74,6 +84,8 @@ class Star:
         self._tables: dict[str, DataFrame] = {}
         self._catalogue_small: bool | None = None
         self._locks = {n: threading.Lock() for n in DIMENSIONS + FACTS}
+        self.hot_share, self.hot_min_rows = hot_share, hot_min_rows
+        self._hot: dict[str, list] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> "Star":
@@ -95,6 +107,12 @@ class Star:
                 self._catalogue_small = max(rows.values()) <= BROADCAST_ROW_LIMIT
         return F.broadcast(df) if self._catalogue_small else df
 
+    def hot_customers(self, table: str) -> list:
+        """Customer ids holding an outsized share of a source table's rows (a bounded list)."""
+        if table not in self._hot:
+            self._hot[table] = hot_keys(self.src[table], "customer_id", self.hot_share, self.hot_min_rows)
+        return self._hot[table]
+
     def fits_one_task(self, table: str) -> bool:
         """Whether a source table is small enough to be numbered in one ordered window."""
         size = self.src.stored_bytes(table)
@@ -172,6 +190,7 @@ class Star:
             self["dim_store"],
             self["dim_province"],
             self.small,
+            self.hot_customers("sales_order"),
         )
 
     def _build_fact_sales_order_item(self):
@@ -186,10 +205,10 @@ class Star:
         return facts.fact_shipment(self.src.shipment, self.src.sales_order, self["fact_sales_order"])
 
     def _build_fact_web_session(self):
-        return facts.fact_web_session(self.src.web_session, self["dim_customer"])
+        return facts.fact_web_session(self.src.web_session, self["dim_customer"], self.hot_customers("web_session"))
 
     def _build_fact_nps_response(self):
-        return facts.fact_nps_response(self.src.nps_response, self["dim_customer"])
+        return facts.fact_nps_response(self.src.nps_response, self["dim_customer"], self.hot_customers("nps_response"))
 
     # Materialization
     def materialize(self, folder: str, names=DIMENSIONS + FACTS) -> tuple[dict[str, str], dict[str, int]]:
