@@ -62,6 +62,15 @@ BUILD_LEVELS = (
 )
 
 
+def _bytes(text: str) -> int:
+    """Bytes in a Spark size setting such as ``256MB`` or ``268435456``."""
+    t = text.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
 class Star:
     def __init__(
         self,
@@ -70,12 +79,17 @@ class Star:
         store: str | None = None,
         hot_share: int = 1000,
         hot_min_rows: int = 100_000,
+        hot_min_bytes: int | None = None,
     ):
         """``store``: folder where each table is written on first use and read back after.
 
         Without it, tables stay lazy plans over the sources. A customer is
         handled as a hot key in a fact's customer lookup when it holds more
         than 1/``hot_share`` of that fact's rows and more than ``hot_min_rows``.
+        Facts stored in fewer than ``hot_min_bytes`` skip the search: no key of
+        theirs can fill a partition that adaptive execution would call skewed
+        (by default a quarter of ``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``,
+        as shuffled rows take several times their Parquet size).
         """
         self.src = sources
         self.spark: SparkSession = sources.spark
@@ -85,6 +99,10 @@ class Star:
         self._catalogue_small: bool | None = None
         self._locks = {n: threading.Lock() for n in DIMENSIONS + FACTS}
         self.hot_share, self.hot_min_rows = hot_share, hot_min_rows
+        if hot_min_bytes is None:
+            skew = self.spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+            hot_min_bytes = _bytes(skew) // 4
+        self.hot_min_bytes = hot_min_bytes
         self._hot: dict[str, list] = {}
 
     @classmethod
@@ -110,7 +128,11 @@ class Star:
     def hot_customers(self, table: str) -> list:
         """Customer ids holding an outsized share of a source table's rows (a bounded list)."""
         if table not in self._hot:
-            self._hot[table] = hot_keys(self.src[table], "customer_id", self.hot_share, self.hot_min_rows)
+            size = self.src.stored_bytes(table)
+            if size is not None and size < self.hot_min_bytes:
+                self._hot[table] = []
+            else:
+                self._hot[table] = hot_keys(self.src[table], "customer_id", self.hot_share, self.hot_min_rows)
         return self._hot[table]
 
     def fits_one_task(self, table: str) -> bool:
