@@ -57,3 +57,26 @@ def test_latest_order_state_is_idempotent(spark, small_dir):
     twice = {tuple(r) for r in latest_orders(so.unionByName(so)).collect()}
     assert once == twice
     assert len(once) == so.select("order_id").distinct().count()
+
+
+def test_validation_writes_report_then_fails(spark, small_dir):
+    import pytest
+
+    from tillstar.plans import pipeline
+    from tillstar.plans.quality import rule_catalogue
+
+    st = jobs.star(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="tillstar-test-")
+    with pytest.raises(pipeline.SourceValidationError):
+        pipeline.validate_sources(st.src, st.cfg, st.small, out)
+    reports = glob.glob(os.path.join(out, "validation", "run-*", "report"))
+    assert len(reports) == 1
+    assert spark.read.parquet(reports[0]).count() == len(rule_catalogue())
+
+
+def test_command_line_runs_a_report(spark, small_dir, capsys):
+    from tillstar.__main__ import main
+
+    assert main(["sales_breakdown", small_dir]) == 0
+    assert "gross_sales_m" in capsys.readouterr().out
+    assert main(["validate_sources", small_dir, "--out", tempfile.mkdtemp(prefix="tillstar-test-")]) == 1

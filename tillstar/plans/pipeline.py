@@ -175,6 +175,34 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
 
 
+class SourceValidationError(RuntimeError):
+    """Raised after the validation report is written when any source rule failed."""
+
+
+def validate_sources(src: SourceTables, cfg, small=None, out: str | None = None) -> tuple[str, DataFrame]:
+    """Evaluate every source rule, write the report, then fail if any rule failed.
+
+    All rules run in one plan, so a failing rule never stops the others; the
+    report (one row per rule) is written before the failure is raised.
+    Returns the report folder and the written report.
+    """
+    from tillstar.plans import quality
+
+    spark = src.spark
+    root = output_root(spark, out)
+    run_id, folder = new_run(root, "validation")
+    report = quality.validation_report(quality.all_violations(src, cfg, small), spark)
+    path = f"{folder}/report"
+    report.coalesce(1).write.parquet(path)
+    written = spark.read.parquet(path)
+    write_pointer(spark, root, "validation", run_id, True, {"report": path})
+    failed = written.where(~F.col("passed")).select("rule").collect()
+    if failed:
+        names = ", ".join(sorted(r.rule for r in failed))
+        raise SourceValidationError(f"{len(failed)} source rules failed (report in {path}): {names}")
+    return path, written
+
+
 def published_tables(spark: SparkSession, out: str | None = None) -> dict[str, str]:
     """Paths of the tables of the current published build (empty if the newest build failed)."""
     return current_tables(spark, output_root(spark, out), "warehouse")
