@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.config import WarehouseConfig
+from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import is_set, key_text
 from tillstar.sources.catalog import SourceTables
 from tillstar.sources.schemas import SOURCE_TABLES, primary_key
@@ -103,6 +103,64 @@ def union_all(parts: list[DataFrame], spark) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _ts(value: dt.datetime) -> Column:
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def row_rules(cfg: WarehouseConfig) -> list[tuple[str, str, str, Column]]:
+    """``(check, table, rule, condition)`` for every rule that reads one row of one table.
+
+    Keeping them in one list lets the full validation evaluate all of a
+    table's row rules in a single pass, whichever check owns them.
+    """
+    cutoff, start = _ts(cfg.cutoff), _ts(cfg.period_start)
+    d = F.col("order_date")
+    holiday = reduce(lambda a, b: a | b, [(F.month(d) == m) & (F.dayofmonth(d) == day) for m, day in cfg.holidays])
+    off_hours = (F.weekday(d) == 6) | (F.hour(d) < cfg.store_open_hour) | (F.hour(d) > cfg.store_close_hour) | holiday
+    paid = F.col("paid_at").isNotNull()
+    ref = is_set(F.col("transaction_ref"))
+    cent = F.lit("0.01").cast("decimal(3,2)")
+    out = [("dq_domain", t, f"domain:{t}.{col}", ~F.coalesce(F.col(col).isin(*allowed), F.lit(False))) for t, col, allowed in DOMAINS]
+    out += [
+        ("dq_value_checks", "nps_response", "score_range", (F.col("score") < 0) | (F.col("score") > 10)),
+        ("dq_value_checks", "sales_order_item", "positive_quantity", F.col("quantity") <= 0),
+        ("dq_value_checks", "shopper", "ascii_email", F.col("email").rlike("[^\\x00-\\x7F]")),
+        (
+            "dq_line_amounts",
+            "sales_order_item",
+            "line_total",
+            F.abs(F.col("quantity") * F.col("unit_price") - F.col("discount_amount") - F.col("line_total")) > cent,
+        ),
+        ("dq_channel_rules", "sales_order", "store_channel", (F.col("channel_id") == 1) != F.col("store_id").isNull()),
+        (
+            "dq_payment_rules",
+            "payment",
+            "payment_fields",
+            (paid != F.col("status").isin("PAID", "REFUNDED")) | (ref & ~paid) | (paid & (F.col("method") != "CASH") & ~ref),
+        ),
+    ]
+    out += [("dq_time_rules", t, f"after_cutoff:{t}.{col}", F.col(col) > cutoff) for t, col in TIMESTAMP_COLUMNS]
+    out += [
+        ("dq_time_rules", "sales_order", "order_in_period", ~F.col("order_date").between(start, cutoff)),
+        ("dq_time_rules", "web_session", "session_order", F.col("ended_at") < F.col("started_at")),
+        ("dq_store_hours", "sales_order", "store_hours", (F.col("channel_id") == 2) & off_hours),
+    ]
+    return out
+
+
+def row_rule_violations(src: SourceTables, cfg: WarehouseConfig, checks: set | None = None) -> DataFrame:
+    """Row rules of the given checks (all when None), one pass per table."""
+    by_table: dict[str, dict[str, Column]] = {}
+    for check, table, rule, cond in row_rules(cfg):
+        if checks is None or check in checks:
+            by_table.setdefault(table, {})[rule] = cond
+    return union_all([rule_rows(src[t], F.col(primary_key(t)), rules) for t, rules in by_table.items()], src.spark)
+
+
+def _own_rows(name: str, src: SourceTables, cfg: WarehouseConfig, row_level: bool) -> list[DataFrame]:
+    return [row_rule_violations(src, cfg, {name})] if row_level else []
+
+
 def _small(src: SourceTables, small):
     return small if small is not None else (lambda d: d)
 
@@ -111,7 +169,7 @@ def _store_addresses(src: SourceTables) -> DataFrame:
     return src.store.select(F.col("address_id").alias("_store_addr")).distinct()
 
 
-def dq_primary_key(src: SourceTables, small=None) -> DataFrame:
+def dq_primary_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     parts = []
     for t in SOURCE_TABLES:
         pk = primary_key(t)
@@ -120,7 +178,7 @@ def dq_primary_key(src: SourceTables, small=None) -> DataFrame:
     return union_all(parts, src.spark)
 
 
-def dq_foreign_key(src: SourceTables, small=None) -> DataFrame:
+def dq_foreign_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     small = _small(src, small)
     spark = src.spark
     parts = []
@@ -137,15 +195,11 @@ def dq_foreign_key(src: SourceTables, small=None) -> DataFrame:
     return union_all(parts, spark)
 
 
-def dq_domain(src: SourceTables, small=None) -> DataFrame:
-    by_table: dict[str, dict[str, Column]] = {}
-    for t, col, allowed in DOMAINS:
-        by_table.setdefault(t, {})[f"domain:{t}.{col}"] = ~F.coalesce(F.col(col).isin(*allowed), F.lit(False))
-    parts = [rule_rows(src[t], F.col(primary_key(t)), rules) for t, rules in by_table.items()]
-    return union_all(parts, src.spark)
+def dq_domain(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
+    return union_all(_own_rows("dq_domain", src, cfg, row_level), src.spark)
 
 
-def dq_unique(src: SourceTables, small=None) -> DataFrame:
+def dq_unique(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     parts = []
     for t, col in UNIQUE_COLUMNS:
         g = src[t].groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
@@ -153,25 +207,13 @@ def dq_unique(src: SourceTables, small=None) -> DataFrame:
     return union_all(parts, src.spark)
 
 
-def dq_value_checks(src: SourceTables, small=None) -> DataFrame:
-    return union_all(
-        [
-            rule_rows(src.nps_response, F.col("nps_id"), {"score_range": (F.col("score") < 0) | (F.col("score") > 10)}),
-            rule_rows(src.sales_order_item, F.col("order_item_id"), {"positive_quantity": F.col("quantity") <= 0}),
-            rule_rows(src.shopper, F.col("customer_id"), {"ascii_email": F.col("email").rlike("[^\\x00-\\x7F]")}),
-        ],
-        src.spark,
-    )
+def dq_value_checks(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
+    return union_all(_own_rows("dq_value_checks", src, cfg, row_level), src.spark)
 
 
-def dq_line_amounts(src: SourceTables, small=None) -> DataFrame:
+def dq_line_amounts(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     small = _small(src, small)
     items = src.sales_order_item
-    arithmetic = rule_rows(
-        items,
-        F.col("order_item_id"),
-        {"line_total": F.abs(F.col("quantity") * F.col("unit_price") - F.col("discount_amount") - F.col("line_total")) > F.lit(0.01).cast("decimal(3,2)")},
-    )
     prices = small(src.product.select("product_id", "list_price"))
     list_price = rule_rows(items.join(prices, "product_id"), F.col("order_item_id"), {"list_price": F.col("unit_price") != F.col("list_price")})
     pairs = (
@@ -185,10 +227,10 @@ def dq_line_amounts(src: SourceTables, small=None) -> DataFrame:
         .join(items.select("order_id").distinct(), "order_id", "left_anti")
         .select(F.lit("order_has_items").alias("rule"), key_text(F.col("order_id")).alias("offending_key"))
     )
-    return union_all([arithmetic, list_price, pairs, no_items], src.spark)
+    return union_all(_own_rows("dq_line_amounts", src, cfg, row_level) + [list_price, pairs, no_items], src.spark)
 
 
-def dq_order_amounts(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
+def dq_order_amounts(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     lines = src.sales_order_item.groupBy("order_id").agg(F.sum("line_total").alias("_lines"))
     orders = src.sales_order.join(lines, "order_id", "left")
     cent = F.lit("0.01").cast("decimal(3,2)")
@@ -210,10 +252,9 @@ def _carry_out_orders(src: SourceTables, small) -> DataFrame:
     return src.sales_order.join(stores, "store_id").withColumn("_carry_out", F.col("shipping_address_id") == F.col("_store_addr"))
 
 
-def dq_channel_rules(src: SourceTables, small=None) -> DataFrame:
+def dq_channel_rules(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     small = _small(src, small)
     so = src.sales_order
-    store_channel = rule_rows(so, F.col("order_id"), {"store_channel": (F.col("channel_id") == 1) != F.col("store_id").isNull()})
     shipped = src.shipment.select(F.col("order_id").alias("_shipped_order")).distinct()
     carry = _carry_out_orders(src, small).where("_carry_out")
     carry = carry.join(shipped, carry["order_id"] == shipped["_shipped_order"], "left")
@@ -234,10 +275,10 @@ def dq_channel_rules(src: SourceTables, small=None) -> DataFrame:
         .otherwise(F.lit(True))
     )
     method_rule = rule_rows(method, F.col("payment_id"), {"method_by_channel": F.coalesce(bad_method, F.lit(True))})
-    return union_all([store_channel, carry_out, online, method_rule], src.spark)
+    return union_all(_own_rows("dq_channel_rules", src, cfg, row_level) + [carry_out, online, method_rule], src.spark)
 
 
-def dq_shipping_fee(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
+def dq_shipping_fee(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     small = _small(src, small)
     stores = small(src.store.select(F.col("store_id").alias("_sid"), F.col("address_id").alias("_store_addr")))
     so = src.sales_order.join(stores, F.col("store_id") == F.col("_sid"), "left")
@@ -254,7 +295,7 @@ def dq_shipping_fee(src: SourceTables, cfg: WarehouseConfig, small=None) -> Data
     return rule_rows(rows, F.col("order_id"), {"shipping_fee": wrong_fee | over_threshold})
 
 
-def dq_order_payment_shipment(src: SourceTables, small=None) -> DataFrame:
+def dq_order_payment_shipment(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     pay_counts = src.payment.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
     orders = src.sales_order.select("order_id").distinct()
     one_payment = (
@@ -283,7 +324,7 @@ def first_by_id(df: DataFrame, group: str, id_col: str, cols: list[str]) -> Data
     return df.groupBy(group).agg(best).select(group, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def dq_state_combination(src: SourceTables, small=None) -> DataFrame:
+def dq_state_combination(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     first_pay = first_by_id(src.payment, "order_id", "payment_id", ["status"]).withColumnRenamed("status", "_pay_status")
     first_ship = first_by_id(src.shipment, "order_id", "shipment_id", ["status"]).withColumnRenamed("status", "_ship_status")
     rows = src.sales_order.join(first_pay, "order_id").join(first_ship, "order_id", "left")
@@ -305,19 +346,8 @@ def dq_state_combination(src: SourceTables, small=None) -> DataFrame:
     return union_all([triples, ships], src.spark)
 
 
-def dq_payment_rules(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
+def dq_payment_rules(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     p = src.payment
-    paid = F.col("paid_at").isNotNull()
-    ref = is_set(F.col("transaction_ref"))
-    fields = rule_rows(
-        p,
-        F.col("payment_id"),
-        {
-            "payment_fields": (paid != F.col("status").isin("PAID", "REFUNDED"))
-            | (ref & ~paid)
-            | (paid & (F.col("method") != "CASH") & ~ref)
-        },
-    )
     so = src.sales_order.select(F.col("order_id").alias("_oid"), "order_date", "channel_id")
     on_order = p["order_id"] == so["_oid"]
     after = (
@@ -329,10 +359,10 @@ def dq_payment_rules(src: SourceTables, cfg: WarehouseConfig, small=None) -> Dat
         p.join(so, on_order & (so["channel_id"] == 2) & (p["paid_at"] > late), "left_semi")
         .select(F.lit("store_paid_at_once").alias("rule"), key_text(F.col("payment_id")).alias("offending_key"))
     )
-    return union_all([fields, after, at_once], src.spark)
+    return union_all(_own_rows("dq_payment_rules", src, cfg, row_level) + [after, at_once], src.spark)
 
 
-def dq_shipment_rules(src: SourceTables, small=None) -> DataFrame:
+def dq_shipment_rules(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     first_paid = first_by_id(src.payment, "order_id", "payment_id", ["paid_at"]).withColumnRenamed("paid_at", "_paid_at")
     s = src.shipment.join(first_paid, "order_id", "left")
     shipped, delivered = F.col("shipped_at").isNotNull(), F.col("delivered_at").isNotNull()
@@ -352,18 +382,9 @@ def dq_shipment_rules(src: SourceTables, small=None) -> DataFrame:
     return rule_rows(s, F.col("shipment_id"), {"shipment_fields": bad})
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
-
-def dq_time_rules(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
-    cutoff, start = _ts(cfg.cutoff), _ts(cfg.period_start)
-    by_table: dict[str, dict[str, Column]] = {}
-    for t, col in TIMESTAMP_COLUMNS:
-        by_table.setdefault(t, {})[f"after_cutoff:{t}.{col}"] = F.col(col) > cutoff
-    parts = [rule_rows(src[t], F.col(primary_key(t)), rules) for t, rules in by_table.items()]
+def dq_time_rules(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
+    parts = _own_rows("dq_time_rules", src, cfg, row_level)
     so = src.sales_order
-    parts.append(rule_rows(so, F.col("order_id"), {"order_in_period": ~F.col("order_date").between(start, cutoff)}))
     signup = src.shopper.select(F.col("customer_id"), F.col("created_at").alias("_signup"))
     parts.append(rule_rows(so.join(signup, "customer_id"), F.col("order_id"), {"order_after_signup": F.col("order_date") < F.col("_signup")}))
     addr = src.address.select(F.col("address_id").alias("_aid"), F.col("created_at").alias("_addr_created"))
@@ -377,18 +398,14 @@ def dq_time_rules(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFr
     parts.append(
         rule_rows(ws.join(signup, "customer_id"), F.col("session_id"), {"session_after_signup": F.col("started_at") < F.col("_signup")})
     )
-    parts.append(rule_rows(ws, F.col("session_id"), {"session_order": F.col("ended_at") < F.col("started_at")}))
     return union_all(parts, src.spark)
 
 
-def dq_store_hours(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
-    d = F.col("order_date")
-    holiday = reduce(lambda a, b: a | b, [(F.month(d) == m) & (F.dayofmonth(d) == day) for m, day in cfg.holidays])
-    bad = (F.weekday(d) == 6) | (F.hour(d) < cfg.store_open_hour) | (F.hour(d) > cfg.store_close_hour) | holiday
-    return rule_rows(src.sales_order.where(F.col("channel_id") == 2), F.col("order_id"), {"store_hours": bad})
+def dq_store_hours(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
+    return union_all(_own_rows("dq_store_hours", src, cfg, row_level), src.spark)
 
 
-def dq_address_single_owner(src: SourceTables, small=None) -> DataFrame:
+def dq_address_single_owner(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     small = _small(src, small)
     uses = src.sales_order.select(
         "customer_id", F.explode(F.array(F.col("billing_address_id"), F.col("shipping_address_id"))).alias("_aid")
@@ -405,7 +422,14 @@ SALT_WAYS = 16
 ROW_KEY = ("order_id", "_cid", "order_date")
 
 
-def dq_order_in_session(src: SourceTables, small=None, hot_share: int = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def dq_order_in_session(
+    src: SourceTables,
+    cfg: WarehouseConfig = DEFAULT_CONFIG,
+    small=None,
+    row_level: bool = True,
+    hot_share: int = HOT_SHARE,
+    hot_min_rows: int = HOT_MIN_ROWS,
+) -> DataFrame:
     """Online orders not inside any session of their customer.
 
     The join keeps the customer equality (a hash join with a range filter,
@@ -454,7 +478,7 @@ def dq_order_in_session(src: SourceTables, small=None, hot_share: int = HOT_SHAR
     return missing.select(F.lit("order_in_session").alias("rule"), key_text(F.col("order_id")).alias("offending_key"))
 
 
-def dq_nps_after_purchase(src: SourceTables, small=None) -> DataFrame:
+def dq_nps_after_purchase(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     first_ship = first_by_id(src.shipment, "order_id", "shipment_id", ["delivered_at"]).withColumn("_has_ship", F.lit(True))
     done = src.sales_order.where(F.col("status").isin("FULFILLED", "REFUNDED")).join(first_ship, "order_id", "left")
     eligible = F.when(
@@ -473,7 +497,7 @@ def dq_nps_after_purchase(src: SourceTables, small=None) -> DataFrame:
     return rule_rows(joined, F.col("nps_id"), {"nps_after_purchase": fails})
 
 
-def dq_inactive_customers(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
+def dq_inactive_customers(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     latest = src.sales_order.groupBy("customer_id").agg(F.max("order_date").alias("_latest"))
     limit = _ts(cfg.cutoff - dt.timedelta(days=cfg.inactivity_days))
     rows = src.shopper.where(F.col("status") == "I").join(latest, "customer_id")
@@ -503,17 +527,15 @@ def rule_catalogue() -> list[tuple[str, str]]:
     return out
 
 
-CHECKS_WITH_CONFIG = {"dq_order_amounts", "dq_shipping_fee", "dq_payment_rules", "dq_time_rules", "dq_store_hours", "dq_inactive_customers"}
-
-
 def run_check(name: str, src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
-    fn = globals()[name]
-    return fn(src, cfg, small) if name in CHECKS_WITH_CONFIG else fn(src, small)
+    return globals()[name](src, cfg, small)
 
 
 def all_violations(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
+    """Every rule: all row rules in one pass per table, then each check's cross-table rules."""
     checks = sorted({owner for _, owner in rule_catalogue()})
-    return union_all([run_check(c, src, cfg, small) for c in checks], src.spark)
+    cross = [globals()[c](src, cfg, small, row_level=False) for c in checks]
+    return union_all([row_rule_violations(src, cfg)] + cross, src.spark)
 
 
 SAMPLE_SIZE = 5
