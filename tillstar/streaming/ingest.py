@@ -33,14 +33,24 @@ ORDER_COLUMNS = tuple(column_names("sales_order"))
 
 
 def read_stream(spark: SparkSession, source_folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The table's files under ``source_folder`` as a stream (new files arrive as new batches)."""
-    return (
-        spark.readStream.schema(source_schema(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("recursiveFileLookup", True)
-        .parquet(source_folder)
-    )
+    """The table's files as a stream; files added later arrive as new batches.
+
+    A table is either one file ``<table>.parquet`` in the folder or a folder of
+    that name holding part files (as Spark writes it, and where new extracts
+    land as new files).
+    """
+    path = f"{source_folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(source_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def run_to_end(df: DataFrame, path: str, checkpoint: str) -> None:
