@@ -1,10 +1,12 @@
 """Every report and table of the warehouse as a function of ``(spark, source_folder)``.
 
 Each function reads the source extract in ``source_folder`` (one Parquet file
-per table), builds what it needs of the star lazily, and returns a DataFrame;
-nothing is collected to the driver. The build itself is shared: ``Star``
-builds each dimension and fact once per call chain, and Catalyst plans each
-result from the source scans down.
+or folder per table) and returns a DataFrame; nothing is collected to the
+driver. Reports share one star per process and source folder (see ``star``):
+each dimension and fact is built and stored the first time a report needs it,
+and every later report plans from the stored copy. Writing jobs
+(``warehouse_rebuild``, ``csv_export``, ``stage_sources``) and the source
+checks work from the sources directly.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.session import work_folder
-from tillstar.sources.runs import new_run
-from tillstar.streaming import ingest
 from tillstar.plans import kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
+from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
+from tillstar.sources.runs import new_run
+from tillstar.streaming import ingest
 
 
 # Stars built in this process, by source folder and the state of its files.
@@ -57,7 +59,7 @@ def _table(name: str):
     return job
 
 
-def _mart(fn):
+def _report(fn):
     def job(spark: SparkSession, source_folder: str) -> DataFrame:
         return fn(star(spark, source_folder))
 
@@ -87,45 +89,45 @@ fact_web_session = _table("fact_web_session")
 fact_nps_response = _table("fact_nps_response")
 
 # Marts and their building blocks
-date_periods = _mart(marts.date_periods)
-order_periods = _mart(marts.order_periods)
-mart_sales_kpi = _mart(marts.mart_sales_kpi)
-mart_order_status = _mart(marts.mart_order_status)
-mart_sales_product = _mart(marts.mart_sales_product)
-mart_product_leaders = _mart(marts.mart_product_leaders)
-mart_customer_kpi = _mart(marts.mart_customer_kpi)
-mart_session_mix = _mart(marts.mart_session_mix)
-mart_nps_kpi = _mart(marts.mart_nps_kpi)
-mart_nps_group = _mart(marts.mart_nps_group)
-mart_delivery_kpi = _mart(marts.mart_delivery_kpi)
-mart_payment_kpi = _mart(marts.mart_payment_kpi)
-mart_growth = _mart(marts.mart_growth)
-mart_dim_period = _mart(marts.mart_dim_period)
-mart_dim_channel = _mart(marts.mart_dim_channel)
-mart_dim_province = _mart(marts.mart_dim_province)
+date_periods = _report(marts.date_periods)
+order_periods = _report(marts.order_periods)
+mart_sales_kpi = _report(marts.mart_sales_kpi)
+mart_order_status = _report(marts.mart_order_status)
+mart_sales_product = _report(marts.mart_sales_product)
+mart_product_leaders = _report(marts.mart_product_leaders)
+mart_customer_kpi = _report(marts.mart_customer_kpi)
+mart_session_mix = _report(marts.mart_session_mix)
+mart_nps_kpi = _report(marts.mart_nps_kpi)
+mart_nps_group = _report(marts.mart_nps_group)
+mart_delivery_kpi = _report(marts.mart_delivery_kpi)
+mart_payment_kpi = _report(marts.mart_payment_kpi)
+mart_growth = _report(marts.mart_growth)
+mart_dim_period = _report(marts.mart_dim_period)
+mart_dim_channel = _report(marts.mart_dim_channel)
+mart_dim_province = _report(marts.mart_dim_province)
 
 # KPI and exploration reports
-kpi_cards = _mart(kpis.kpi_cards)
-sales_breakdown = _mart(kpis.sales_breakdown)
-monthly_sales_by_channel = _mart(kpis.monthly_sales_by_channel)
-monthly_active_users = _mart(kpis.monthly_active_users)
-active_user_definitions = _mart(kpis.active_user_definitions)
-monthly_nps_by_channel = _mart(kpis.monthly_nps_by_channel)
-sales_by_province = _mart(kpis.sales_by_province)
-monthly_product_ranking = _mart(kpis.monthly_product_ranking)
-order_status_losses = _mart(kpis.order_status_losses)
-payment_failure_rate = _mart(kpis.payment_failure_rate)
-delivery_by_province = _mart(kpis.delivery_by_province)
-traffic_by_source = _mart(kpis.traffic_by_source)
-product_mix_by_channel = _mart(kpis.product_mix_by_channel)
-nps_distribution = _mart(kpis.nps_distribution)
-nps_vs_delivery = _mart(kpis.nps_vs_delivery)
-growth_drivers = _mart(kpis.growth_drivers)
-sessions_by_device = _mart(kpis.sessions_by_device)
-nps_by_home_province = _mart(kpis.nps_by_home_province)
-orders_per_customer = _mart(kpis.orders_per_customer)
-store_fulfilment_split = _mart(kpis.store_fulfilment_split)
-headline_by_channel = _mart(kpis.headline_by_channel)
+kpi_cards = _report(kpis.kpi_cards)
+sales_breakdown = _report(kpis.sales_breakdown)
+monthly_sales_by_channel = _report(kpis.monthly_sales_by_channel)
+monthly_active_users = _report(kpis.monthly_active_users)
+active_user_definitions = _report(kpis.active_user_definitions)
+monthly_nps_by_channel = _report(kpis.monthly_nps_by_channel)
+sales_by_province = _report(kpis.sales_by_province)
+monthly_product_ranking = _report(kpis.monthly_product_ranking)
+order_status_losses = _report(kpis.order_status_losses)
+payment_failure_rate = _report(kpis.payment_failure_rate)
+delivery_by_province = _report(kpis.delivery_by_province)
+traffic_by_source = _report(kpis.traffic_by_source)
+product_mix_by_channel = _report(kpis.product_mix_by_channel)
+nps_distribution = _report(kpis.nps_distribution)
+nps_vs_delivery = _report(kpis.nps_vs_delivery)
+growth_drivers = _report(kpis.growth_drivers)
+sessions_by_device = _report(kpis.sessions_by_device)
+nps_by_home_province = _report(kpis.nps_by_home_province)
+orders_per_customer = _report(kpis.orders_per_customer)
+store_fulfilment_split = _report(kpis.store_fulfilment_split)
+headline_by_channel = _report(kpis.headline_by_channel)
 
 
 # Source data quality
@@ -167,23 +169,23 @@ def source_validation(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 # Reconciliation and load constraints
-recon_row_counts = _mart(reconcile.recon_row_counts)
-recon_sales_total = _mart(reconcile.recon_sales_total)
-recon_unknown_members = _mart(reconcile.recon_unknown_members)
-recon_lines_subtotal = _mart(reconcile.recon_lines_subtotal)
-recon_measures = _mart(reconcile.recon_measures)
-recon_sales_marts = _mart(reconcile.recon_sales_marts)
-recon_other_marts = _mart(reconcile.recon_other_marts)
-star_constraints = _mart(reconcile.star_constraints)
+recon_row_counts = _report(reconcile.recon_row_counts)
+recon_sales_total = _report(reconcile.recon_sales_total)
+recon_unknown_members = _report(reconcile.recon_unknown_members)
+recon_lines_subtotal = _report(reconcile.recon_lines_subtotal)
+recon_measures = _report(reconcile.recon_measures)
+recon_sales_marts = _report(reconcile.recon_sales_marts)
+recon_other_marts = _report(reconcile.recon_other_marts)
+star_constraints = _report(reconcile.star_constraints)
 
 # Dashboard serving
-kpi_slice = _mart(serving.kpi_slice)
-monthly_series = _mart(serving.monthly_series)
-growth_trend = _mart(serving.growth_trend)
-findings_facts = _mart(serving.findings_facts)
-top_detractor_comments = _mart(serving.top_detractor_comments)
-approx_active_users = _mart(serving.approx_active_users)
-approx_delivery_p90 = _mart(serving.approx_delivery_p90)
+kpi_slice = _report(serving.kpi_slice)
+monthly_series = _report(serving.monthly_series)
+growth_trend = _report(serving.growth_trend)
+findings_facts = _report(serving.findings_facts)
+top_detractor_comments = _report(serving.top_detractor_comments)
+approx_active_users = _report(serving.approx_active_users)
+approx_delivery_p90 = _report(serving.approx_delivery_p90)
 
 
 # Business rules
