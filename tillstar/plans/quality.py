@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import is_set, key_text
+from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.catalog import SourceTables
 from tillstar.sources.schemas import SOURCE_TABLES, primary_key
 
@@ -549,6 +550,10 @@ def validation_report(violations: DataFrame, spark) -> DataFrame:
     so no rule's offenders are gathered in one task.
     """
     rules = spark.createDataFrame([(r, i) for i, (r, _) in enumerate(rule_catalogue())], "rule string, _order int")
+    # Counts and samples both read the violations: checkpoint them once to the
+    # session's (shared) checkpoint folder so the rules are not evaluated twice.
+    ensure_checkpoint_dir(spark)
+    violations = violations.checkpoint(eager=True)
     counts = violations.groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
     first = Window.partitionBy("rule").orderBy("offending_key")
     samples = (
