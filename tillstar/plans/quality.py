@@ -180,11 +180,20 @@ def dq_primary_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, sma
 
 
 def dq_foreign_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
+    """Child rows whose non-NULL reference matches no parent, one output row per child row.
+
+    Child values are first reduced to ``(value, rows)`` with map-side
+    combining, so a value carried by a huge share of the rows (the monitoring
+    account's sessions) crosses the shuffle once; only orphan values are
+    expanded back to one row per child row.
+    """
     small = _small(src, small)
     spark = src.spark
     parts = []
     for child, col, parent in FOREIGN_KEYS:
-        values = src[child].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+        values = (
+            src[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+        )
         if parent == "channel":
             orphans = values.where(~F.col("_v").isin(*CHANNEL_IDS))
         else:
@@ -192,7 +201,8 @@ def dq_foreign_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, sma
             if parent in ("province", "product_category", "product", "store"):
                 keys = small(keys)
             orphans = values.join(keys, "_v", "left_anti")
-        parts.append(orphans.select(F.lit(f"fk:{child}.{col}").alias("rule"), key_text(F.col("_v")).alias("offending_key")))
+        rows = orphans.select("_v", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))).alias("_i"))
+        parts.append(rows.select(F.lit(f"fk:{child}.{col}").alias("rule"), key_text(F.col("_v")).alias("offending_key")))
     return union_all(parts, spark)
 
 
