@@ -24,6 +24,7 @@ from tillstar.plans.marts import (
     SOURCE_CODES,
     channel_code,
     in_calendar,
+    mart_sales_kpi,
     with_province_name,
 )
 from tillstar.plans.star import Star
@@ -345,8 +346,6 @@ def store_fulfilment_split(star: Star) -> DataFrame:
 
 
 def headline_by_channel(star: Star, sales_kpi: DataFrame | None = None) -> DataFrame:
-    from tillstar.plans.marts import mart_sales_kpi
-
     k = sales_kpi if sales_kpi is not None else mart_sales_kpi(star)
     return k.where((F.col("period_type") == "total") & (F.col("province") == "all")).select(
         "channel", "sales_amount", "sales_net_amount", "sale_orders", "ticket_amount", "ticket_net_amount", "ticket_no_shipping"

@@ -1,7 +1,7 @@
 """Reading the source extract.
 
 ``SourceTables`` reads each of the twelve tables from a folder with its declared
-schema (Parquet by default, header CSV as the reference format) and hands out
+schema (Parquet by default, or the extract's header CSV) and hands out
 lazy DataFrames. Nothing is cleaned here: repeated rows, odd casing and orphan
 keys reach the builders and the quality rules as they are.
 """
