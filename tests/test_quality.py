@@ -134,3 +134,20 @@ def test_order_in_session_hot_customer_path_matches_plain_path(spark, small_dir)
     # Thresholds lowered so that every customer with more than 1/50 of the sessions is salted.
     salted = rows_of(quality.dq_order_in_session(st, hot_share=50, hot_min_rows=1))
     assert plain == salted
+
+
+def test_first_shipment_decides_even_when_undelivered(spark):
+    so = spark.createDataFrame([order(1, 5, 1, None, T(2024, 6, 1, 9), 1001)], ORDER_SCHEMA)
+    ship = spark.createDataFrame(
+        [
+            (1, 1, "X", "T1", "SHIPPED", T(2024, 6, 2, 9), None),  # lowest id: not delivered
+            (2, 1, "X", "T2", "DELIVERED", T(2024, 6, 2, 9), T(2024, 6, 3, 9)),
+        ],
+        "shipment_id bigint, order_id bigint, carrier string, tracking_number string, status string, shipped_at timestamp_ntz, delivered_at timestamp_ntz",
+    )
+    nps = spark.createDataFrame(
+        [(1, 5, 1, 9, None, T(2024, 6, 20, 10))],
+        "nps_id bigint, customer_id bigint, channel_id bigint, score smallint, comment string, responded_at timestamp_ntz",
+    )
+    out = quality.dq_nps_after_purchase(sources(spark, sales_order=so, shipment=ship, nps_response=nps))
+    assert rows_of(out) == [("nps_after_purchase", "1")]

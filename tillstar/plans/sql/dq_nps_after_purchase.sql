@@ -1,4 +1,4 @@
-WITH fs AS (SELECT order_id, arg_min(delivered_at, shipment_id) AS delivered_at FROM shipment GROUP BY order_id),
+WITH fs AS (SELECT order_id, arg_min_null(delivered_at, shipment_id) AS delivered_at FROM shipment GROUP BY order_id),
 eligible AS (
     SELECT o.customer_id, o.channel_id,
            CASE WHEN fs.order_id IS NOT NULL THEN CAST(fs.delivered_at AS DATE) + 7 ELSE CAST(o.order_date AS DATE) + 1 END AS d

@@ -1,0 +1,31 @@
+WITH o AS (
+    SELECT order_id,
+           arg_max(order_date, (rk, order_date, total_amount, status)) AS order_date,
+           arg_max(status, (rk, order_date, total_amount, status)) AS final
+    FROM (SELECT *, CASE status WHEN 'REFUNDED' THEN 4 WHEN 'FULFILLED' THEN 3 WHEN 'CANCELLED' THEN 3 WHEN 'PAID' THEN 2
+                                WHEN 'CREATED' THEN 1 ELSE 0 END AS rk FROM sales_order)
+    GROUP BY order_id
+),
+p AS (SELECT order_id, arg_min_null(status, payment_id) AS pay_final, arg_min_null(paid_at, payment_id) AS paid_at FROM payment WHERE status <> 'FAILED' GROUP BY order_id),
+f AS (SELECT DISTINCT order_id FROM payment WHERE status = 'FAILED'),
+s AS (SELECT order_id, arg_min_null(status, shipment_id) AS ship_final, arg_min_null(shipped_at, shipment_id) AS shipped_at,
+             arg_min_null(delivered_at, shipment_id) AS delivered_at FROM shipment GROUP BY order_id),
+x AS (
+    SELECT o.order_id, o.final,
+           f.order_id IS NOT NULL AND p.order_id IS NULL AS failed_only,
+           coalesce(p.paid_at <= TIMESTAMP '2025-06-30 23:59:59', FALSE) AS is_paid,
+           coalesce(s.delivered_at <= TIMESTAMP '2025-06-30 23:59:59', FALSE) AS delivered,
+           coalesce(s.shipped_at <= TIMESTAMP '2025-06-30 23:59:59', FALSE) AS shipped,
+           s.order_id IS NOT NULL AS has_shipment
+    FROM o LEFT JOIN p USING (order_id) LEFT JOIN f USING (order_id) LEFT JOIN s USING (order_id)
+    WHERE o.order_date <= TIMESTAMP '2025-06-30 23:59:59'
+)
+SELECT order_id, TIMESTAMP '2025-06-30 23:59:59' AS as_of,
+       CASE WHEN failed_only THEN 'CANCELLED'
+            WHEN NOT is_paid THEN CASE WHEN final = 'CANCELLED' THEN 'CANCELLED' ELSE 'CREATED' END
+            WHEN final = 'CANCELLED' THEN 'CANCELLED'
+            WHEN delivered THEN 'FULFILLED'
+            ELSE 'PAID' END AS order_status,
+       CASE WHEN failed_only THEN 'FAILED' WHEN is_paid THEN 'PAID' ELSE 'PENDING' END AS payment_status,
+       CASE WHEN NOT has_shipment THEN NULL WHEN delivered THEN 'DELIVERED' WHEN shipped THEN 'SHIPPED' WHEN is_paid THEN 'READY' END AS shipment_status
+FROM x
