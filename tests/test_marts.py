@@ -37,3 +37,36 @@ def test_approximations_are_close(spark, small_dir):
     for r in jobs.approx_active_users(spark, small_dir).collect():
         e = exact[(r.period_type, r.period)]
         assert abs(r.active_users_approx - e) <= 0.05 * e
+
+
+def test_approximate_p90_against_numpy(spark, small_dir):
+    import numpy as np
+
+    from tillstar.plans import marts
+
+    st = jobs.star(spark, small_dir)
+    d = marts.delivered_shipments(st).where(F.col("days_order_to_door").isNotNull())
+    names = {r.province_key: r.name for r in st.dim_province.collect()}
+    groups = {}
+    for r in d.select("year_month", "province_key", "days_order_to_door").collect():
+        groups.setdefault((r.year_month, names[r.province_key]), []).append(float(r.days_order_to_door))
+    got = {(r.month, r.province): r for r in jobs.approx_delivery_p90(spark, small_dir).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        exact = float(np.percentile(values, 90))
+        assert got[key].delivered == len(values)
+        assert abs(got[key].p90_approx - exact) <= 0.05 * abs(exact) + 1e-9, key
+
+
+def test_findings_read_the_marts(spark, small_dir):
+    f = {(r.finding, r.metric): r.value for r in jobs.findings_facts(spark, small_dir).collect()}
+    nps = {r.channel: r.nps for r in jobs.mart_nps_kpi(spark, small_dir).where("period_type='total'").collect()}
+    assert f[("nps_gap", "nps_online")] == nps["ONLINE"] and f[("nps_gap", "nps_offline")] == nps["OFFLINE"]
+    growth = {r.kpi: r.change for r in jobs.mart_growth(spark, small_dir).collect()}
+    if growth:
+        assert f[("growth", "gross_sales_change_pct")] == growth["gross_sales"]
+    total = jobs.mart_customer_kpi(spark, small_dir).where("period_type='total'").first()
+    assert f[("audience", "active_users")] == float(total.active_users)
+    pays = jobs.mart_payment_kpi(spark, small_dir).where("period_type='total' and channel='all'").collect()
+    for r in pays:
+        assert f[("failed_payments", f"failed_share_{r.payment_method.lower()}")] == r.failed_share
