@@ -100,3 +100,30 @@ def test_null_keys_are_spread_by_the_join_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rows[3] == 103 and rows[1] == -1 and len(rows) == 1000
+
+
+def _half_away(num: int, den: int, digits: int) -> float:
+    from fractions import Fraction
+
+    q = Fraction(num, den) * 10**digits
+    n = int(abs(q) + Fraction(1, 2))
+    return (n if q >= 0 else -n) / 10**digits
+
+
+def test_ratio_rounds_like_exact_fractions(spark):
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(400):
+        den = rnd.choice([rnd.randint(1, 50), rnd.randint(1, 10**6), 8, 16, 20, 40, 80, 200, 2000])
+        num = rnd.randint(-(10**7), 10**7)
+        if rnd.random() < 0.3:  # aim at exact halves
+            num = den * rnd.randint(-1000, 1000) + den // 2
+        rows.append((num, den, rnd.randint(0, 4)))
+    df = spark.createDataFrame(rows, "num bigint, den bigint, digits int")
+    got = []
+    for d in range(5):
+        part = df.where(F.col("digits") == d).select("num", "den", "digits", ratio(F.col("num"), F.col("den"), d).alias("r"))
+        got += part.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.r == _half_away(r.num, r.den, r.digits), (r.num, r.den, r.digits, r.r)
