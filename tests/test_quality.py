@@ -151,3 +151,16 @@ def test_first_shipment_decides_even_when_undelivered(spark):
     )
     out = quality.dq_nps_after_purchase(sources(spark, sales_order=so, shipment=ship, nps_response=nps))
     assert rows_of(out) == [("nps_after_purchase", "1")]
+
+
+def test_expand_counts_restores_rows_in_chunks(spark):
+    from pyspark.sql import functions as F
+
+    quality_chunk = quality.EXPAND_CHUNK
+    quality.EXPAND_CHUNK = 7  # small chunks so that one value spans several
+    try:
+        df = spark.createDataFrame([(1, 20), (2, 7), (3, 1)], "v int, n long")
+        out = quality.expand_counts(df, "v", "n").groupBy("v").agg(F.count("*").alias("c"))
+        assert {r.v: r.c for r in out.collect()} == {1: 20, 2: 7, 3: 1}
+    finally:
+        quality.EXPAND_CHUNK = quality_chunk

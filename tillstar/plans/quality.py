@@ -201,11 +201,31 @@ def dq_foreign_key(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, sma
             if parent in ("province", "product_category", "product", "store"):
                 keys = small(keys)
             orphans = values.join(keys, "_v", "left_anti")
-        rows = orphans.select("_v", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))).alias("_i"))
+        rows = expand_counts(orphans, "_v", "_rows")
         parts.append(rows.select(F.lit(f"fk:{child}.{col}").alias("rule"), key_text(F.col("_v")).alias("offending_key")))
     return union_all(parts, spark)
 
 
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, value: str, count: str) -> DataFrame:
+    """One row per unit of ``count`` for each ``value``, generated in parallel.
+
+    A value with a huge count is first cut into chunks of at most
+    ``EXPAND_CHUNK`` rows; the chunk rows are spread round-robin over the
+    partitions and only then expanded, so no single task produces all the
+    rows of one value.
+    """
+    n = F.col(count).cast("long")
+    chunks = df.select(
+        value, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / EXPAND_CHUNK).cast("long"))).alias("_c")
+    )
+    sizes = chunks.select(value, F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("_n") - F.col("_c") * EXPAND_CHUNK).alias("_size"))
+    spread = sizes.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(value, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i")).drop("_i")
+
+
 def dq_domain(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, small=None, row_level: bool = True) -> DataFrame:
     return union_all(_own_rows("dq_domain", src, cfg, row_level), src.spark)
 
