@@ -1,4 +1,4 @@
-"""Plan checks: every report runs on built-in expressions, without Python UDFs."""
+"""Plan checks: every report runs on built-in expressions, without Python UDFs or keyless joins."""
 
 import contextlib
 import inspect
@@ -11,6 +11,8 @@ from tillstar import jobs
 # Jobs that write output or run streams; their plans are checked through the reports they build.
 WRITING = {"stage_sources", "csv_export", "warehouse_rebuild", "session_kpis_stream", "order_sales_stream"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+# Joins that pair rows without an equality key.
+PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def report_jobs():
@@ -29,3 +31,4 @@ def test_no_python_in_plan(spark, small_dir, name):
         df.explain(True)
     plan = buf.getvalue()
     assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in PAIRING_NODES), name
