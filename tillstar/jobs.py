@@ -128,6 +128,7 @@ nps_by_home_province = _report(kpis.nps_by_home_province)
 orders_per_customer = _report(kpis.orders_per_customer)
 store_fulfilment_split = _report(kpis.store_fulfilment_split)
 headline_by_channel = _report(kpis.headline_by_channel)
+cohort_orders = _report(kpis.cohort_orders)
 
 
 # Source data quality

@@ -350,3 +350,45 @@ def headline_by_channel(star: Star, sales_kpi: DataFrame | None = None) -> DataF
     return k.where((F.col("period_type") == "total") & (F.col("province") == "all")).select(
         "channel", "sales_amount", "sales_net_amount", "sale_orders", "ticket_amount", "ticket_net_amount", "ticket_no_shipping"
     )
+
+
+def cohort_orders(star: Star) -> DataFrame:
+    """Sales of each signup cohort by months since signup.
+
+    Per cohort month (the month a customer signed up) and number of months
+    between signup and order: the cohort's size, the customers who bought,
+    their sale orders and sales, and the share of the cohort that bought.
+    Orders are first reduced to (customer, month), so a customer with many
+    orders (the walk-in account) is one row per month before the join with
+    the customer dimension.
+    """
+    f = star.fact_sales_order.where(
+        F.col("is_sale") & (F.col("customer_key") != -1) & in_calendar(F.col("order_date_key"), star.cfg)
+    )
+    per_customer = f.groupBy("customer_key", key_year_month(F.col("order_date_key")).alias("_order_month")).agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("sales_amount").alias("_sales")
+    )
+    customers = star.dim_customer.where((F.col("customer_key") != -1) & F.col("cohort_month").isNotNull())
+    sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+
+    def month_number(ym: str):
+        return F.substring(F.col(ym), 1, 4).cast("int") * 12 + F.substring(F.col(ym), 6, 2).cast("int")
+
+    joined = per_customer.join(customers.select("customer_key", "cohort_month"), "customer_key")
+    g = joined.groupBy(
+        "cohort_month", (month_number("_order_month") - month_number("cohort_month")).alias("months_since_signup")
+    ).agg(
+        F.count_distinct("customer_key").alias("buyers"),
+        F.sum("_orders").cast("bigint").alias("sale_orders"),
+        F.sum("_sales").cast("decimal(22,2)").alias("sales_amount"),
+    )
+    out = g.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month",
+        F.col("months_since_signup").cast("int"),
+        F.col("cohort_customers").cast("bigint"),
+        F.col("buyers").cast("bigint"),
+        "sale_orders",
+        "sales_amount",
+        ratio(F.col("buyers"), F.col("cohort_customers"), 4).alias("buyer_share"),
+    )
