@@ -129,6 +129,7 @@ orders_per_customer = _report(kpis.orders_per_customer)
 store_fulfilment_split = _report(kpis.store_fulfilment_split)
 headline_by_channel = _report(kpis.headline_by_channel)
 cohort_orders = _report(kpis.cohort_orders)
+carrier_delivery_monthly = _report(kpis.carrier_delivery_monthly)
 
 
 # Source data quality

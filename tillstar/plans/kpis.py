@@ -18,6 +18,7 @@ from tillstar.config import ORDER_STATUSES
 from tillstar.functions.columns import MONEY_SUM, TENTHS_SUM, double_ratio, key_in_years_months, key_year_month, ratio
 from tillstar.operators.keys import literal_lookup
 from tillstar.operators.percentile import p90_floor_tenth, p90_from_histogram
+from tillstar.plans import marts
 from tillstar.plans.marts import (
     DEVICE_CODES,
     METHOD_CODES,
@@ -392,3 +393,35 @@ def cohort_orders(star: Star) -> DataFrame:
         "sales_amount",
         ratio(F.col("buyers"), F.col("cohort_customers"), 4).alias("buyer_share"),
     )
+
+
+def carrier_delivery_monthly(star: Star) -> DataFrame:
+    """Delivery performance of each carrier by delivery month.
+
+    Per delivery month and carrier: delivered shipments, mean and 90th
+    percentile of ship-to-door days (the percentile exact from a histogram
+    of tenths, rounded down to a tenth) and the share delivered more than
+    the late threshold after the order. Shows which carrier drives slow months.
+    """
+    d = marts.delivered_shipments(star)
+    g = d.groupBy(F.col("year_month").alias("month"), "carrier").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.sum("days_to_deliver").alias("_sum"),
+        F.count("days_to_deliver").alias("_n"),
+        F.count_if(F.col("days_order_to_door") > F.lit(star.cfg.late_days)).alias("_late"),
+    )
+    hist = (
+        d.where(F.col("days_to_deliver").isNotNull())
+        .groupBy(F.col("year_month").alias("month"), "carrier", (F.col("days_to_deliver") * 10).cast("bigint").alias("tenths"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    p90 = p90_from_histogram(hist, ["month", "carrier"], "tenths", "n")
+    out = g.join(p90, ["month", "carrier"], "left")
+    return out.select(
+        "month",
+        "carrier",
+        "delivered",
+        ratio(F.col("_sum"), F.col("_n"), 1, TENTHS_SUM).alias("avg_days_to_deliver"),
+        F.when(F.col("p90_lo").isNotNull(), p90_floor_tenth()).alias("p90_days_to_deliver"),
+        ratio(F.col("_late"), F.col("delivered"), 4).alias("late_share"),
+    )
