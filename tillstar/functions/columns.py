@@ -36,10 +36,6 @@ def year_month(ts: Column) -> Column:
     return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
-def key_to_date(key: Column) -> Column:
-    return F.make_date(key_year(key), key_month(key), (key % 100).cast("int"))
-
-
 def minute_number(ts: Column) -> Column:
     """Wall-clock minute count since 1970-01-01 00:00.
 

@@ -35,10 +35,6 @@ def with_periods(df: DataFrame, month_col: str = "year_month") -> DataFrame:
     return df.select(F.inline(period_rows(F.col(month_col))), *others)
 
 
-def period_sort_key() -> Column:
-    return F.when(F.col("period_type") == "total", 0).when(F.col("period_type") == "year", 1).otherwise(2)
-
-
 def rollup_all(
     df: DataFrame,
     fixed: list[str],

@@ -30,7 +30,3 @@ def measured_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
         u = u.unionByName(p)
     counts = {r["t"]: r["n"] for r in u.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {name: counts.get(name, 0) for name in tables}
-
-
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
