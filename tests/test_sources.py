@@ -55,3 +55,19 @@ def test_text_scan_reports_values_that_do_not_parse(spark):
     assert bad == [("amount", "abc"), ("payment_id", "x2")]
     typed = typed_from_strings(text, "payment").orderBy("order_id").collect()
     assert typed[0].amount is not None and typed[1].payment_id is None
+
+
+def test_unreadable_values_fail_the_typed_read(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from tillstar.sources.catalog import read_table
+
+    # A made-up province extract whose id cannot be read as a number.
+    folder = tempfile.mkdtemp(prefix="tillstar-test-")
+    path = os.path.join(folder, "province.csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("province_id,name,code\n1,Norte,TAL\nx2,Sur,LLV\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_table(spark, folder, "province", "csv").collect()
