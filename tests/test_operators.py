@@ -127,3 +127,21 @@ def test_ratio_rounds_like_exact_fractions(spark):
     assert len(got) == len(rows)
     for r in got:
         assert r.r == _half_away(r.num, r.den, r.digits), (r.num, r.den, r.digits, r.r)
+
+
+def test_known_kpi_values(spark):
+    from decimal import Decimal
+
+    from tillstar.functions.columns import rounded
+
+    r = spark.range(1).select(
+        ratio(F.lit(25), F.lit(41), 4).alias("promoter_share"),
+        ratio(F.lit(5), F.lit(41), 4).alias("detractor_share"),
+        ratio(F.lit((25 - 5) * 100), F.lit(41), 1).alias("nps"),
+        ratio(F.lit((16 - 34) * 100), F.lit(16 + 18 + 34), 1).alias("negative_nps"),
+        ratio(F.lit(2), F.lit(108), 4).alias("failed_share"),
+        ratio(F.lit((4906 - 4196) * 100), F.lit(4196), 1).alias("growth_pct"),
+        rounded(F.lit(Decimal("33.92")) - F.lit(Decimal("23.31")), 1).alias("nps_points"),
+    ).first()
+    assert (r.promoter_share, r.detractor_share, r.nps) == (0.6098, 0.122, 48.8)
+    assert (r.negative_nps, r.failed_share, r.growth_pct, r.nps_points) == (-26.5, 0.0185, 16.9, 10.6)
