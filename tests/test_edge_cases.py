@@ -198,3 +198,16 @@ def test_hot_customer_path_gives_the_same_facts(spark, small_dir):
     assert hot.hot_customers("web_session") and hot.hot_customers("sales_order")
     for name in ("fact_sales_order", "fact_web_session", "fact_nps_response"):
         assert rows(hot[name]) == rows(plain[name]), name
+
+
+def test_partial_year_label_and_period_order(star):
+    rows = marts.mart_dim_period(star).orderBy("sort_order").collect()
+    assert [(r.period, r.period_type, r.sort_order) for r in rows] == [
+        ("all", "total", 1),
+        ("2024", "year", 2),
+        ("2024-03", "month", 3),
+        ("2024-04", "month", 4),
+        ("2024-05", "month", 5),
+    ]
+    assert rows[1].period_label == "2024 (Mar–May)" and str(rows[1].period_start) == "2024-03-01"
+    assert rows[0].period_start is None
