@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import is_set, key_text
+from tillstar.operators.keys import hot_keys
+from tillstar.operators.sizing import spark_bytes
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.catalog import SourceTables
 from tillstar.sources.schemas import SOURCE_TABLES, primary_key
@@ -460,6 +462,7 @@ def dq_order_in_session(
     row_level: bool = True,
     hot_share: int = HOT_SHARE,
     hot_min_rows: int = HOT_MIN_ROWS,
+    hot_min_bytes: int | None = None,
 ) -> DataFrame:
     """Online orders not inside any session of their customer.
 
@@ -479,10 +482,15 @@ def dq_order_in_session(
         .select(F.col("customer_id").alias("_cid"), "session_id", "started_at", "ended_at")
         .join(buyers, "_cid", "left_semi")
     )
-    per_customer = sessions.groupBy("_cid").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_customer.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(total // hot_share, hot_min_rows)
-    hot_ids = [r["_cid"] for r in per_customer.where(F.col("_n") > threshold).select("_cid").collect()]
+    # Too small a session table cannot fill a skewed partition: skip the search.
+    if hot_min_bytes is None:
+        skew = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+        hot_min_bytes = spark_bytes(skew) // 4
+    size = src.stored_bytes("web_session")
+    if size is not None and size < hot_min_bytes:
+        hot_ids = []
+    else:
+        hot_ids = hot_keys(sessions, "_cid", hot_share, hot_min_rows)
 
     def covered(orders: DataFrame, sess: DataFrame, keys: list[str]) -> DataFrame:
         cond = reduce(lambda a, b: a & b, [orders[k] == sess[k] for k in keys])

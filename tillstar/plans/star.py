@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.operators.keys import hot_keys
-from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, ONE_TASK_BYTE_LIMIT, measured_rows
+from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, ONE_TASK_BYTE_LIMIT, measured_rows, spark_bytes
 from tillstar.plans import dimensions as dims
 from tillstar.plans import facts
 from tillstar.sources.catalog import SourceTables
@@ -62,15 +62,6 @@ BUILD_LEVELS = (
 )
 
 
-def _bytes(text: str) -> int:
-    """Bytes in a Spark size setting such as ``256MB`` or ``268435456``."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
 class Star:
     def __init__(
         self,
@@ -101,7 +92,7 @@ class Star:
         self.hot_share, self.hot_min_rows = hot_share, hot_min_rows
         if hot_min_bytes is None:
             skew = self.spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-            hot_min_bytes = _bytes(skew) // 4
+            hot_min_bytes = spark_bytes(skew) // 4
         self.hot_min_bytes = hot_min_bytes
         self._hot: dict[str, list] = {}
 
