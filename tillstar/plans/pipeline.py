@@ -114,16 +114,23 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str
     Dimensions and facts grow with the data and are written as a folder of
     part files, each with its header, so no single task writes a whole fact.
     """
-    def sub(name: str) -> str:
-        return "marts" if name.startswith("mart_") else "model"
-
-    done = run_together(
-        {n: (lambda n=n, df=df: write_csv(df, f"{folder}/{sub(n)}/{n}", single_file=sub(n) == "marts")) for n, df in tables.items()}
-    )
-    rows = [(n, sub(n), done[n]) for n in tables]
+    done = run_together(export_tasks(tables, folder))
+    rows = [(n, _export_folder(n), done[n]) for n in tables]
     return spark.createDataFrame(rows, "table_name string, folder string, rows bigint")
 
 
+def _export_folder(name: str) -> str:
+    return "marts" if name.startswith("mart_") else "model"
+
+
+def export_tasks(tables: dict[str, DataFrame], folder: str) -> dict:
+    """One CSV write per table, as callables to run together; each returns the rows written."""
+    return {
+        n: (lambda n=n, df=df: write_csv(df, f"{folder}/{_export_folder(n)}/{n}", single_file=_export_folder(n) == "marts"))
+        for n, df in tables.items()
+    }
+
+
 def csv_export(star: Star, out: str | None = None) -> DataFrame:
     spark = star.spark
     root = output_root(spark, out)
@@ -167,9 +174,11 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
             star, written["mart_customer_kpi"], written["mart_nps_kpi"], written["mart_nps_group"], written["mart_delivery_kpi"], written["mart_payment_kpi"]
         ),
     }
-    run_together({name: (lambda name=name: recon[name].coalesce(1).write.parquet(f"{folder}/_reports/{name}")) for name in recon})
+    # Reconciliation reports and, for a clean build, the mart CSVs are written together.
+    tasks = {name: (lambda name=name: recon[name].coalesce(1).write.parquet(f"{folder}/_reports/{name}")) for name in recon}
     if ok:
-        export_tables(spark, written, f"{folder}/_export")
+        tasks.update({f"export:{n}": task for n, task in export_tasks(written, f"{folder}/_export").items()})
+    run_together(tasks)
     write_pointer(spark, root, "warehouse", run_id, ok, paths if ok else {})
     rows = [(name, counts[name], ok) for name in DIMENSIONS + FACTS + MART_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
