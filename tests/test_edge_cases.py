@@ -211,3 +211,18 @@ def test_partial_year_label_and_period_order(star):
     ]
     assert rows[1].period_label == "2024 (Mar–May)" and str(rows[1].period_start) == "2024-03-01"
     assert rows[0].period_start is None
+
+
+def test_monthly_series_with_a_province_and_a_selected_month(star):
+    from tillstar.plans import serving
+
+    rows = serving.monthly_series(star, province="Norte", selected_period="2024-04").collect()
+    assert [r.month for r in rows] == ["2024-03", "2024-04", "2024-05"]
+    assert [r.in_selection for r in rows] == [False, True, False]
+    by_month = {r.month: r for r in rows}
+    # The March online order ships to Norte; April's store sale is carried out at the store in Norte.
+    assert by_month["2024-03"].online_sales == D("121.00") and by_month["2024-03"].offline_sales is None
+    assert by_month["2024-04"].offline_sales == D("121.00") and by_month["2024-04"].online_sales is None
+    assert by_month["2024-05"].total_sales is None  # May's orders ship to Este and Sur
+    year = serving.monthly_series(star, province="all", selected_period="2024").collect()
+    assert all(r.in_selection for r in year)
