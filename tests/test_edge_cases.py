@@ -226,3 +226,46 @@ def test_monthly_series_with_a_province_and_a_selected_month(star):
     assert by_month["2024-05"].total_sales is None  # May's orders ship to Este and Sur
     year = serving.monthly_series(star, province="all", selected_period="2024").collect()
     assert all(r.in_selection for r in year)
+
+
+def test_repricing_thresholds_and_waivers(spark):
+    from tillstar.plans import rules
+
+    so_schema = (
+        "order_id long, customer_id long, channel_id long, store_id long, order_date timestamp_ntz, billing_address_id long, "
+        "shipping_address_id long, status string, currency_code string, subtotal decimal(12,2), tax_amount decimal(12,2), "
+        "shipping_fee decimal(12,2), total_amount decimal(12,2)"
+    )
+    z = D("0.00")
+    frames = {
+        "product": spark.createDataFrame(
+            [(1, "A", "Big", 1, D("45000.00"), "A", T(2023, 1, 1)), (2, "B", "Almost", 1, D("44999.99"), "A", T(2023, 1, 1))],
+            "product_id long, sku string, name string, category_id long, list_price decimal(12,2), status string, created_at timestamp_ntz",
+        ),
+        "store": spark.createDataFrame([(1, "Shop", 1)], "store_id long, name string, address_id long"),
+        "address": spark.createDataFrame(
+            [(1, "s", None, "c", 1, "1", "AR", T(2020, 1, 1)), (1001, "a", None, "c", 2, "2", "AR", T(2020, 1, 1)),
+             (1002, "b", None, "c", 99, "9", "AR", T(2020, 1, 1))],
+            "address_id long, line1 string, line2 string, city string, province_id long, postal_code string, country_code string, created_at timestamp_ntz",
+        ),
+        "sales_order": spark.createDataFrame(
+            [
+                (1, 5, 1, None, T(2024, 6, 3, 12), None, 1001, "PAID", "ARS", z, z, z, z),  # exactly at the threshold
+                (2, 5, 1, None, T(2024, 6, 3, 12), None, 1001, "PAID", "ARS", z, z, z, z),  # a cent below
+                (3, 5, 1, None, T(2024, 5, 14, 12), None, 1001, "PAID", "ARS", z, z, z, z),  # online free-shipping day
+                (4, 5, 2, 1, T(2024, 6, 3, 12), None, 1, "PAID", "ARS", z, z, z, z),  # carry-out at the store
+                (5, 5, 1, None, T(2024, 6, 3, 12), None, 1002, "PAID", "ARS", z, z, z, z),  # unlisted province
+            ],
+            so_schema,
+        ),
+        "sales_order_item": spark.createDataFrame(
+            [(1, 1, 1, 1, z, z, z), (2, 2, 2, 1, z, z, z), (3, 3, 2, 1, z, z, z), (4, 4, 2, 1, z, z, z), (5, 5, 2, 1, z, z, z)],
+            "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,2), discount_amount decimal(12,2), line_total decimal(12,2)",
+        ),
+    }
+    src = SourceTables.from_frames(spark, frames)
+    out = {r.order_id: r for r in rules.price_orders(src, DEFAULT_CONFIG).collect()}
+    assert out[1].shipping_fee == D("0.00") and out[1].tax_amount == D("9450.00")
+    assert out[2].shipping_fee == D("1500.00") and out[2].tax_amount == D("9450.00")  # 9449.9979 rounds up
+    assert out[3].shipping_fee == D("0.00") and out[4].shipping_fee == D("0.00") and out[5].shipping_fee == D("0.00")
+    assert out[2].total_amount == D("44999.99") + D("9450.00") + D("1500.00")
