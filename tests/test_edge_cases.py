@@ -269,3 +269,25 @@ def test_repricing_thresholds_and_waivers(spark):
     assert out[2].shipping_fee == D("1500.00") and out[2].tax_amount == D("9450.00")  # 9449.9979 rounds up
     assert out[3].shipping_fee == D("0.00") and out[4].shipping_fee == D("0.00") and out[5].shipping_fee == D("0.00")
     assert out[2].total_amount == D("44999.99") + D("9450.00") + D("1500.00")
+
+
+def test_dispatch_dates_skip_weekends_and_holidays(spark):
+    from tillstar.plans import rules
+
+    pays = spark.createDataFrame(
+        [
+            (1, 1, "CARD", "PAID", D("1.00"), T(2024, 6, 7, 12, 59, 59), "X"),  # Friday before 13:00: same day
+            (2, 2, "CARD", "PAID", D("1.00"), T(2024, 6, 7, 13, 0, 0), "X"),  # Friday at 13:00: Monday
+            (3, 3, "CARD", "PAID", D("1.00"), T(2024, 12, 24, 15, 0, 0), "X"),  # Tuesday afternoon; 25th is a holiday
+            (4, 4, "CARD", "PAID", D("1.00"), T(2024, 6, 8, 9, 0, 0), "X"),  # Saturday
+            (5, 5, "CARD", "PENDING", D("1.00"), None, None),  # not paid: no row
+        ],
+        "payment_id long, order_id long, method string, status string, amount decimal(12,2), paid_at timestamp_ntz, transaction_ref string",
+    )
+    out = {r.payment_id: (str(r.dispatch_date), str(r.due_date)) for r in rules.dispatch_dates(pays, DEFAULT_CONFIG).collect()}
+    assert out == {
+        1: ("2024-06-07", "2024-06-12"),
+        2: ("2024-06-10", "2024-06-13"),
+        3: ("2024-12-26", "2024-12-31"),
+        4: ("2024-06-10", "2024-06-13"),
+    }
