@@ -85,13 +85,16 @@ def _looked_at(text: Column, kind: str, order: int, found: Column, exact: bool)
 def reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability of yes for each combination of votes, by expectation-maximisation over how often each occurs.
 
-    Starts from the share of yes among the votes given. Labelers are taken to err independently of each other.
+    Starts from the share of yes among the votes given. Labelers are taken to err independently of each other and, as far as a sixth of the
+    weight goes, to be right three times as often as wrong. That decides where votes alone can't, such as when all spans have the same votes.
     """
+    belief = {(k, y): 1 / 3 if k < 0 else 1 / 2 if k == y else 1 / 6 for k in (-1, 0, 1) for y in (0, 1)}
     chance = {v: (sum(x == 1 for x in v) + 0.1) / (sum(x >= 0 for x in v) + 0.4) for v in counts}
     total = sum(counts.values())
+    extra = 2 + 0.2 * total
     for _ in range(rounds if total else 0):
         yes = sum(n * chance[v] for v, n in counts.items())
-        said = [{(k, y): (sum(n * (chance[v] if y else 1 - chance[v]) for v, n in counts.items() if v[i] == k) + 1) / ((yes if y else total - yes) + 3) for k in (-1, 0, 1) for y in (0, 1)} for i in range(len(next(iter(counts))))]
+        said = [{(k, y): (sum(n * (chance[v] if y else 1 - chance[v]) for v, n in counts.items() if v[i] == k) + extra * belief[k, y]) / ((yes if y else total - yes) + extra) for k, y in belief} for i in range(len(next(iter(counts))))]
         weigh = lambda v, y, prior: prior * prod(said[i][k, y] for i, k in enumerate(v))
         chance = {v: (a := weigh(v, 1, (yes + 1) / (total + 2))) / (a + weigh(v, 0, (total - yes + 1) / (total + 2))) for v in counts}
     return chance
@@ -146,7 +149,8 @@ def summarise(found: DataFrame) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
     sure = F.filter("spans", lambda s: s["sure"])
-    counts = [F.size(F.filter(sure, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    of_kind = lambda i: F.size(F.filter(sure, lambda s: s["kind"] == i)).cast("long")
+    counts = [of_kind(i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -22,6 +22,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 _IS_SPACE = np.isin(np.arange(256), _SPACES)
+_IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
 _BYTE_VALUE = mixed(_LOWER.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
 _BASE = 0x2545F4914F6CDD1D  # odd, so it has an inverse modulo 2**64
@@ -46,14 +47,18 @@ def _chunks(data: bytes) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts in order, and where each text's words begin (one more entry at the end)."""
+def word_hashes(texts: list[str | None], split_at_signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of all texts in order, and where each text's words begin (one more entry at the end).
+
+    With ``split_at_signs`` all ASCII characters but letters and digits separate words.
+    """
+    separates = _IS_SIGN if split_at_signs else _IS_SPACE
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = b" ".join(parts) + b" "
     hashes, begins = [], []
     for at, end in _chunks(data):
         a = np.frombuffer(data, np.uint8, end - at, at)
-        edge = np.diff(_IS_SPACE[a].astype(np.int8), prepend=1)
+        edge = np.diff(separates[a].astype(np.int8), prepend=1)
         first, after = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[a] * _powers(_BASE, len(a)))])
         after = np.append(after, len(a))[: len(first)]
