@@ -192,10 +192,10 @@ def test_hot_customer_path_gives_the_same_facts(spark, small_dir):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
-    plain = S(SourceTables(spark, small_dir), DEFAULT_CONFIG)
-    # Thresholds lowered so that every customer above 1/50 of a fact's rows takes the broadcast path.
-    hot = S(SourceTables(spark, small_dir), DEFAULT_CONFIG, hot_share=50, hot_min_rows=1, hot_min_bytes=0)
-    assert hot.hot_customers("web_session") and hot.hot_customers("sales_order")
+    plain = S(SourceTables(spark, small_dir), DEFAULT_CONFIG, hot_share=1)  # no key holds more than all rows
+    hot = S(SourceTables(spark, small_dir), DEFAULT_CONFIG, hot_share=50)
+    assert hot.hot("web_session") and hot.hot("sales_order") and hot.hot("sales_order", "shipping_address_id")
+    assert not plain.hot("web_session")
     for name in ("fact_sales_order", "fact_web_session", "fact_nps_response"):
         assert rows(hot[name]) == rows(plain[name]), name
 

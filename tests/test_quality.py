@@ -131,8 +131,8 @@ def test_report_lists_every_rule_with_bounded_samples(spark, small_dir):
 def test_order_in_session_hot_customer_path_matches_plain_path(spark, small_dir):
     st = SourceTables(spark, small_dir)
     plain = rows_of(quality.dq_order_in_session(st))
-    # Thresholds lowered so that every customer with more than 1/50 of the sessions is salted.
-    salted = rows_of(quality.dq_order_in_session(st, hot_share=50, hot_min_rows=1, hot_min_bytes=0))
+    # Every customer with more than 1/50 of the sessions is salted over several buckets.
+    salted = rows_of(quality.dq_order_in_session(st, hot_share=50, part_sessions=20))
     assert plain == salted
 
 

@@ -3,8 +3,8 @@
     python -m tillstar <job> <source_folder> [--out FOLDER] [--show N]
 
 ``job`` is any function of ``tillstar.jobs`` (a report, ``warehouse_rebuild``,
-``stage_sources``, ...) or ``validate_sources``. Report results are written as
-Parquet under ``--out`` when given, else shown. ``validate_sources`` writes its
+``stage_sources``, ...) or ``validate_sources``, the same as ``source_validation``. Report results are written as
+Parquet under ``--out`` when given, else shown. It writes its
 report and exits with status 1 when any source rule failed.
 """
 
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=50)
     args = parser.parse_args(argv)
     spark = get_session()
-    if args.job == "validate_sources":
+    if args.job in ("validate_sources", "source_validation"):
         st = jobs.star(spark, args.source_folder)
         try:
             path, _ = pipeline.validate_sources(st.src, st.cfg, st.small, args.out)

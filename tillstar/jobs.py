@@ -32,7 +32,22 @@ def _source_state(spark: SparkSession, source_folder: str) -> tuple:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source_folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path)))
+    files = fs.listFiles(path, True)  # part files of tables stored as folders too
+    found = []
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def source_format(state: tuple) -> str:
+    """``csv`` if the extract's files, or the folders they lie in, end in .csv; else ``parquet``."""
+    return "csv" if any(".csv/" in name or name.endswith(".csv") for name, *_ in state) and not any(".parquet" in name for name, *_ in state) else "parquet"
+
+
+def sources(spark: SparkSession, source_folder: str) -> SourceTables:
+    """The extract in a folder, as Parquet or header CSV."""
+    return SourceTables(spark, source_folder, source_format(_source_state(spark, source_folder)))
 
 
 def star(spark: SparkSession, source_folder: str) -> Star:
@@ -46,7 +61,7 @@ def star(spark: SparkSession, source_folder: str) -> Star:
     key = (spark.sparkContext.applicationId, source_folder, _source_state(spark, source_folder))
     if key not in _STARS:
         store = new_run(work_folder(spark, "tillstar"), "star")[1]
-        _STARS[key] = Star(SourceTables(spark, source_folder), DEFAULT_CONFIG, store=store)
+        _STARS[key] = Star(SourceTables(spark, source_folder, source_format(key[2])), DEFAULT_CONFIG, store=store)
     return _STARS[key]
 
 
@@ -164,10 +179,13 @@ dq_nps_after_purchase = _check("dq_nps_after_purchase")
 dq_inactive_customers = _check("dq_inactive_customers")
 
 
-def source_validation(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Per-rule report over every source data-quality rule; passing rules included."""
+def source_validation(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Per-rule report over every source data-quality rule, passing rules included; written, then returned.
+
+    Whoever runs this as a job must fail when a rule failed, as the command line does.
+    """
     st = star(spark, source_folder)
-    return quality.validation_report(quality.all_violations(st.src, st.cfg, st.small), spark)
+    return pipeline.write_validation(st.src, st.cfg, st.small, out)[1]
 
 
 # Reconciliation and load constraints
@@ -204,7 +222,7 @@ STATUS_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
 def status_as_of(spark: SparkSession, source_folder: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
     """Order, payment and shipment statuses as they stood at ``as_of``."""
     st = star(spark, source_folder)
-    return rules.status_as_of(st.src, as_of, st.cfg)
+    return rules.status_as_of(st.src, as_of, st.cfg, spark.read.parquet(f"{source_folder}/order_event.parquet"))
 
 
 def retail_calendar(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -236,12 +254,12 @@ def stage_sources(spark: SparkSession, source_folder: str, out: str | None = Non
 
 def csv_export(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Export dimensions, facts and marts as header CSV files."""
-    return pipeline.csv_export(Star.from_folder(spark, source_folder, DEFAULT_CONFIG), out)
+    return pipeline.csv_export(star(spark, source_folder), out)
 
 
 def warehouse_rebuild(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Full rebuild; published only when the star's load constraints hold."""
-    return pipeline.warehouse_rebuild(Star.from_folder(spark, source_folder, DEFAULT_CONFIG), out)
+    return pipeline.warehouse_rebuild(Star(sources(spark, source_folder), DEFAULT_CONFIG), out)
 
 
 DEFAULT_ADHOC = "SELECT status, count(*) AS orders, sum(total_amount) AS total_amount FROM sales_order GROUP BY status"
@@ -254,7 +272,8 @@ def adhoc_sql(spark: SparkSession, source_folder: str, statement: str = DEFAULT_
 
 def monthly_source_summary(spark: SparkSession, source_folder: str) -> DataFrame:
     """Monthly KPIs computed straight from the sources."""
-    return pipeline.monthly_source_summary(star(spark, source_folder).src)
+    st = star(spark, source_folder)
+    return pipeline.monthly_source_summary(st.src, st.small)
 
 
 def orders_latest_state(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -24,12 +24,12 @@ def dense_key(df: DataFrame, id_col: str, key_col: str, bounded: bool = False, b
     """Add ``key_col`` = 1, 2, ... in ascending ``id_col``.
 
     ``bounded=True`` is for tables of a fixed, small size (the catalogue),
-    where one ordered window is the simplest plan.
+    where one ordered window is the simplest plan. Other tables are numbered
+    in range buckets of at most about ``BUCKET_ROWS`` rows, at least eight.
     """
     if bounded:
         return df.withColumn(key_col, F.row_number().over(Window.orderBy(F.col(id_col).asc_nulls_last())).cast("int"))
-    spark = df.sparkSession
-    n = buckets or min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), MAX_BUCKETS)
+    n = buckets or max(8, df.count() // BUCKET_ROWS)
     # Bucket boundaries at approximate quantiles: n - 1 values, a bounded
     # literal. Buckets only need to be ordered, not equal, for exact keys.
     bounds = df.approxQuantile(id_col, [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
@@ -53,7 +53,7 @@ def dense_key(df: DataFrame, id_col: str, key_col: str, bounded: bool = False, b
     )
 
 
-MAX_BUCKETS = 1024
+BUCKET_ROWS = 500_000
 
 
 def _bucket_of(value: Column, bounds: list, first: int) -> Column:
@@ -124,16 +124,16 @@ def lookup_key(
     return joined.select(*[f[c] for c in fact.columns], key.cast("int").alias(out_col))
 
 
-def hot_keys(df: DataFrame, col: str, share: int = 1000, min_rows: int = 100_000) -> list:
-    """Keys holding more than 1/``share`` of the non-NULL rows (and over ``min_rows``).
+def hot_keys(df: DataFrame, col: str, share: int = 1000) -> dict:
+    """Keys holding more than 1/``share`` of the non-NULL rows, with their row counts.
 
-    At most ``share`` keys can pass, so the list is bounded; it is computed
+    Fewer than ``share`` keys can pass, so the result is bounded; it is computed
     with one aggregation whose map side combines counts before shuffling.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(total // share, min_rows)
-    return [r[col] for r in counts.where(F.col("_n") > threshold).select(col).collect()]
+    largest = counts.orderBy(F.desc("_n")).limit(share).collect()
+    rows = counts.agg(F.sum("_n")).first()[0] or 0
+    return {r[col]: r["_n"] for r in largest if r["_n"] * share > rows}
 
 
 def literal_lookup(value: Column, pairs, default=None) -> Column:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 # Stored (compressed) bytes under which a table may be broadcast.
 BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
-# Stored bytes under which a table may be numbered in a single ordered task.
-ONE_TASK_BYTE_LIMIT = 16 * 1024 * 1024
 
 
 def measured_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -30,12 +28,3 @@ def measured_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
         u = u.unionByName(p)
     counts = {r["t"]: r["n"] for r in u.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {name: counts.get(name, 0) for name in tables}
-
-
-def spark_bytes(text: str) -> int:
-    """Bytes in a Spark size setting such as ``256MB`` or ``268435456``."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)

@@ -164,9 +164,8 @@ def dim_customer(
     store: DataFrame,
     province: DataFrame,
     small=no_hint,
-    bounded: bool = False,
 ) -> DataFrame:
-    """Customers with cohort and home province; ``bounded`` when the shopper table is measured small."""
+    """Customers with cohort and home province, numbered before anything is joined to them."""
     home = home_province(sales_order, address, store, small)
     prov = province.select(F.col("province_id").alias("_hp_id"), F.col("name").alias("province_name"))
     base = shopper.select(
@@ -177,12 +176,11 @@ def dim_customer(
         year_month(F.col("created_at")).alias("cohort_month"),
     )
     with_home = (
-        base.join(home, "customer_id", "left")
+        dense_key(base, "customer_id", "customer_key").join(home, "customer_id", "left")
         .join(small(prov), F.col("province_id") == F.col("_hp_id"), "left")
         .drop("province_id", "_hp_id")
     )
-    keyed = dense_key(with_home, "customer_id", "customer_key", bounded=bounded)
-    known = keyed.select("customer_key", "customer_id", "full_name", "status", "created_date", "cohort_month", "province_name")
+    known = with_home.select("customer_key", "customer_id", "full_name", "status", "created_date", "cohort_month", "province_name")
     anonymous = shopper.sparkSession.createDataFrame(
         [(-1, None, ANONYMOUS_NAME, UNKNOWN_STATUS, None, None, None)],
         "customer_key int, customer_id bigint, full_name string, status string, created_date date, "

@@ -50,6 +50,7 @@ def fact_sales_order(
     dim_province: DataFrame,
     small=no_hint,
     hot_customers: list | None = None,
+    hot_addresses: list | None = None,
 ) -> DataFrame:
     status_key = literal_lookup(F.col("status"), STATUS_KEYS)
     orders = sales_order.where(status_key.isNotNull() & F.col("channel_id").isin(*CHANNEL_IDS)).select(
@@ -82,7 +83,7 @@ def fact_sales_order(
     with_store = lookup_key(with_customer, small(stores), "store_id", "store_id", "store_key", spread_by=["order_id"])
     addr_prov = province_of_address(address, dim_province, small)
     with_prov = lookup_key(
-        with_store, addr_prov, "shipping_address_id", "address_id", "province_key", spread_by=["order_id"]
+        with_store, addr_prov, "shipping_address_id", "address_id", "province_key", spread_by=["order_id"], hot=hot_addresses
     )
 
     is_sale = F.col("status").isin(*SALE_CODES)

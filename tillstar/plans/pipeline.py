@@ -10,6 +10,8 @@ written copy, and publishes only when none is violated.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
@@ -103,7 +105,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> int:
     if single_file:
         out = out.coalesce(1)
     return write_counted(
-        out, path, "csv", header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        out, path, "csv", header=True, escape='"', emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
@@ -188,23 +190,25 @@ class SourceValidationError(RuntimeError):
     """Raised after the validation report is written when any source rule failed."""
 
 
-def validate_sources(src: SourceTables, cfg, small=None, out: str | None = None) -> tuple[str, DataFrame]:
-    """Evaluate every source rule, write the report, then fail if any rule failed.
-
-    All rules run in one plan, so a failing rule never stops the others; the
-    report (one row per rule) is written before the failure is raised.
-    Returns the report folder and the written report.
-    """
+def write_validation(src: SourceTables, cfg, small=None, out: str | None = None) -> tuple[str, DataFrame]:
+    """Evaluate every source rule and write the report, one row per rule; returns its folder and the written report."""
     from tillstar.plans import quality
 
     spark = src.spark
     root = output_root(spark, out)
     run_id, folder = new_run(root, "validation")
-    report = quality.validation_report(quality.all_violations(src, cfg, small), spark)
     path = f"{folder}/report"
-    report.coalesce(1).write.parquet(path)
-    written = spark.read.parquet(path)
+    quality.validation_report(quality.all_violations(src, cfg, small), spark).coalesce(1).write.parquet(path)
     write_pointer(spark, root, "validation", run_id, True, {"report": path})
+    return path, spark.read.parquet(path)
+
+
+def validate_sources(src: SourceTables, cfg, small=None, out: str | None = None) -> tuple[str, DataFrame]:
+    """Write the validation report, then fail if any rule failed.
+
+    All rules run in one plan, so a failing rule never stops the others.
+    """
+    path, written = write_validation(src, cfg, small, out)
     failed = written.where(~F.col("passed")).select("rule").collect()
     if failed:
         names = ", ".join(sorted(r.rule for r in failed))
@@ -218,14 +222,21 @@ def published_tables(spark: SparkSession, out: str | None = None) -> dict[str, s
 
 
 def adhoc_sql(star: Star, statement: str) -> DataFrame:
-    """Run ``statement`` over the source tables and the star, registered as temporary views."""
+    """Run ``statement`` over the source tables, the star and the marts, registered as temporary views.
+
+    Only tables whose names occur in the statement are built.
+    """
+    words = set(re.findall(r"\w+", statement.lower()))
     star.src.register_views()
-    for name in DIMENSIONS + FACTS:
+    for name in words.intersection(DIMENSIONS + FACTS):
         star[name].createOrReplaceTempView(name)
+    if words.intersection(MART_ORDER):
+        for name, df in build_marts(star).items():
+            df.createOrReplaceTempView(name)
     return star.spark.sql(statement)
 
 
-def monthly_source_summary(src: SourceTables) -> DataFrame:
+def monthly_source_summary(src: SourceTables, small=lambda df: df) -> DataFrame:
     """Monthly KPIs straight from the sources, as an independent check of the star."""
 
     def month(c: str):
@@ -247,7 +258,7 @@ def monthly_source_summary(src: SourceTables) -> DataFrame:
     names = src.product.select("product_id", F.col("name").alias("product"))
     lines = (
         src.sales_order_item.join(sale_rows.select("order_id", month("order_date").alias("month")), "order_id")
-        .join(F.broadcast(names), "product_id")
+        .join(small(names), "product_id")
         .groupBy("month", "product")
         .agg(F.sum("line_total").alias("_sales"))
     )

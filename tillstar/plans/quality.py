@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import is_set, key_text
 from tillstar.operators.keys import hot_keys
-from tillstar.operators.sizing import spark_bytes
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.catalog import SourceTables
 from tillstar.sources.schemas import SOURCE_TABLES, primary_key
@@ -450,8 +449,7 @@ def dq_address_single_owner(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CO
 
 
 HOT_SHARE = 1000  # a customer is hot above 1/1000 of the candidate sessions: at most 1000 hot keys
-HOT_MIN_ROWS = 100_000
-SALT_WAYS = 16
+PART_SESSIONS = 500_000  # sessions of a hot customer that one task handles
 ROW_KEY = ("order_id", "_cid", "order_date")
 
 
@@ -461,8 +459,7 @@ def dq_order_in_session(
     small=None,
     row_level: bool = True,
     hot_share: int = HOT_SHARE,
-    hot_min_rows: int = HOT_MIN_ROWS,
-    hot_min_bytes: int | None = None,
+    part_sessions: int = PART_SESSIONS,
 ) -> DataFrame:
     """Online orders not inside any session of their customer.
 
@@ -470,11 +467,10 @@ def dq_order_in_session(
     never a nested loop). Sessions of customers who never bought online (the
     browsing-only accounts) are dropped first. Customers with an outsized
     share of sessions are handled apart: their sessions are salted over
-    ``SALT_WAYS`` buckets and their orders replicated to every bucket, so no
+    buckets of about ``part_sessions`` rows and their orders replicated to every bucket, so no
     single task holds all of one customer's sessions; an order is covered if
     any bucket covers it.
     """
-    spark = src.spark
     online = src.sales_order.where(F.col("channel_id") == 1).select("order_id", "customer_id", "order_date")
     buyers = online.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
     sessions = (
@@ -482,15 +478,8 @@ def dq_order_in_session(
         .select(F.col("customer_id").alias("_cid"), "session_id", "started_at", "ended_at")
         .join(buyers, "_cid", "left_semi")
     )
-    # Too small a session table cannot fill a skewed partition: skip the search.
-    if hot_min_bytes is None:
-        skew = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-        hot_min_bytes = spark_bytes(skew) // 4
-    size = src.stored_bytes("web_session")
-    if size is not None and size < hot_min_bytes:
-        hot_ids = []
-    else:
-        hot_ids = hot_keys(sessions, "_cid", hot_share, hot_min_rows)
+    hot_ids = hot_keys(sessions, "_cid", hot_share)
+    ways = 1 + max(hot_ids.values(), default=0) // part_sessions
 
     def covered(orders: DataFrame, sess: DataFrame, keys: list[str]) -> DataFrame:
         cond = reduce(lambda a, b: a & b, [orders[k] == sess[k] for k in keys])
@@ -501,9 +490,9 @@ def dq_order_in_session(
     plain_sessions = sessions.select("_cid", "started_at", "ended_at")
     if hot_ids:
         is_hot = F.col("_cid").isin(*hot_ids)
-        hot_orders = plain_orders.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_WAYS - 1))))
+        hot_orders = plain_orders.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
         hot_sessions = sessions.where(is_hot).select(
-            "_cid", "started_at", "ended_at", F.pmod(F.xxhash64("session_id"), F.lit(SALT_WAYS)).cast("int").alias("_salt")
+            "_cid", "started_at", "ended_at", F.pmod(F.xxhash64("session_id"), F.lit(ways)).cast("int").alias("_salt")
         )
         cover = covered(hot_orders, hot_sessions, ["_cid", "_salt"]).unionByName(
             covered(plain_orders.where(~is_hot | F.col("_cid").isNull()), plain_sessions.where(~is_hot), ["_cid"])

@@ -235,7 +235,7 @@ def star_constraints(star: Star) -> DataFrame:
     """One row per violated constraint: ``kind, table_name, column_name, violations``.
 
     Each table is checked with one aggregate pass (NULL counts) plus one
-    grouped pass for its primary key and one anti join per foreign key.
+    grouped pass for its primary key and one anti join per foreign key, on its distinct values.
     """
     parts = []
     for table in DIMENSIONS + FACTS:
@@ -254,12 +254,13 @@ def star_constraints(star: Star) -> DataFrame:
                     keys = star[dim].select(F.col(PRIMARY_KEYS[dim]).alias("_k")).distinct()
                     if dim != "dim_customer":
                         keys = F.broadcast(keys) if dim in ("dim_date", "dim_channel", "dim_order_status", "dim_payment_method", "dim_traffic_source", "dim_device") else star.small(keys)
-                    vals = df.select(F.col(col).alias("_k"))
+                    # Counted by value first: one key, such as that of anonymous customers, can hold most rows.
+                    vals = df.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
                     if col in NULLABLE_KEYS:
                         vals = vals.where(F.col("_k").isNotNull())
                     bad = vals.join(keys, vals["_k"].eqNullSafe(keys["_k"]), "left_anti")
                     parts.append(
-                        bad.agg(F.count(F.lit(1)).alias("violations")).select(
+                        bad.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
                             F.lit("foreign_key").alias("kind"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "violations"
                         )
                     )

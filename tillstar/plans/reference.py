@@ -74,12 +74,21 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def has_sql(name: str) -> bool:
+    return any((folder / f"{name}.sql").exists() for folder in (SQL_DIR, SQL_DIR / "shared"))
+
+
+def stored_needs(name: str) -> list[str]:
+    """Tables without a statement of their own that ``name`` reads; they must exist where it runs."""
+    return sorted({d for n in [name, *_ordered_deps(name)] for d in needs(n) if not has_sql(d)})
+
+
 def _ordered_deps(name: str) -> list[str]:
     order: list[str] = []
 
     def visit(n: str) -> None:
         for d in needs(n):
-            if d not in order:
+            if d not in order and has_sql(d):
                 visit(d)
                 order.append(d)
 
@@ -88,7 +97,7 @@ def _ordered_deps(name: str) -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """One statement computing ``name`` from the source tables alone."""
+    """One statement computing ``name`` from the source tables and its ``stored_needs``."""
     deps = _ordered_deps(name)
     body = sql_text(name)
     if not deps:

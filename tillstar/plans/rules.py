@@ -32,18 +32,21 @@ def is_free_shipping_day(d: Column, cfg: WarehouseConfig) -> Column:
     return reduce(lambda a, b: a | b, [d.between(F.lit(lo), F.lit(hi)) for lo, hi in cfg.free_shipping_ranges])
 
 
-# Longest run of non-business days: a weekend next to a holiday.
-MAX_GAP = 4
+def longest_closure(cfg: WarehouseConfig) -> int:
+    """Longest run of non-business days; 28 years hold every combination of dates, weekdays and leap days."""
+    day, run, longest = dt.date(2000, 1, 1), 0, 0
+    while day.year < 2029:
+        closed = day.weekday() >= 5 or (day.month, day.day) in {tuple(h) for h in cfg.holidays}
+        run = run + 1 if closed else 0
+        longest = max(longest, run)
+        day += dt.timedelta(days=1)
+    return longest
 
 
 def next_business_day(d: Column, cfg: WarehouseConfig) -> Column:
     """First business day strictly after ``d``."""
-    expr = None
-    for i in range(1, MAX_GAP + 1):
-        cand = F.date_add(d, i)
-        cond = is_business_day(cand, cfg)
-        expr = F.when(cond, cand) if expr is None else expr.when(cond, cand)
-    return expr.otherwise(F.date_add(d, MAX_GAP + 1))
+    days = [F.date_add(d, i) for i in range(1, longest_closure(cfg) + 2)]
+    return F.coalesce(*(F.when(is_business_day(x, cfg), x) for x in days))
 
 
 def retail_calendar(spark, cfg: WarehouseConfig) -> DataFrame:
@@ -144,54 +147,46 @@ def status_rank(status: Column) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def status_as_of(src: SourceTables, as_of: dt.datetime, cfg: WarehouseConfig) -> DataFrame:
+def status_as_of(src: SourceTables, as_of: dt.datetime, cfg: WarehouseConfig, events: DataFrame | None = None) -> DataFrame:
     """Order, payment and shipment status of each order as they stood at ``as_of``.
 
-    Events after ``as_of`` are masked: an order not yet placed is absent; a
-    payment counts as paid once ``paid_at`` has passed; a shipment is READY
-    once paid, SHIPPED after ``shipped_at`` and DELIVERED after
-    ``delivered_at``. Events the extract does not time are placed as follows:
-    failures and cancellations at the order time, refunds at the extract's
-    cut-off (so a refund shows only when ``as_of`` reaches the cut-off).
-    Precedence: failed, unpaid, cancelled, refunded, fulfilled, paid.
+    ``events`` (order_id, event_type, occurred_at) says when payments failed and orders were cancelled or refunded. What it lacks is
+    placed at the order time for failures and cancellations and at the extract's cut-off for refunds. Later
+    events are masked: an order not yet placed is absent, one not yet paid is CREATED with a PENDING payment and no shipment. A paid order that ships is
+    FULFILLED on delivery; one that never ships was carried out, so it is FULFILLED when paid. At the extract's own cut-off the
+    stored statuses come back, where rows are consistent.
     """
     t = _ts(as_of)
-    latest = src.sales_order.select("order_id", "order_date", "status", "total_amount").withColumn("_rank", status_rank(F.col("status")))
-    order = latest.groupBy("order_id").agg(
-        F.max(F.struct("_rank", "order_date", "total_amount", "status")).alias("_o")
-    ).select("order_id", F.col("_o.order_date").alias("order_date"), F.col("_o.status").alias("final_status"))
-    pay = first_by_id(src.payment.where(F.col("status") != "FAILED"), "order_id", "payment_id", ["status", "paid_at"]).select(
-        "order_id", F.col("status").alias("_pay_final"), "paid_at"
+    ranked = src.sales_order.select("order_id", "order_date", "status").withColumn("_rank", status_rank(F.col("status")))
+    order = ranked.groupBy("order_id").agg(F.max(F.struct("_rank", "order_date", "status")).alias("_o")).select(
+        "order_id", F.col("_o.order_date").alias("order_date"), F.col("_o.status").alias("final")
     )
-    failed = src.payment.where(F.col("status") == "FAILED").select("order_id").distinct().withColumn("_failed", F.lit(True))
+    # The last payment that didn't fail decides; a failed one only if there is no other.
+    pay = src.payment.withColumn("_good", F.col("status") != "FAILED").groupBy("order_id").agg(
+        F.max(F.struct("_good", "payment_id", "status", "paid_at")).alias("_p")
+    ).select("order_id", F.col("_p.status").alias("pay_final"), F.col("_p.paid_at").alias("paid_at"))
     ship = first_by_id(src.shipment, "order_id", "shipment_id", ["status", "shipped_at", "delivered_at"]).select(
-        "order_id", F.col("status").alias("_ship_final"), "shipped_at", "delivered_at"
+        "order_id", F.col("status").alias("ship_final"), "shipped_at", "delivered_at"
     )
-    j = order.where(F.col("order_date") <= t).join(pay, "order_id", "left").join(failed, "order_id", "left").join(ship, "order_id", "left")
-    is_paid = F.col("paid_at").isNotNull() & (F.col("paid_at") <= t)
-    delivered = F.col("delivered_at").isNotNull() & (F.col("delivered_at") <= t)
-    shipped = F.col("shipped_at").isNotNull() & (F.col("shipped_at") <= t)
-    final = F.col("final_status")
-    failed_only = F.col("_failed").isNotNull() & F.col("_pay_final").isNull()
+    joined = order.where(F.col("order_date") <= t).join(pay, "order_id", "left").join(ship, "order_id", "left")
+    kinds = {"PAYMENT_FAILED": "failed_at", "CANCELLED": "cancelled_at", "REFUNDED": "refunded_at"}
+    if events is None:
+        joined = joined.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in kinds.values()})
+    else:
+        times = [F.min(F.when(F.col("event_type") == k, F.col("occurred_at"))).alias(c) for k, c in kinds.items()]
+        joined = joined.join(events.groupBy("order_id").agg(*times), "order_id", "left")
+    by = lambda c: F.coalesce(F.col(c) <= t, F.lit(False))
+    refund_time = F.coalesce("refunded_at", "cancelled_at", F.lit(_ts(cfg.cutoff)))
+    refunded = F.col("final").isin("REFUNDED") & (refund_time <= t)
+    failed = (F.col("pay_final") == "FAILED") & (F.coalesce("failed_at", "order_date") <= t)
+    cancelled = (F.col("final") == "CANCELLED") & (F.coalesce("cancelled_at", "failed_at", "order_date") <= t)
+    paid = by("paid_at")
+    carried_out = F.col("final").isin("FULFILLED", "REFUNDED") & F.col("ship_final").isNull()
     order_status = (
-        F.when(failed_only, F.lit("CANCELLED"))
-        .when(~is_paid, F.when(final == "CANCELLED", F.lit("CANCELLED")).otherwise(F.lit("CREATED")))
-        .when(final == "CANCELLED", F.lit("CANCELLED"))
-        .when((final == "REFUNDED") & F.lit(as_of >= cfg.cutoff), F.lit("REFUNDED"))
-        .when(delivered, F.lit("FULFILLED"))
-        .otherwise(F.lit("PAID"))
-    )
-    payment_status = F.when(failed_only, F.lit("FAILED")).when(is_paid, F.lit("PAID")).otherwise(F.lit("PENDING"))
-    shipment_status = (
-        F.when(F.col("_ship_final").isNull(), F.lit(None).cast("string"))
-        .when(delivered, F.lit("DELIVERED"))
-        .when(shipped, F.lit("SHIPPED"))
-        .when(is_paid, F.lit("READY"))
+        F.when(refunded, "REFUNDED").when(cancelled, "CANCELLED").when(paid & (by("delivered_at") | carried_out), "FULFILLED").when(paid, "PAID").otherwise("CREATED")
     )
-    return j.select(
-        "order_id",
-        F.lit(t).alias("as_of"),
-        order_status.alias("order_status"),
-        payment_status.alias("payment_status"),
-        shipment_status.alias("shipment_status"),
+    payment_status = F.when(failed, "FAILED").when((F.col("pay_final") == "REFUNDED") & (refund_time <= t), "REFUNDED").when(paid, "PAID").otherwise("PENDING")
+    shipment_status = F.when(F.col("ship_final").isNotNull() & paid, F.when((F.col("ship_final") == "CANCELLED") & cancelled, "CANCELLED").when(by("delivered_at"), "DELIVERED").when(by("shipped_at"), "SHIPPED").otherwise("READY"))
+    return joined.select(
+        "order_id", F.lit(t).alias("as_of"), order_status.alias("order_status"), payment_status.alias("payment_status"), shipment_status.alias("shipment_status")
     )

@@ -74,9 +74,10 @@ def top_detractor_comments(star: Star, channel_key: int = 1, months: tuple = ("2
         & F.col("has_comment")
     )
     counts = f.groupBy(normalize_text(F.col("comment")).alias("comment")).agg(F.count(F.lit(1)).alias("responses"))
-    # rank() <= k is evaluated with a partial per-partition limit before the
-    # final ordering, so only about k rows per partition move.
-    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("responses").desc())).cast("int"))
+    # How many comments have each count gives every count's rank, so comments with equal counts never meet in one task.
+    higher = Window.orderBy(F.col("responses").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("responses").agg(F.count(F.lit(1)).alias("_n")).select("responses", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
+    ranked = counts.join(ranks.where(F.col("rank") <= k), "responses").select("comment", "responses", "rank")
     return ranked.where(F.col("rank") <= k)
 
 

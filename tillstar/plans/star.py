@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.operators.keys import hot_keys
-from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, ONE_TASK_BYTE_LIMIT, measured_rows, spark_bytes
+from tillstar.operators.sizing import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, measured_rows
 from tillstar.plans import dimensions as dims
 from tillstar.plans import facts
 from tillstar.sources.catalog import SourceTables
@@ -69,18 +70,11 @@ class Star:
         cfg: WarehouseConfig = DEFAULT_CONFIG,
         store: str | None = None,
         hot_share: int = 1000,
-        hot_min_rows: int = 100_000,
-        hot_min_bytes: int | None = None,
     ):
         """``store``: folder where each table is written on first use and read back after.
 
-        Without it, tables stay lazy plans over the sources. A customer is
-        handled as a hot key in a fact's customer lookup when it holds more
-        than 1/``hot_share`` of that fact's rows and more than ``hot_min_rows``.
-        Facts stored in fewer than ``hot_min_bytes`` skip the search: no key of
-        theirs can fill a partition that adaptive execution would call skewed
-        (by default a quarter of ``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``,
-        as shuffled rows take several times their Parquet size).
+        Without it, tables stay lazy plans over the sources. A customer or address is
+        handled as a hot key in a fact's lookup when it holds more than 1/``hot_share`` of that fact's rows.
         """
         self.src = sources
         self.spark: SparkSession = sources.spark
@@ -89,12 +83,8 @@ class Star:
         self._tables: dict[str, DataFrame] = {}
         self._catalogue_small: bool | None = None
         self._locks = {n: threading.Lock() for n in DIMENSIONS + FACTS}
-        self.hot_share, self.hot_min_rows = hot_share, hot_min_rows
-        if hot_min_bytes is None:
-            skew = self.spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-            hot_min_bytes = spark_bytes(skew) // 4
-        self.hot_min_bytes = hot_min_bytes
-        self._hot: dict[str, list] = {}
+        self.hot_share = hot_share
+        self._hot: dict[tuple, list] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> "Star":
@@ -116,20 +106,11 @@ class Star:
                 self._catalogue_small = max(rows.values()) <= BROADCAST_ROW_LIMIT
         return F.broadcast(df) if self._catalogue_small else df
 
-    def hot_customers(self, table: str) -> list:
-        """Customer ids holding an outsized share of a source table's rows (a bounded list)."""
-        if table not in self._hot:
-            size = self.src.stored_bytes(table)
-            if size is not None and size < self.hot_min_bytes:
-                self._hot[table] = []
-            else:
-                self._hot[table] = hot_keys(self.src[table], "customer_id", self.hot_share, self.hot_min_rows)
-        return self._hot[table]
-
-    def fits_one_task(self, table: str) -> bool:
-        """Whether a source table is small enough to be numbered in one ordered window."""
-        size = self.src.stored_bytes(table)
-        return size is not None and size <= ONE_TASK_BYTE_LIMIT
+    def hot(self, table: str, column: str = "customer_id") -> list:
+        """Values of a key column that hold an outsized share of a source table's rows (a bounded list)."""
+        if (table, column) not in self._hot:
+            self._hot[table, column] = list(hot_keys(self.src[table], column, self.hot_share))
+        return self._hot[table, column]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
@@ -146,7 +127,8 @@ class Star:
             if self.store:
                 # Written once, then every later plan starts from the stored
                 # copy: lineage is cut and the build is not repeated.
-                path = os.path.join(self.store, name)
+                # A failed write leaves its folder behind, so each attempt has its own.
+                path = os.path.join(self.store, f"{name}-{uuid.uuid4().hex}")
                 built.write.parquet(path)
                 built = self.spark.read.parquet(path)
             self._tables[name] = built
@@ -175,9 +157,7 @@ class Star:
 
     def _build_dim_customer(self):
         s = self.src
-        return dims.dim_customer(
-            s.shopper, s.sales_order, s.address, s.store, s.province, self.small, bounded=self.fits_one_task("shopper")
-        )
+        return dims.dim_customer(s.shopper, s.sales_order, s.address, s.store, s.province, self.small)
 
     def _build_dim_order_status(self):
         return dims.dim_order_status(self.spark)
@@ -203,7 +183,8 @@ class Star:
             self["dim_store"],
             self["dim_province"],
             self.small,
-            self.hot_customers("sales_order"),
+            self.hot("sales_order"),
+            self.hot("sales_order", "shipping_address_id"),
         )
 
     def _build_fact_sales_order_item(self):
@@ -218,10 +199,10 @@ class Star:
         return facts.fact_shipment(self.src.shipment, self.src.sales_order, self["fact_sales_order"])
 
     def _build_fact_web_session(self):
-        return facts.fact_web_session(self.src.web_session, self["dim_customer"], self.hot_customers("web_session"))
+        return facts.fact_web_session(self.src.web_session, self["dim_customer"], self.hot("web_session"))
 
     def _build_fact_nps_response(self):
-        return facts.fact_nps_response(self.src.nps_response, self["dim_customer"], self.hot_customers("nps_response"))
+        return facts.fact_nps_response(self.src.nps_response, self["dim_customer"], self.hot("nps_response"))
 
     # Materialization
     def materialize(self, folder: str, names=DIMENSIONS + FACTS) -> tuple[dict[str, str], dict[str, int]]:

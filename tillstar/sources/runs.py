@@ -33,8 +33,11 @@ def write_pointer(spark: SparkSession, root: str, kind: str, run_id: str, publis
 
 
 def current_tables(spark: SparkSession, root: str, kind: str) -> dict[str, str]:
-    """Tables of the newest committed run of ``kind``; empty when it published nothing."""
-    pointers = spark.read.json(f"{root.rstrip('/')}/{kind}/_pointers/*")
+    """Tables of the newest committed run of ``kind``; empty when it published nothing or there was no run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{kind}/_pointers")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return {}
+    pointers = spark.read.json(f"{path.toString()}/*")
     newest = pointers.orderBy(pointers["run_id"].desc()).limit(1).collect()
     if not newest or not newest[0]["published"]:
         return {}

@@ -32,15 +32,17 @@ from tillstar.sources.schemas import column_names, source_schema
 ORDER_COLUMNS = tuple(column_names("sales_order"))
 
 
-def read_stream(spark: SparkSession, source_folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream; files added later arrive as new batches.
 
     A table is either one file ``<table>.parquet`` in the folder or a folder of
     that name holding part files (as Spark writes it, and where new extracts
-    land as new files).
+    land as new files). ``files_per_batch`` limits how many files a batch takes; by default it takes all there are.
     """
     path = f"{source_folder.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(source_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(source_schema(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_folder)
