@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.stored import stored
 
 BUCKET_BYTES = 16 << 20
+#: The buckets' offsets go to every executor up to this many buckets, at some 20 bytes each, and are joined by a shuffle beyond.
+BROADCAST_BUCKETS = 1_000_000
 
 
 def shard_of(key: Column, shards: int, seed: int = 11) -> Column:
@@ -39,6 +41,7 @@ def shuffled_shards(docs: DataFrame, shards: int = 24, seed: int = 11, bucket_by
     mixed = stored(dealt.groupBy("shard", "bucket").agg(F.shuffle(rows, F.lit(seed)).alias("rows")), "buckets")
     order = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = mixed.select("shard", "bucket", F.size("rows").cast("long").alias("n")).select("shard", "bucket", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
+    before = F.broadcast(before) if shards * buckets <= BROADCAST_BUCKETS else before
     placed = mixed.join(before, ["shard", "bucket"]).select("shard", "before", F.posexplode("rows").alias("at", "row"))
     return placed.select("row.record", "row.size", "shard", (F.col("before") + F.col("at")).alias("slot"), "row.grown_shard")
 
