@@ -41,7 +41,7 @@ def test_random_texts(text):
 
 def test_caches_may_be_emptied_at_any_time(library, monkeypatch):
     monkeypatch.setattr(token_counts, "KEPT_WORDS", 3)
-    for name in ("KEPT_PARTS", "KEPT_PAIRS", "KEPT_NODES", "GROUP_CHARS"):
+    for name in ("KEPT_PARTS", "KEPT_PAIRS", "GROUP_CHARS"):
         monkeypatch.setattr(trie_encoding, name, 5)
     texts = ["one two three four five", "six two seven", "eight one"] * 3
     ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]

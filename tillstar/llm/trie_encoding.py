@@ -4,8 +4,9 @@ The encodings of a word's beginnings tell each other: the encoding of the first
 i - len(t) bytes followed by its last token t. And t is the last token exactly if it and the token before it would stay apart when merged on
 their own. So each node of a trie of words only needs its last token, found from its ancestors'.
 
-Words go into the trie in sorted order, which is a depth-first walk: each word goes on from nodes that the words
-before it have left, and only new nodes cost work.
+Words go into the trie in sorted order, which is a depth-first walk: each word goes on from the last node that it shares
+with the word before, and only new nodes cost work. Sorted words never come back to a branch that the walk has left, so the
+path to the current node is all of the trie that is kept in memory.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.bpe import default_vocabulary, vocabulary
+from tillstar.llm.bpe import WORD, default_vocabulary, vocabulary
 from tillstar.llm.token_counts import merge
 
 KEPT_PARTS = 250_000
 KEPT_PAIRS = 400_000
-KEPT_NODES = 1_000_000
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 
 class TrieEncoder:
@@ -35,8 +35,6 @@ class TrieEncoder:
         self.longest = max(map(len, self.vocab.token_id))
         self.known: dict[str, tuple[int, ...]] = {}  # of what stands between two blanks, the first blank included
         self.apart: dict[int, bool] = {}
-        self.child: dict[int, int] = {}  # a node's number and a byte (its lowest 8 bits) give the next node
-        self.last: list[int] = [-1]  # token by node
         self.digits = {i: str(i) for i in self.vocab.token}
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -62,18 +60,17 @@ class TrieEncoder:
     def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """Insert distinct words into the trie and read off their tokens."""
         found = {s: (i,) for s, i in self.vocab.special.items()}
-        if len(self.last) >= KEPT_NODES:
-            self.child.clear()
-            del self.last[1:]
+        path, last = b"", [-1]  # the current node's bytes, and the last token of each node from the root to it
         for word in sorted(words):
-            data, node, last = word.encode(), 0, [-1]
-            for end, byte in enumerate(data, 1):
-                below = self.child.get(edge := node << 8 | byte)
-                if below is None:
-                    below = self.child[edge] = len(self.last)
-                    self.last.append(self.last_token(data, end, last))
-                node = below
-                last.append(self.last[node])
+            data, shared = word.encode(), 0
+            for old, new in zip(path, data):
+                if old != new:
+                    break
+                shared += 1
+            del last[shared + 1 :]
+            for end in range(shared + 1, len(data) + 1):
+                last.append(self.last_token(data, end, last))
+            path = data
             tokens, at = [], len(data)
             while at:
                 tokens.append(last[at])
@@ -97,7 +94,7 @@ class TrieEncoder:
         parts = set(chain.from_iterable(rest for _, rest in cuts))
         if len(self.known) >= KEPT_PARTS:
             self.known.clear()
-        new = {part: self.vocab.words(" " + part) for part in parts.difference(self.known)}
+        new = {part: WORD.findall(" " + part) for part in parts.difference(self.known)}
         heads = [self.vocab.words(head) for head, _ in cuts]
         found = self.encode_words(set(chain(chain.from_iterable(new.values()), chain.from_iterable(heads))).difference(self.vocab.special))
         self.known.update((part, tuple(chain.from_iterable(map(found.__getitem__, words)))) for part, words in new.items())
