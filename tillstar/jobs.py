@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import kpis, marts, pipeline, quality, reconcile, rules, serving
+from tillstar.plans import customers, kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
@@ -241,6 +241,27 @@ def survey_schedule(spark: SparkSession, source_folder: str) -> DataFrame:
     return rules.survey_schedule(st.src, st.cfg)
 
 
+# Customers and baskets
+def customer_scores(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Recency, frequency and sales scores of every buyer."""
+    return customers.customer_scores(sources(spark, source_folder))
+
+
+def merge_customers(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Accounts of one person by e-mail address, with the person's purchases."""
+    return customers.merge_customers(sources(spark, source_folder))
+
+
+def product_affinity(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Pairs of products that are bought together."""
+    return customers.product_affinity(sources(spark, source_folder))
+
+
+def nps_by_purchase(spark: SparkSession, source_folder: str) -> DataFrame:
+    """NPS by how the rated purchase was delivered."""
+    return customers.nps_by_purchase(sources(spark, source_folder))
+
+
 # Warehouse jobs
 def table_row_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     """Row counts of every source table."""
