@@ -70,3 +70,20 @@ def test_findings_read_the_marts(spark, small_dir):
     pays = jobs.mart_payment_kpi(spark, small_dir).where("period_type='total' and channel='all'").collect()
     for r in pays:
         assert f[("failed_payments", f"failed_share_{r.payment_method.lower()}")] == r.failed_share
+
+
+def test_findings_come_from_the_marts(spark, small_dir):
+    found = {r.metric: r for r in jobs.findings_facts(spark, small_dir).collect()}
+    leaders = jobs.mart_product_leaders(spark, small_dir).collect()
+    for metric, column in (("top_product_months_led", "months_top_sales"), ("top_product_months_led_in_units", "months_top_units")):
+        best = min(leaders, key=lambda r: (-r[column], r["product"]))
+        assert (found[metric].value, found[metric].text) == (best[column], best["product"])
+    total = "period_type = 'total'"
+    lost = jobs.mart_order_status(spark, small_dir).where(f"{total} and channel = 'all' and province = 'all' and status_code = 'CANCELLED'").first()
+    assert (found["cancelled_orders"].value, found["cancelled_amount"].value) == (lost.orders, float(lost.total_amount))
+    months = jobs.mart_customer_kpi(spark, small_dir).where("period_type = 'month'").orderBy("period").collect()
+    assert (found["active_users_first_month"].value, found["active_users_last_month"].value) == (months[0].active_users, months[-1].active_users)
+    mobile = jobs.mart_session_mix(spark, small_dir).where(f"{total} and label = 'mobile'").first()
+    assert found["mobile_share"].value == mobile.share
+    growth = {r.kpi: r.change for r in jobs.mart_growth(spark, small_dir).collect()}
+    assert all(found[f"{k}_change_pct"].value == growth[k] for k in ("gross_sales", "online_sales", "store_sales", "sale_orders", "ticket", "buyers"))

@@ -82,15 +82,15 @@ def top_detractor_comments(star: Star, channel_key: int = 1, months: tuple = ("2
 
 
 def findings_facts(star: Star) -> DataFrame:
-    """Metric values behind the dashboard's written findings, as ``finding, metric, value`` rows.
+    """Metric values behind the dashboard's written findings, as ``finding, metric, value, text`` rows; ``text`` names the product of a leader and is NULL elsewhere.
 
     - delay_and_nps: online NPS and mean transit days in the slow-delivery
       months (July and August 2024) against the other months.
-    - growth: gross sales change and buyers change, current year on base year.
+    - growth: change of sales (all, online, stores), orders, ticket and buyers, current year on base year.
     - nps_gap: whole-span NPS online and in stores.
-    - failed_payments: whole-span failed share overall and its worst method.
-    - audience: logged-in share of sessions and active users.
-    - leaders: months led in sales by the top product.
+    - failed_payments: whole-span failed share overall and by method, and the cancelled orders with their amount.
+    - audience: logged-in and mobile share of sessions, active users over all and in the first and last month.
+    - leaders: the products that led most months in sales and in units, with those months.
     """
     cfg = star.cfg
     slow = ("2024-07", "2024-08")
@@ -106,7 +106,7 @@ def findings_facts(star: Star) -> DataFrame:
         F.avg(F.when(dym.isin(*slow), F.col("days_to_deliver"))).cast("double").alias("transit_days_slow_months"),
         F.avg(F.when(~dym.isin(*slow), F.col("days_to_deliver"))).cast("double").alias("transit_days_other_months"),
     )
-    growth = marts.mart_growth(star).where(F.col("kpi").isin("gross_sales", "buyers")).select(
+    growth = marts.mart_growth(star).where(F.col("kpi").isin("gross_sales", "online_sales", "store_sales", "sale_orders", "ticket", "buyers")).select(
         F.concat(F.col("kpi"), F.lit("_change_pct")).alias("metric"), F.col("change").alias("value")
     )
     nk = marts.mart_nps_kpi(star).where(F.col("period_type") == "total").select(
@@ -114,17 +114,23 @@ def findings_facts(star: Star) -> DataFrame:
     )
     pk = marts.mart_payment_kpi(star).where((F.col("period_type") == "total") & (F.col("channel") == ALL))
     pay = pk.select(F.concat(F.lit("failed_share_"), F.lower("payment_method")).alias("metric"), F.col("failed_share").alias("value"))
-    ck = marts.mart_customer_kpi(star).where(F.col("period_type") == "total").select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("logged_share").alias("metric"), F.col("logged_share").cast("double").alias("value")),
-                F.struct(F.lit("active_users").alias("metric"), F.col("active_users").cast("double").alias("value")),
-            )
-        )
+    cancelled = marts.mart_order_status(star).where(
+        (F.col("period_type") == "total") & (F.col("channel") == ALL) & (F.col("province") == ALL) & (F.col("status_code") == "CANCELLED")
+    ).select(F.col("orders").alias("cancelled_orders"), F.col("total_amount").alias("cancelled_amount"))
+    total, month = F.col("period_type") == "total", F.when(F.col("period_type") == "month", F.col("period"))
+    users = marts.mart_customer_kpi(star).agg(
+        F.max(F.when(total, F.col("logged_share"))).alias("logged_share"),
+        F.max(F.when(total, F.col("active_users"))).alias("active_users"),
+        F.min_by("active_users", month).alias("active_users_first_month"),
+        F.max_by("active_users", month).alias("active_users_last_month"),
+    )
+    mobile = marts.mart_session_mix(star).where(total & (F.col("breakdown") == "device") & (F.col("label") == "mobile")).select(F.col("share").alias("mobile_share"))
+    # The catalogue bounds the leaders' rows; of equal ones the first by name counts.
+    led = marts.mart_product_leaders(star)
+    best = lambda months: F.min(F.struct((-F.col(months)).alias("months"), F.col("product").alias("product")))
+    leaders = led.agg(best("months_top_sales").alias("sales"), best("months_top_units").alias("units")).select(
+        F.inline(F.array(*[F.struct(F.lit(f"top_product_months_led{end}").alias("metric"), (-F.col(c)["months"]).cast("double").alias("value"), F.col(c)["product"].alias("text")) for c, end in (("sales", ""), ("units", "_in_units"))]))
     )
-    leaders = marts.mart_product_leaders(star).select(
-        F.lit("top_product_months_led").alias("metric"), F.col("months_top_sales").cast("double").alias("value")
-    ).orderBy(F.col("value").desc()).limit(1)
 
     def unpivot(df: DataFrame, finding: str) -> DataFrame:
         return df.select(
@@ -140,8 +146,10 @@ def findings_facts(star: Star) -> DataFrame:
         .unionByName(tag(growth, "growth"))
         .unionByName(tag(nk, "nps_gap"))
         .unionByName(tag(pay, "failed_payments"))
-        .unionByName(tag(ck, "audience"))
-        .unionByName(tag(leaders, "leaders"))
+        .unionByName(unpivot(cancelled, "failed_payments"))
+        .unionByName(unpivot(users, "audience"))
+        .unionByName(unpivot(mobile, "audience"))
+        .unionByName(leaders.select(F.lit("leaders").alias("finding"), "metric", "value", "text"), allowMissingColumns=True)
     )
 
 
