@@ -12,7 +12,8 @@ path to the current node is all of the trie that is kept in memory.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pandas as pd
@@ -25,6 +26,18 @@ from tillstar.llm.token_counts import merge
 KEPT_PARTS = 250_000
 KEPT_PAIRS = 400_000
 GROUP_CHARS = 2_000_000
+#: Tokens are looked up by their last bytes, so that few lengths need a try. Shorter tokens can end any text.
+ENDING = 4
+SHORT = tuple(range(ENDING - 1, 0, -1))
+
+
+def token_lengths(tokens: Iterable[bytes]) -> dict[bytes, tuple[int, ...]]:
+    """By the last ENDING bytes of a text, the lengths that its last token can have, longest first."""
+    found = defaultdict(set)
+    for token in tokens:
+        if len(token) >= ENDING:
+            found[token[-ENDING:]].add(len(token))
+    return {ending: (*sorted(lengths, reverse=True), *SHORT) for ending, lengths in found.items()}
 
 
 class TrieEncoder:
@@ -32,7 +45,7 @@ class TrieEncoder:
 
     def __init__(self, path: str):
         self.vocab = vocabulary(path)
-        self.longest = max(map(len, self.vocab.token_id))
+        self.lengths = token_lengths(self.vocab.token_id)
         self.known: dict[str, tuple[int, ...]] = {}  # of what stands between two blanks, the first blank included
         self.apart: dict[int, bool] = {}
         self.digits = {i: str(i) for i in self.vocab.token}
@@ -45,9 +58,9 @@ class TrieEncoder:
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The token that ends the encoding of ``data[:end]``, given the last tokens of all shorter beginnings."""
-        for begin in range(max(0, end - self.longest), end):
-            token = self.vocab.token_id.get(data[begin:end])
-            if token is not None:
+        for length in self.lengths.get(data[max(0, end - ENDING) : end], SHORT):
+            begin = end - length
+            if begin >= 0 and (token := self.vocab.token_id.get(data[begin:end])) is not None:
                 pair = last[begin] << 32 | token
                 if (apart := self.apart.get(pair)) is None:
                     if len(self.apart) >= KEPT_PAIRS:
@@ -93,7 +106,7 @@ class TrieEncoder:
         cuts = [self.vocab.cut(t) for t in texts]
         parts = set(chain.from_iterable(rest for _, rest in cuts))
         if len(self.known) >= KEPT_PARTS:
-            self.known.clear()
+            self.known = {part: self.known[part] for part in parts & self.known.keys()}
         new = {part: WORD.findall(" " + part) for part in parts.difference(self.known)}
         heads = [self.vocab.words(head) for head, _ in cuts]
         found = self.encode_words(set(chain(chain.from_iterable(new.values()), chain.from_iterable(heads))).difference(self.vocab.special))
