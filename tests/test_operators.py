@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import minute_number, ratio
-from tillstar.operators.keys import dense_key, lookup_key
+from tillstar.operators.keys import dense_key, join_hot, lookup_key
 from tillstar.operators.percentile import p90_floor_tenth, p90_from_histogram
 from tillstar.operators.periods import rollup_all, with_periods
 
@@ -145,3 +145,12 @@ def test_known_kpi_values(spark):
     ).first()
     assert (r.promoter_share, r.detractor_share, r.nps) == (0.6098, 0.122, 48.8)
     assert (r.negative_nps, r.failed_share, r.growth_pct, r.nps_points) == (-26.5, 0.0185, 16.9, 10.6)
+
+
+def test_join_hot_equals_a_plain_join(spark):
+    rows = spark.createDataFrame([(i, None if i % 7 == 0 else 1 if i % 2 else i % 11) for i in range(200)], "n int, k int")
+    other = spark.createDataFrame([(k, k * 10) for k in (1, 1, 2, 3, 5, 99)] + [(None, 0)], "k int, v int")
+    for how in ("inner", "left"):
+        want = sorted(rows.join(other, "k", how).collect(), key=str)
+        for hot in ([], [1], [1, 2, 4]):
+            assert sorted(join_hot(rows, other, "k", hot, how).collect(), key=str) == want

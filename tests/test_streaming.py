@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillstar import jobs
+from tillstar.sources.runs import current_tables
 
 
 def _split(spark, small_dir, table, parts, folder):
@@ -58,5 +59,8 @@ def test_order_stream_across_files_and_a_restart(spark, small_dir):
     jobs.order_sales_stream(spark, extract, state).collect()
     _deliver(files[1:], extract, "sales_order")
     got = sorted(tuple(r) for r in jobs.order_sales_stream(spark, extract, state).collect())
+    written = spark.read.parquet(current_tables(spark, state, "daily_sales")["daily_sales"])
+    assert sorted(map(tuple, written.collect())) == got
+    assert all(row[-1] is not None for row in got)
     want = sorted(tuple(r) for r in jobs.order_sales_stream(spark, small_dir, tempfile.mkdtemp(prefix="tillstar-test-")).collect())
     assert got == want

@@ -20,7 +20,7 @@ from tillstar.plans import customers, kpis, marts, pipeline, quality, reconcile,
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
-from tillstar.sources.runs import new_run
+from tillstar.sources.runs import new_run, published
 from tillstar.streaming import ingest
 
 
@@ -297,11 +297,6 @@ def monthly_source_summary(spark: SparkSession, source_folder: str) -> DataFrame
     return pipeline.monthly_source_summary(st.src, st.small)
 
 
-def orders_latest_state(spark: SparkSession, source_folder: str) -> DataFrame:
-    """One current row per order: its most advanced version."""
-    return ingest.latest_orders(star(spark, source_folder).src.sales_order)
-
-
 # Streaming
 def _state_folder(spark: SparkSession, kind: str, state: str | None) -> str:
     return state or new_run(work_folder(spark, "tillstar"), kind)[1]
@@ -315,11 +310,20 @@ def session_kpis_stream(spark: SparkSession, source_folder: str, state: str | No
     """
     folder = _state_folder(spark, "session_stream", state)
     ingest.ingest_sessions(spark, source_folder, f"{folder}/sessions", f"{folder}/_checkpoint")
-    return ingest.monthly_sessions(spark.read.parquet(f"{folder}/sessions"))
+    return published(ingest.monthly_sessions(spark.read.parquet(f"{folder}/sessions")), folder, "monthly_sessions")
+
+
+def orders_latest_state(spark: SparkSession, source_folder: str, state: str | None = None) -> DataFrame:
+    """The table of current orders, one row per order in its most advanced version, after merging what sales_order has delivered since the last run.
+
+    ``state`` holds all versions, the stream checkpoint and the published tables; ``order_sales_stream`` can share it.
+    """
+    folder = _state_folder(spark, "order_stream", state)
+    ingest.ingest_orders(spark, source_folder, f"{folder}/versions", f"{folder}/_checkpoint")
+    return published(ingest.latest_orders(spark.read.parquet(f"{folder}/versions")), folder, "current_orders")
 
 
 def order_sales_stream(spark: SparkSession, source_folder: str, state: str | None = None) -> DataFrame:
     """Daily sales per channel maintained from sales_order read as a stream, latest version per order."""
     folder = _state_folder(spark, "order_stream", state)
-    ingest.ingest_orders(spark, source_folder, f"{folder}/versions", f"{folder}/_checkpoint")
-    return ingest.daily_sales(ingest.latest_orders(spark.read.parquet(f"{folder}/versions")))
+    return published(ingest.daily_sales(orders_latest_state(spark, source_folder, folder)), folder, "daily_sales")

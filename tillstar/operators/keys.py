@@ -136,6 +136,17 @@ def hot_keys(df: DataFrame, col: str, share: int = 1000) -> dict:
     return {r[col]: r["_n"] for r in largest if r["_n"] * share > rows}
 
 
+def join_hot(rows: DataFrame, other: DataFrame, key: str, hot, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``other``, which has few rows per key, on the column ``key`` of both, whatever share of the rows one key holds.
+
+    Rows of the ``hot`` keys (a bounded list, see ``hot_keys``) and rows without a key stay where they are and meet a broadcast copy of the hot
+    keys' rows of ``other``. Only the rest is shuffled. ``how`` is inner or left.
+    """
+    is_hot = F.col(key).isin(*hot)
+    spread = F.col(key).isNull() | is_hot
+    return rows.where(~spread).join(other.where(~is_hot), key, how).unionByName(rows.where(spread).join(F.broadcast(other.where(is_hot)), key, how))
+
+
 def literal_lookup(value: Column, pairs, default=None) -> Column:
     """Map a column through a small literal table, exactly (case and blanks count)."""
     expr = None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import is_set, key_text
-from tillstar.operators.keys import hot_keys
+from tillstar.operators.keys import hot_keys, join_hot
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.catalog import SourceTables
 from tillstar.sources.schemas import SOURCE_TABLES, primary_key
@@ -418,18 +418,18 @@ def dq_time_rules(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONFIG, smal
     parts = _own_rows("dq_time_rules", src, cfg, row_level)
     so = src.sales_order
     signup = src.shopper.select(F.col("customer_id"), F.col("created_at").alias("_signup"))
-    parts.append(rule_rows(so.join(signup, "customer_id"), F.col("order_id"), {"order_after_signup": F.col("order_date") < F.col("_signup")}))
+    signed_orders = join_hot(so, signup, "customer_id", hot_keys(so, "customer_id"))
+    parts.append(rule_rows(signed_orders, F.col("order_id"), {"order_after_signup": F.col("order_date") < F.col("_signup")}))
     addr = src.address.select(F.col("address_id").alias("_aid"), F.col("created_at").alias("_addr_created"))
     roles = so.select(
         "order_id",
         "order_date",
         F.explode(F.array(F.col("billing_address_id"), F.col("shipping_address_id"))).alias("_aid"),
     ).where(F.col("_aid").isNotNull())
-    parts.append(rule_rows(roles.join(addr, "_aid"), F.col("order_id"), {"address_before_order": F.col("_addr_created") > F.col("order_date")}))
-    ws = src.web_session
-    parts.append(
-        rule_rows(ws.join(signup, "customer_id"), F.col("session_id"), {"session_after_signup": F.col("started_at") < F.col("_signup")})
-    )
+    dated_roles = join_hot(roles, addr, "_aid", hot_keys(roles, "_aid"))
+    parts.append(rule_rows(dated_roles, F.col("order_id"), {"address_before_order": F.col("_addr_created") > F.col("order_date")}))
+    signed_sessions = join_hot(src.web_session, signup, "customer_id", hot_keys(src.web_session, "customer_id"))
+    parts.append(rule_rows(signed_sessions, F.col("session_id"), {"session_after_signup": F.col("started_at") < F.col("_signup")}))
     return union_all(parts, src.spark)
 
 
@@ -520,7 +520,9 @@ def dq_nps_after_purchase(src: SourceTables, cfg: WarehouseConfig = DEFAULT_CONF
         .agg(F.min("_eligible").alias("_earliest"))
     )
     answers = src.nps_response.where(F.col("customer_id").isNotNull())
-    joined = answers.join(earliest, ["customer_id", "channel_id"], "left")
+    by_channel = earliest.where("channel_id is not null").groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("channel_id", "_earliest"))).alias("_by_channel"))
+    joined = join_hot(answers, by_channel, "customer_id", hot_keys(answers, "customer_id"), "left")
+    joined = joined.withColumn("_earliest", F.try_element_at("_by_channel", "channel_id"))
     fails = F.col("_earliest").isNull() | (F.col("_earliest") > F.to_date("responded_at"))
     return rule_rows(joined, F.col("nps_id"), {"nps_after_purchase": fails})
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import WarehouseConfig
+from tillstar.operators.keys import hot_keys, join_hot
 from tillstar.plans.quality import first_by_id
 from tillstar.sources.catalog import SourceTables
 
@@ -117,12 +118,9 @@ def price_orders(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFra
         F.min("order_date").alias("order_date"),
     )
     stores = small(src.store.select(F.col("store_id").alias("_sid"), F.col("address_id").alias("_store_addr")))
-    addr = src.address.select(F.col("address_id").alias("_aid"), F.col("province_id"))
-    j = (
-        orders.join(lines, "order_id", "left")
-        .join(stores, F.col("store_id") == F.col("_sid"), "left")
-        .join(addr, F.col("shipping_address_id") == F.col("_aid"), "left")
-    )
+    addr = src.address.select(F.col("address_id").alias("shipping_address_id"), "province_id")
+    placed = orders.join(lines, "order_id", "left").join(stores, F.col("store_id") == F.col("_sid"), "left")
+    j = join_hot(placed, addr, "shipping_address_id", hot_keys(src.sales_order, "shipping_address_id"), "left")
     subtotal = F.coalesce(F.col("_subtotal"), F.lit(0)).cast("decimal(22,2)")
     tax = F.round(subtotal * F.lit(cfg.tax_rate).cast("decimal(4,2)"), 2).cast("decimal(22,2)")
     tariff = reduce(lambda e, pf: e.when(F.col("province_id") == pf[0], F.lit(pf[1])), cfg.tariffs[1:], F.when(F.col("province_id") == cfg.tariffs[0][0], F.lit(cfg.tariffs[0][1])))

@@ -44,6 +44,15 @@ def current_tables(spark: SparkSession, root: str, kind: str) -> dict[str, str]:
     return json.loads(newest[0]["payload"])["tables"]
 
 
+def published(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the new version of the table ``name``, which ``current_tables`` then finds, and read it back."""
+    spark = df.sparkSession
+    run_id, path = new_run(root, name)
+    df.write.parquet(path)
+    write_pointer(spark, root, name, run_id, True, {name: path})
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
     """Write ``df`` and return its row count, observed during the write (no second pass)."""
     obs = Observation()

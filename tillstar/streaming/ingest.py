@@ -17,7 +17,8 @@ and neither loses nor repeats rows.
   ``order_id`` that gives the same table however the rows were batched or
   re-delivered.
 
-The monthly and daily results are aggregates over the maintained tables.
+After each run the current orders and the monthly and daily results are written as new tables and published by a pointer, so
+readers see the last complete ones.
 """
 
 from __future__ import annotations
@@ -104,5 +105,5 @@ def daily_sales(current: DataFrame) -> DataFrame:
     return current.groupBy(F.to_date("order_date").alias("day"), "channel_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(sale).alias("sale_orders"),
-        F.sum(F.when(sale, F.col("total_amount"))).cast("decimal(22,2)").alias("sales_amount"),
+        F.coalesce(F.sum(F.when(sale, F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)").alias("sales_amount"),
     )
