@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import customers, kpis, marts, pipeline, quality, reconcile, rules, serving
+from tillstar.plans import cleaning, customers, kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
@@ -247,6 +247,11 @@ def customer_scores(spark: SparkSession, source_folder: str) -> DataFrame:
     return customers.customer_scores(sources(spark, source_folder))
 
 
+def session_conversion(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Conversion and sales per traffic source, from the session in which each online order was placed."""
+    return customers.session_conversion(sources(spark, source_folder))
+
+
 def merge_customers(spark: SparkSession, source_folder: str) -> DataFrame:
     """Accounts of one person by e-mail address, with the person's purchases."""
     return customers.merge_customers(sources(spark, source_folder))
@@ -273,6 +278,11 @@ def stage_sources(spark: SparkSession, source_folder: str, out: str | None = Non
     return pipeline.stage_sources(star(spark, source_folder).src, out)
 
 
+def clean_sources(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Split the extract into a clean one and quarantined rows with their reason."""
+    return cleaning.clean_sources(sources(spark, source_folder), pipeline.output_root(spark, out))
+
+
 def csv_export(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Export dimensions, facts and marts as header CSV files."""
     return pipeline.csv_export(star(spark, source_folder), out)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
+from tillstar.config import DEFAULT_CONFIG, TRAFFIC_SOURCES, WarehouseConfig
 from tillstar.functions.columns import double_ratio, minute_number, ratio
 from tillstar.plans.quality import first_by_id
 from tillstar.session import ensure_checkpoint_dir
@@ -131,3 +131,44 @@ def nps_by_purchase(src: SourceTables) -> DataFrame:
     return rated.groupBy("channel_id", F.coalesce("delivery", F.lit("unlinked")).alias("delivery")).agg(
         F.sum("n").alias("responses"), ratio(F.sum("points"), F.sum("n"), 1).alias("nps")
     )
+
+
+def session_conversion(src: SourceTables) -> DataFrame:
+    """Sessions, orders and sales per traffic source, each online order counted for the session it was placed in.
+
+    That is the customer's session open at the order's time that started last. Orders outside any session are listed under ``none``. Sessions meet orders
+    by customer and day; only the few that are still open, or last for more than a day, meet all orders of their customer.
+    """
+    known = [code for _, code, *_ in TRAFFIC_SOURCES]
+    source = F.when(F.col("source").isin(known), F.col("source")).otherwise("unknown")
+    sessions = src.web_session.distinct().select("session_id", "customer_id", "started_at", "ended_at", source.alias("source"))
+    sold = F.col("status").isin("PAID", "FULFILLED")
+    orders = latest_orders(src.sales_order).where("channel_id = 1").select(
+        "order_id", "customer_id", "order_date", F.coalesce(sold, F.lit(False)).alias("_sale"), F.when(sold, F.col("total_amount")).alias("_amount")
+    )
+    first, last = F.to_date("started_at"), F.to_date("ended_at")
+    short = F.coalesce(F.datediff(last, first) <= 1, F.lit(False))
+    by_day = sessions.where(short & (F.col("started_at") <= F.col("ended_at"))).withColumn("_day", F.explode(F.array_distinct(F.array(first, last))))
+    inside = "started_at <= order_date and (ended_at is null or order_date <= ended_at)"
+    near = orders.withColumn("_day", F.to_date("order_date")).join(by_day, ["customer_id", "_day"]).where(inside)
+    far = orders.join(sessions.where(~short), "customer_id").where(inside)
+    columns = ["order_id", F.struct("started_at", "session_id", "source").alias("_session")]
+    placed = near.select(*columns).union(far.select(*columns)).groupBy("order_id").agg(F.max("_session").alias("_session"))
+    linked = orders.join(placed, "order_id", "left").groupBy("_session.session_id", "_session.source").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("_sale").alias("sale_orders"), F.sum("_amount").alias("sales_amount")
+    )
+    per_source = linked.groupBy(F.coalesce("source", F.lit("none")).alias("source")).agg(
+        F.count_if((F.col("sale_orders") > 0) & F.col("session_id").isNotNull()).alias("converted_sessions"),
+        *(F.sum(c).alias(c) for c in ("orders", "sale_orders", "sales_amount")),
+    )
+    both = sessions.groupBy("source").agg(F.count(F.lit(1)).alias("sessions")).join(per_source, "source", "full")
+    number = lambda c: F.coalesce(c, F.lit(0))
+    return both.select(
+        "source",
+        number("sessions").alias("sessions"),
+        number("converted_sessions").alias("converted_sessions"),
+        F.when(F.col("sessions") > 0, ratio(number("converted_sessions"), F.col("sessions"), 4)).alias("conversion"),
+        number("orders").alias("orders"),
+        number("sale_orders").alias("sale_orders"),
+        number("sales_amount").cast("decimal(22,2)").alias("sales_amount"),
+    )
