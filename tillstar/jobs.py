@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import cleaning, customers, kpis, marts, pipeline, quality, reconcile, rules, serving
+from tillstar.plans import cleaning, customers, forecast, kpis, marts, pipeline, quality, reconcile, rules, serving
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
@@ -252,6 +252,11 @@ def session_conversion(spark: SparkSession, source_folder: str) -> DataFrame:
     return customers.session_conversion(sources(spark, source_folder))
 
 
+def sales_forecast(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Daily sales per channel for the next four weeks, with a test on the last four."""
+    return forecast.sales_forecast(sources(spark, source_folder))
+
+
 def merge_customers(spark: SparkSession, source_folder: str) -> DataFrame:
     """Accounts of one person by e-mail address, with the person's purchases."""
     return customers.merge_customers(sources(spark, source_folder))
