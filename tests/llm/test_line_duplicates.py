@@ -58,3 +58,12 @@ def test_first_document_keeps_a_line(spark):
     left = without_repeated_lines(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 3, 4, 5, 6, 7, None}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    first, second, own = "This line stands in both of the texts.", "Another line that both of them have.", "Only one of the texts has this long line."
+    rows = [(1, f"{first}\n{second}"), (1, f"{first}\n{second}"), (2, f"{own}\n{first}"), (2, f"{second}\n{own.upper()}"), (3, own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.record.doc_id, r.text, r.n_removed) for r in drop_repeated_lines(docs).collect())
+    assert got == sorted([(1, rows[0][1], 0), (1, rows[0][1], 0), (2, own, 1), (2, own.upper(), 1), (3, "", 1)])
+    assert without_repeated_lines(docs).count() == 4

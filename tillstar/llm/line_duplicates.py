@@ -142,11 +142,12 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24)
     Lines of at least ``least_chars`` characters that are equal, or joined by steps of at most ``edits`` edits, form a class. A class stays once: where it first stands in the document
     with the smallest doc_id. Shorter lines always stay. ``n_links`` counts the different lines within ``edits`` edits of the document's lines.
     A text all of whose lines are removed becomes empty; null texts stay null, with no lines. Documents without doc_id are left as they are.
-    Rows that share a doc_id are taken as one document's versions, and both keep its lines.
+    Rows that share a doc_id are taken as one document's versions, and each keeps its lines. Positions belong to a version, told apart by
+    a hash of its text; rows equal in both have the same positions, which are kept once.
     """
-    same = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"), "doc_id", "text")
-    broken = F.split("text", "\n", -1)
-    placed = same.where("doc_id is not null").select("doc_id", F.posexplode(broken).alias("at", "line")).where(F.length("line") >= least_chars)
+    version = F.xxhash64("text").alias("version")
+    same = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"), "doc_id", version)
+    placed = docs.where("doc_id is not null").select("doc_id", version, F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).where(F.length("line") >= least_chars)
     key = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")]
     distinct = stored(placed.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).select("*", *key, F.monotonically_increasing_id().alias("id")), "lines")
     links = stored(similar_lines(distinct.select("id", "line"), edits), "links")
@@ -156,8 +157,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24)
     known = stored(known.select("k1", "k2", "first_id", F.coalesce("component", "id").alias("class"), F.coalesce("links", F.lit(0)).alias("links")), "classes")
     owner = known.groupBy("class").agg(F.min("first_id").alias("owner"))
     known = known.join(owner, "class").select("k1", "k2", "class", "owner", "links")
-    hits = placed.select("doc_id", "at", *key).join(known, ["k1", "k2"]).select("doc_id", F.struct("at", "class", (F.col("doc_id") == F.col("owner")).alias("own"), "links").alias("hit"))
-    by_doc = hits.groupBy("doc_id").agg(F.collect_list("hit").alias("hits")).withColumnRenamed("doc_id", "hit_id")
+    hits = placed.select("doc_id", "version", "at", *key).join(known, ["k1", "k2"]).select("doc_id", "version", F.struct("at", "class", (F.col("doc_id") == F.col("owner")).alias("own"), "links").alias("hit"))
+    by_version = hits.groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits"))
 
     @F.pandas_udf("text string, n_removed long, n_links long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -176,9 +177,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24)
                 rows.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone), sum(h["links"] for h in hits)))
             yield pd.DataFrame(rows, columns=["text", "n_removed", "n_links"])
 
-    joined = same.join(by_doc, same["doc_id"] == by_doc["hit_id"], "left")
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(broken)).cast("long")
-    return joined.select("record", n_lines.alias("n_lines"), without("text", "hits").alias("w")).select("record", "w.text", "n_lines", "w.n_removed", "w.n_links")
+    text = F.col("record.text")
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n", -1))).cast("long")
+    return same.join(by_version, ["doc_id", "version"], "left").select("record", n_lines.alias("n_lines"), without(text, "hits").alias("w")).select("record", "w.text", "n_lines", "w.n_removed", "w.n_links")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
