@@ -51,6 +51,13 @@ def test_votes_add_spans_that_look_right(spark):
     assert all(not any(not s.sure for s in found[i]) for i, _ in refused)
 
 
+def test_bracketed_number_before_other_digits(spark):
+    rows = [(i, f"so +1 ({200 + i}) 555-{4000 + i} and more") for i in range(60)] + [(100, "so +1 (826) 555-4000 10.20.30.40 and more"), (101, "so (826) 555-4000 17 and more")]
+    found = {r.doc_id: [(s.start, KINDS[s.kind], s.end, s.sure) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100] == [(3, "phone", 20, False), (21, "ip", 32, True)]
+    assert found[101] == [(3, "phone", 17, False)]
+
+
 def test_reliable_labelers_outvote_a_random_one():
     # Two labelers that agree and one that answers at random.
     counts = {(y, y, r): 100 for y in (0, 1) for r in (0, 1)} | {(1, 0, 0): 2, (0, 1, 1): 2}

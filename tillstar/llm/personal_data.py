@@ -27,13 +27,14 @@ EXACT = {
 }
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9.-]{1,255}+",
-    "phone": r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
+    "phone": r"(?<![0-9+(.-])(?:\+[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
 }
 #: Words that announce a kind just before a span, and words that announce some other number.
 CUES = {"email": r"mail|contact|write", "ip": r"\bip\b|host|server|client", "card": r"card|visa|credit|karte|tarjeta|carte", "phone": r"phone|tel|call|fax|mobil"}
 OTHER_CUES = r"version|isbn|order|invoice|token|\bid\b|\bno\b|serial|section"
-#: First digits of card networks; the most used top-level domains; first parts of addresses that hosts can have.
-GAZETTEER = {"email": r"\.(com|org|net|edu|gov|io|info|de|fr|es|uk|ar)$", "card": r"^(3[4-7]|4|5[1-5]|2[2-7]|6)", "ip": r"^0*([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.", "phone": r"^\+?0*[1-9]"}
+#: First digits of card networks; the most used top-level domains; first parts of addresses that hosts can have;
+#: phone numbers, looked at without their signs, that aren't all zeros.
+GAZETTEER = {"email": r"\.(com|org|net|edu|gov|io|info|de|fr|es|uk|ar)$", "card": r"^(3[4-7]|4|5[1-5]|2[2-7]|6)", "ip": r"^0*([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.", "phone": r"^0*[1-9]"}
 LABELERS = ("check", "gazetteer", "context")
 
 
@@ -72,11 +73,12 @@ def _looked_at(text: Column, kind: str, order: int, found: Column, exact: bool)
 
     def one(s: Column) -> Column:
         value = s["value"]
+        digits = F.regexp_replace(value, "[^0-9]", "")
         ahead = F.lower(F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))))
         sure = passes(kind, value) if exact else F.lit(False)
         context = F.when(ahead.rlike(CUES[kind]), 1).when(ahead.rlike(OTHER_CUES), 0).otherwise(-1)
-        votes = F.array(F.when(sure, 1).otherwise(0 if exact else -1), F.when(value.rlike(GAZETTEER[kind]), 1).otherwise(0), context)
-        looks = F.concat_ws(":", F.least(F.length(F.regexp_replace(value, "[^0-9]", "")), F.lit(20)), F.when(value.rlike(r"[ ()-]"), "parted").otherwise("whole"))
+        votes = F.array(F.when(sure, 1).otherwise(0 if exact else -1), F.when((digits if kind == "phone" else value).rlike(GAZETTEER[kind]), 1).otherwise(0), context)
+        looks = F.concat_ws(":", F.least(F.length(digits), F.lit(20)), F.when(value.rlike(r"[ ()-]"), "parted").otherwise("whole"))
         return F.struct(s["start"].alias("start"), F.lit(order).alias("kind"), s["end"].alias("end"), sure.alias("sure"), votes.alias("votes"), looks.alias("looks"))
 
     return F.transform(found, one)
