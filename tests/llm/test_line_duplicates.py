@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tillstar.llm.line_duplicates import drop_repeated_lines, similar_lines, within_edits, without_repeated_lines
+from tillstar.llm.line_duplicates import document_lines, drop_repeated_lines, similar_lines, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -67,3 +67,10 @@ def test_rows_that_share_an_id(spark):
     got = sorted((r.record.doc_id, r.text, r.n_removed) for r in drop_repeated_lines(docs).collect())
     assert got == sorted([(1, rows[0][1], 0), (1, rows[0][1], 0), (2, own, 1), (2, own.upper(), 1), (3, "", 1)])
     assert without_repeated_lines(docs).count() == 4
+
+
+def test_short_lines(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Yes.\n\nAll rights reserved."), (2, "All rights reserved.\n\nYes.\nNo.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: "Yes.\n\nAll rights reserved.", 2: "\nYes.\nNo."}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in document_lines(spark, str(tmp_path)).collect()} == {1: ("Yes.\n\nAll rights reserved.", 0), 2: ("\nNo.", 2)}

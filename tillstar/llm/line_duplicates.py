@@ -20,6 +20,8 @@ from tillstar.llm.words import mixed
 
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 GROUP_CHARS = 1 << 20
+#: Short lines that are notices and not part of what a text says.
+NOTICES = r"(?i)©|\(c\) ?[0-9]{4}|copyright|\blicen[cs]ed?\b|rights? reserved|rechte vorbehalten|droits réservés|derechos reservados"
 
 
 def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
@@ -134,23 +136,24 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
     return found.join(side("a", "line_a"), "a").join(side("b", "line_b"), "b").where(close("line_a", "line_b")).select("a", "b")
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24, short: str = NOTICES) -> DataFrame:
     """(record, text, n_lines, n_removed, n_links), one row for each row of ``docs``: the texts without lines that an earlier document has.
 
     ``record`` holds the row's columns as they were, so their names can't clash.
 
     Lines of at least ``least_chars`` characters that are equal, or joined by steps of at most ``edits`` edits, form a class. A class stays once: where it first stands in the document
-    with the smallest doc_id. Shorter lines always stay. ``n_links`` counts the different lines within ``edits`` edits of the document's lines.
+    with the smallest doc_id. Shorter lines that match the pattern ``short`` form a class with their exact copies only; the other short ones stay, as ordinary
+    sentences of a word or two repeat by chance. ``n_links`` counts the different lines within ``edits`` edits of the document's lines.
     A text all of whose lines are removed becomes empty; null texts stay null, with no lines. Documents without doc_id are left as they are.
     Rows that share a doc_id are taken as one document's versions, and each keeps its lines. Positions belong to a version, told apart by
     a hash of its text; rows equal in both have the same positions, which are kept once.
     """
     version = F.xxhash64("text").alias("version")
     same = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"), "doc_id", version)
-    placed = docs.where("doc_id is not null").select("doc_id", version, F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).where(F.length("line") >= least_chars)
+    placed = docs.where("doc_id is not null").select("doc_id", version, F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).where((F.length("line") >= least_chars) | F.col("line").rlike(short))
     key = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")]
     distinct = stored(placed.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).select("*", *key, F.monotonically_increasing_id().alias("id")), "lines")
-    links = stored(similar_lines(distinct.select("id", "line"), edits), "links")
+    links = stored(similar_lines(distinct.where(F.length("line") >= least_chars).select("id", "line"), edits), "links")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count().withColumnRenamed("count", "links")
     members = connected_components(links).withColumnRenamed("node", "id").join(degree, "id")
     known = distinct.select("id", "k1", "k2", "first_id", "n").join(members, "id", "left").where("n > 1 or component is not null")
@@ -190,6 +193,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a corpus folder without the lines that earlier documents have."""
-    cleaned = drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    """All documents of a corpus folder without the lines that earlier documents have, short ones included unless they are blank."""
+    cleaned = drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), short=r"\S")
     return cleaned.select("record.doc_id", "text", "n_lines", "n_removed", "n_links")
