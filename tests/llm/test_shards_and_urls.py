@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from tillstar.llm.shuffled_shards import shuffled_shards, write_shards
+from tillstar.llm.shuffled_shards import dealt, shuffled_shards, write_shards
 from tillstar.llm.url_rules import judge_urls, page_links
 
 
@@ -28,6 +28,16 @@ def test_shards(spark, tmp_path):
     assert shuffled_shards(docs.limit(0)).count() == 0
 
 
+def test_copies_of_one_record_are_spread(spark):
+    rows = [(None, "the same text", 1)] * 3000 + [(i, "another text", 1) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bucket int")
+    records, buckets = dealt(docs, 5, 11, 4096)
+    filled = records.groupBy("shard", "bucket").sum("size").collect()
+    assert buckets > 10 and max(r[2] for r in filled) < 3 * 4096
+    placed, again = (shuffled_shards(d, shards=5, bucket_bytes=4096).collect() for d in (docs, docs.repartition(7)))
+    assert Counter(tuple(r.record) for r in placed) == Counter(rows) and Counter(map(repr, placed)) == Counter(map(repr, again))
+
+
 def test_verdicts(spark):
     pages = spark.createDataFrame([
         (1, "http://WWW.Example.NET/en/1?x=1", ""), (2, "http://a.net/b#c", ""), (3, "https://example.com/de/4", ""), (4, "http://other.com/x?utm_source=feed#top", ""),
