@@ -59,3 +59,11 @@ def test_links_in_pages(spark):
     html = ['<link href="http://b.com/1?utm_source=x" rel="canonical">', "<META http-equiv=refresh content='0; url=http://c.com/2'>", "<p>none</p>", None]
     pages = spark.createDataFrame([(i, f"http://a.com/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     assert {tuple(r) for r in page_links(pages).collect()} == {("a.com/0", "b.com/1"), ("a.com/1", "c.com/2")}
+
+
+def test_relative_links_and_long_tags(spark):
+    targets = {"/de/1": "a.com/de/1", "//b.com/x": "b.com/x", "y?q=1": "a.com/p/y?q=1", "../z/./w": "a.com/z/w", "?q=2": "a.com/p/0?q=2", "#top": None, "mailto:x": None, "../../..": "a.com/"}
+    pages = [(f"https://a.com/p/0?n={i}", f'<link title="{"long " * 1000}" rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    pages += [("http://a.com", "<meta http-equiv=refresh content='0; url=next'><link "), ("http://c.com/1", None)]
+    got = {tuple(r) for r in page_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert got == {(f"a.com/p/0?n={i}", t) for i, t in enumerate(targets.values()) if t} | {("a.com/", "a.com/next")}

@@ -46,12 +46,32 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def resolved(url: Column, target: Column) -> Column:
+    """The whole url that ``target`` means on the page at ``url``, without ``.`` and ``..`` in its path."""
+    origin, page = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(url, r"(?s)^[^?#]*", 0)
+    folder = F.concat(origin, F.coalesce(F.nullif(F.regexp_extract(path(url), r"(?s)^.*/", 0), F.lit("")), F.lit("/")))
+    whole = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(origin, target)).when(target.startswith("?"), F.concat(page, target))
+        .when(target.startswith("#"), url).when(target != "", F.concat(folder, target))
+    )
+    steps = F.split(path(whole), "/")
+    up = lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    # A last step of dots means a folder, whose address ends in a slash.
+    short = F.array_join(F.aggregate(F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps), F.array().cast("array<string>"), up), "/")
+    parts = [F.regexp_extract(whole, r"(?s)^.*?://[^/?#]*", 0), short, F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1)]
+    return F.when(path(whole).rlike(r"/\.\.?(/|$)"), F.concat(*parts)).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): addresses that pages declare to be one, by a canonical link or an immediate refresh in their html."""
-    tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b(?=[^>]{{0,2000}}{mark})[^>]{{0,2000}}>", 0)
+    # Up to the last end of a tag, so that no search for one runs through the rest of the text in vain.
+    html = F.regexp_extract("html", r"(?s)^.*>", 0)
+    tag = lambda name, mark: F.get(F.filter(F.regexp_extract_all(html, F.lit(rf"(?i)<{name}\b[^>]*+>"), F.lit(0)), lambda t: t.rlike(f"(?i){mark}")), F.lit(0))
     canonical = F.regexp_extract(tag("link", r"\brel\s*=\s*[\"']?canonical\b"), r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    return pages.select(address(F.col("url")).alias("a"), F.explode(F.array(canonical, refresh)).alias("to")).select("a", address(F.col("to")).alias("b")).where("b is not null and a != b")
+    declared = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''")
+    return declared.select(address(F.col("url")).alias("a"), address(resolved(F.col("url"), F.col("to"))).alias("b")).where("b is not null and a != b")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules=RULES) -> DataFrame:
