@@ -64,3 +64,10 @@ def test_empty_and_repeated_rows(spark):
     got = sorted(map(tuple, near_duplicates(docs).collect()), key=str)
     assert got == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (None, 0, None, False)], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_its_id(spark):
+    first, second = "one two three four five six", "quite another text of seven words here"
+    rows = [(None, first, "a"), (None, first, "b"), (4, first, "c"), (4, first, "d"), (4, second, "e"), (None, second.upper(), "f"), (None, None, "g"), (None, "alone in the world", "h")]
+    left = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "alone in the world"), (4, first), (4, second)]

@@ -26,6 +26,10 @@ def test_scores_of_held_out_documents(spark):
     assert 150 < len(held) < 350 and np.mean([r.predicted == (r.doc_id % 3 > 0) for r in held]) > 0.97
     left = good_documents(docs, labels)
     assert left.columns == docs.columns and left.where("doc_id % 3 > 0 and doc_id < 1200").count() > 780
+    good, bad = rows[1][1], rows[0][1]
+    odd = spark.createDataFrame([(None, good), (None, bad), (7000, good), (7000, bad)], "doc_id long, text string")
+    kept = good_documents(docs.select("doc_id", "text").union(odd), labels).where("doc_id is null or doc_id = 7000").collect()
+    assert {(r.doc_id, r.text) for r in kept} - {(None, "some text")} == {(None, good), (7000, good)}
     assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
     assert quality_scores(docs.limit(0), labels).count() == 0
 

@@ -56,7 +56,7 @@ def test_leaks(spark):
     text = lambda n: " ".join(word() for _ in range(n))
     items = [(i, f"{text(rng.randint(8, 30))}?\n{text(rng.randint(1, 8))}") for i in range(60)]
     docs = [(i, text(rng.randint(1, 900))) for i in range(150)]
-    planted = {(200 + i, i) for i in range(60)}
+    planted = {(200 + i, i) for i in range(60)} | {(None, 0)}
     docs += [(200 + i, f"{text(rng.randint(0, 300))} {t.upper()}### {text(rng.randint(0, 300))}") for i, t in items]
     docs += [(300 + i, f"{text(50)} {t.split('?')[0]} {text(50)}") for i, t in items[:20]]  # the question without its answer
     docs += [(400, None), (401, ""), (402, "..."), (None, items[0][1]), (200, docs[150][1])]
@@ -66,5 +66,7 @@ def test_leaks(spark):
     found = find_leaks(docs, items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == planted and len(found) == len(planted)
     left = without_leaks(docs, items)
-    assert left.columns == docs.columns and left.where("doc_id between 200 and 299").count() == 0 and left.count() == docs.count() - 61
+    assert left.columns == docs.columns and left.where("doc_id between 200 and 299").count() == 0 and left.count() == docs.count() - 62
+    mixed = spark.createDataFrame([(1, "a clean text"), (1, items.first().text)], "doc_id long, text string")
+    assert [r.text for r in without_leaks(mixed, items).collect()] == ["a clean text"]
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0

@@ -11,10 +11,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.words import shingles, word_hashes
@@ -149,38 +150,51 @@ class ItemIndex:
                     yield d, item, score, *overlap
 
 
+def item_indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
+    """Indexes that together hold all usable items."""
+    usable = items.select("item_id", "text").where("text is not null and item_id is not null").distinct()
+    parts = max(1, -(-usable.count() // INDEX_ITEMS))
+    for part in range(parts):
+        rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
+        yield ItemIndex([(r.item_id, r.text) for r in rows if any(c.isalnum() for c in r.text)], threshold)
+
+
+def leaks_in(text: Column, index: ItemIndex, least_overlap: float) -> Column:
+    """The items of an index found in a text, as array of (item_id, score, question_overlap, answer_overlap)."""
+
+    @F.pandas_udf("array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = ("item_id", "score", "question_overlap", "answer_overlap")
+        for texts in batches:
+            found: list[list[dict]] = [[] for _ in texts]
+            cut = np.flatnonzero(np.diff(np.cumsum([len(t or "") for t in texts]) // GROUP_CHARS, prepend=0))
+            for g in np.split(np.arange(len(texts)), cut):
+                for d, i, *rest in index.leaks([texts.iloc[k] for k in g], least_overlap) if len(g) else ():
+                    found[g[d]].append(dict(zip(names, (index.ids[i], *map(float, rest)))))
+            yield pd.Series(found, dtype="object")
+
+    return search(text)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_overlap: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap), one row for each test item found in a document.
 
     ``items`` has (item_id, text). ``score`` is the share of the item's BM25 weight that the best passage holds, the overlaps are the shares of the
     question's and the answer's runs of three words in it. Null texts and texts or items without words find nothing; without items the result is empty. Repeated rows of either
-    table give one result.
+    table give one result. Different texts without doc_id are different documents.
     """
-    usable = items.select("item_id", "text").where("text is not null and item_id is not null").distinct()
-    parts = max(1, -(-usable.count() // INDEX_ITEMS))
-    found = []
-    for part in range(parts):
-        rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = ItemIndex([(r.item_id, r.text) for r in rows if any(c.isalnum() for c in r.text)], threshold)
-
-        def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                ids, texts = rows["doc_id"].to_numpy(), list(rows["text"])
-                cut = np.flatnonzero(np.diff(np.cumsum([len(t or "") for t in texts]) // GROUP_CHARS, prepend=0))
-                out = [(ids[g[d]], index.ids[i], *rest) for g in np.split(np.arange(len(texts)), cut) if len(g) for d, i, *rest in index.leaks([texts[k] for k in g], least_overlap)]
-                yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-
-        found.append(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null").mapInPandas(search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")))
-
-
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no test item was found."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    rows = docs.where("text is not null")
+    found = [rows.select(F.col("doc_id").cast("long"), unnamed, F.explode(leaks_in(F.col("text"), index, least_overlap)).alias("leak")) for index in item_indexes(items, threshold)]
+    every = reduce(DataFrame.union, found).select("doc_id", "unnamed", "leak.*")
+    return every.groupBy("doc_id", "unnamed", "item_id").agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap"))).drop("unnamed")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_overlap: float = 0.6) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose own text no test item was found."""
+    for index in item_indexes(items, threshold):
+        docs = docs.where(F.size(leaks_in(F.col("text"), index, least_overlap)) == 0)
+    return docs
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

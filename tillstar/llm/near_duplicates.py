@@ -44,7 +44,10 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
 
 
 def with_signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, n_shingles, set_key, trees); set_key is equal for equal sets, and null for texts without words."""
+    """(doc_id, text, rest, n_shingles, set_key, trees); set_key is equal for equal sets, and null for texts without words.
+
+    ``rest`` has a number of the row's own and, by their places, the other columns of ``docs``. The number holds once the result is stored.
+    """
 
     @F.pandas_udf("n_shingles long, set_key binary, trees array<binary>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -55,7 +58,9 @@ def with_signatures(docs: DataFrame) -> DataFrame:
                 rows.append((len(s), key, signatures(s) if len(s) else None))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "trees"])
 
-    return docs.select("doc_id", "text", signed("text").alias("s")).select("doc_id", "text", "s.*")
+    others = (F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text"))
+    rest = F.struct(F.monotonically_increasing_id().alias("row"), *others).alias("rest")
+    return docs.select("doc_id", "text", rest, signed("text").alias("s")).select("doc_id", "text", "rest", "s.*")
 
 
 def neighbours(signed: DataFrame) -> DataFrame:
@@ -103,16 +108,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
     return pairs.select("a", "b").join(side("a", "left_text"), "a").join(side("b", "right_text"), "b").where(alike("left_text", "right_text")).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept), one row for each row of ``docs``.
-
-    Documents are linked if their sets of 5-word shingles overlap by 75 % of their union or more. ``component_id`` is the smallest doc_id reachable by links, and ``kept`` says
-    whether the row is that document. Texts with equal sets are linked without a comparison, so any number of copies costs no more than one.
-    Null and blank texts have no shingles and stand alone. Rows that share a doc_id get results of their own.
+def first_rows(signed: DataFrame) -> DataFrame:
+    """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
     Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined.
     """
-    signed = stored(with_signatures(docs), "signatures")
     sets = signed.where("set_key is not null")
     pairs = stored(neighbours(sets.select("set_key", "n_shingles", "trees").dropDuplicates(["set_key"])), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -124,18 +124,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("component_a is null or component_b is null or component_a != component_b")
     more = stored(confirmed(apart, texts).union(links), "links")
     members = connected_components(more).select(F.col("node").alias("set_key"), "component")
-    first = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    smallest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = first.select("set_key", "component").join(smallest, "component").select("set_key", "component_id")
-    return signed.select("doc_id", "n_shingles", "set_key").join(labelled, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
+    first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    smallest = first.groupBy("component").agg(F.min("first").alias("first"))
+    return first.select("set_key", "component").join(smallest, "component").select("set_key", "first")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept), one row for each row of ``docs``.
+
+    Documents are linked if their sets of 5-word shingles overlap by 75 % of their union or more. ``component_id`` is the smallest doc_id reachable by links, and ``kept`` says
+    whether the row is that document. Texts with equal sets are linked without a comparison, so any number of copies costs no more than one.
+    Null and blank texts have no shingles and stand alone. Rows that share a doc_id get results of their own.
+    """
+    signed = stored(with_signatures(docs.select("doc_id", "text")), "signatures")
+    return signed.select("doc_id", "n_shingles", "set_key").join(first_rows(signed), "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without documents that nearly repeat one with a smaller doc_id."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """One row, with all its columns, of each group of near-duplicates: that with the smallest doc_id, if any has one.
+
+    Rows are told apart even if they share a doc_id or have none. Those without words all stay.
+    """
+    signed = stored(with_signatures(docs), "signatures")
+    first = first_rows(signed).select(F.col("first.row").alias("first")).distinct()
+    left = signed.join(first, signed["rest.row"] == first["first"], "left").where("set_key is null or first is not null")
+    return left.select(*(F.col(c if c in ("doc_id", "text") else f"rest.c{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,12 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
+def learnt(measured: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """The model for rows of (doc_id, x), from those that are labelled and not held out."""
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
+    return fit(measured.where(~held_out()).join(known, "doc_id"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """(doc_id, held_out, score, predicted), one row for each row of ``docs``.
 
@@ -137,8 +143,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     labels every score is 0.5. Labels that are null, or of unknown documents, are ignored.
     """
     measured = stored(with_statistics(docs), "statistics")
-    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
-    model = fit(measured.where(~held_out()).join(known, "doc_id"))
+    model = learnt(measured, labels)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,9 +154,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score reaches ``threshold``. Rows without doc_id go."""
-    bad = quality_scores(docs, labels, threshold).where("predicted = 0").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.where("doc_id is not null").join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+    """The rows of ``docs``, with all their columns, whose score reaches ``threshold``. Each is judged by its own text, whatever its doc_id."""
+    model = learnt(stored(with_statistics(docs), "statistics"), labels)
+
+    @F.pandas_udf("boolean")
+    def good(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            scores = model.score(np.stack([statistics(t) for t in texts])) if model and len(texts) else np.full(len(texts), 0.5)
+            yield pd.Series(scores >= threshold)
+
+    return docs.where(good("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
