@@ -71,3 +71,16 @@ def test_one_row_stays_whatever_its_id(spark):
     rows = [(None, first, "a"), (None, first, "b"), (4, first, "c"), (4, first, "d"), (4, second, "e"), (None, second.upper(), "f"), (None, None, "g"), (None, "alone in the world", "h")]
     left = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "alone in the world"), (4, first), (4, second)]
+
+
+def test_links_in_a_crowd(spark):
+    # All texts are 71 % alike, too little for a link, and each has one partner that is 77 % alike.
+    word = lambda *parts: "w" + "x".join(map(str, parts))
+    common = " ".join(word(i) for i in range(288))
+    texts = [" ".join([common, *(word("p", i // 2, k) for k in range(14)), *(word("d", i, k) for k in range(42))]) for i in range(400)]
+    sets = [shingle_set(t) for t in texts[:3]]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[0], sets[1]) >= 0.75 > alike(sets[0], sets[2]) > 0.69
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id in (r.doc_id, r.doc_id - r.doc_id % 2) for r in found)
+    assert sum(r.kept for r in found) <= 202

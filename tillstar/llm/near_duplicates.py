@@ -9,6 +9,7 @@ are alike. Candidates are confirmed on the full sets of their texts, and links a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,14 +26,19 @@ DEPTH = 6
 LEAST_DEPTH = 3
 NEIGHBOURS = 3
 
-_SEEDS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
+def seeds(search: int) -> np.ndarray:
+    return mixed((np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) + np.uint64(search * TREES * DEPTH)) * np.uint64(0x9E3779B97F4A7C15))
 
-def signatures(sets: np.ndarray) -> list[bytes]:
+
+_SEEDS = seeds(0)
+
+
+def signatures(sets: np.ndarray, seeds: np.ndarray = _SEEDS) -> list[bytes]:
     """For each tree the minima of DEPTH random hashes of a non-empty set, 16 bits each, in an order that bytes keep."""
-    least = np.full(len(_SEEDS), 2**32 - 1, np.uint32)
+    least = np.full(len(seeds), 2**32 - 1, np.uint32)
     for at in range(0, len(sets), 2048):
-        hashes = ((sets[at : at + 2048, None] ^ _SEEDS) * (_SEEDS | np.uint64(1))) >> np.uint64(32)
+        hashes = ((sets[at : at + 2048, None] ^ seeds) * (seeds | np.uint64(1))) >> np.uint64(32)
         np.minimum(least, hashes.astype(np.uint32).min(axis=0), out=least)
     folded = (mixed(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype(">u2").reshape(TREES, DEPTH)
     return [row.tobytes() for row in folded]
@@ -63,13 +69,24 @@ def with_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest, signed("text").alias("s")).select("doc_id", "text", "rest", "s.*")
 
 
+def signed_again(sets: DataFrame, search: int) -> DataFrame:
+    """(set_key, n_shingles, trees) of the different sets, with the random hashes of another search."""
+
+    @F.pandas_udf("array<binary>")
+    def trees(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([signatures(s, seeds(search)) for s in shingle_sets(texts)], dtype="object")
+
+    return sets.select("set_key", "n_shingles", trees("text").alias("trees")).dropDuplicates(["set_key"])
+
+
 def neighbours(signed: DataFrame) -> DataFrame:
     """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
 
     The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either side of a cut are
     missed in that tree alone.
     """
-    rows = signed.select("set_key", "n_shingles", F.posexplode("trees").alias("tree", "signature")).withColumn("tie", F.xxhash64("set_key", "tree"))
+    rows = signed.select("set_key", "n_shingles", F.posexplode("trees").alias("tree", "signature")).withColumn("tie", F.xxhash64("set_key", "signature"))
     order = ("tree", "signature", "tie")
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,22 +125,40 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
     return pairs.select("a", "b").join(side("a", "left_text"), "a").join(side("b", "right_text"), "b").where(alike("left_text", "right_text")).select("a", "b")
 
 
+def texts_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set_key, text) for the ends of the pairs."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    return stored(sets.join(needed, "set_key", "left_semi").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+
+
+def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs whose ends aren't in one component."""
+    of = lambda end: members.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("component_a is null or component_b is null or component_a != component_b")
+
+
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
     Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined.
+    Where many sets are somewhat alike, they crowd each other's neighbourhood and links are missed. So the search is repeated with new hashes, for sets
+    not yet joined, until it finds no new link.
     """
     sets = signed.where("set_key is not null")
     pairs = stored(neighbours(sets.select("set_key", "n_shingles", "trees").dropDuplicates(["set_key"])), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    texts = stored(sets.join(needed, "set_key", "left_semi").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    texts = texts_of(pairs, sets)
     closest = pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a"))
     links = stored(confirmed(closest, texts), "links")
     members = stored(connected_components(links), "members")
-    of = lambda end: members.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("component_a is null or component_b is null or component_a != component_b")
-    more = stored(confirmed(apart, texts).union(links), "links")
-    members = connected_components(more).select(F.col("node").alias("set_key"), "component")
+    links = stored(confirmed(not_joined(pairs, members), texts).union(links), "links")
+    for search in count(1):
+        members = stored(connected_components(links), "members")
+        apart = stored(not_joined(neighbours(signed_again(sets, search)), members).select("a", "b"), "pairs")
+        found = stored(confirmed(apart, texts_of(apart, sets)), "links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+    members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
     first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = first.groupBy("component").agg(F.min("first").alias("first"))
