@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import cleaning, customers, forecast, kpis, marts, pipeline, quality, reconcile, rules, serving
+from tillstar.plans import cleaning, customers, forecast, kpis, marts, pipeline, quality, reconcile, refresh, rules, serving
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
@@ -45,7 +45,7 @@ def source_format(state: tuple) -> str:
     return "csv" if any(".csv/" in name or name.endswith(".csv") for name, *_ in state) and not any(".parquet" in name for name, *_ in state) else "parquet"
 
 
-def sources(spark: SparkSession, source_folder: str) -> SourceTables:
+def _sources(spark: SparkSession, source_folder: str) -> SourceTables:
     """The extract in a folder, as Parquet or header CSV."""
     return SourceTables(spark, source_folder, source_format(_source_state(spark, source_folder)))
 
@@ -244,32 +244,32 @@ def survey_schedule(spark: SparkSession, source_folder: str) -> DataFrame:
 # Customers and baskets
 def customer_scores(spark: SparkSession, source_folder: str) -> DataFrame:
     """Recency, frequency and sales scores of every buyer."""
-    return customers.customer_scores(sources(spark, source_folder))
+    return customers.customer_scores(_sources(spark, source_folder))
 
 
 def session_conversion(spark: SparkSession, source_folder: str) -> DataFrame:
     """Conversion and sales per traffic source, from the session in which each online order was placed."""
-    return customers.session_conversion(sources(spark, source_folder))
+    return customers.session_conversion(_sources(spark, source_folder))
 
 
 def sales_forecast(spark: SparkSession, source_folder: str) -> DataFrame:
     """Daily sales per channel for the next four weeks, with a test on the last four."""
-    return forecast.sales_forecast(sources(spark, source_folder))
+    return forecast.sales_forecast(_sources(spark, source_folder))
 
 
 def merge_customers(spark: SparkSession, source_folder: str) -> DataFrame:
     """Accounts of one person by e-mail address, with the person's purchases."""
-    return customers.merge_customers(sources(spark, source_folder))
+    return customers.merge_customers(_sources(spark, source_folder))
 
 
 def product_affinity(spark: SparkSession, source_folder: str) -> DataFrame:
     """Pairs of products that are bought together."""
-    return customers.product_affinity(sources(spark, source_folder))
+    return customers.product_affinity(_sources(spark, source_folder))
 
 
 def nps_by_purchase(spark: SparkSession, source_folder: str) -> DataFrame:
     """NPS by how the rated purchase was delivered."""
-    return customers.nps_by_purchase(sources(spark, source_folder))
+    return customers.nps_by_purchase(_sources(spark, source_folder))
 
 
 # Warehouse jobs
@@ -285,7 +285,7 @@ def stage_sources(spark: SparkSession, source_folder: str, out: str | None = Non
 
 def clean_sources(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Split the extract into a clean one and quarantined rows with their reason."""
-    return cleaning.clean_sources(sources(spark, source_folder), pipeline.output_root(spark, out))
+    return cleaning.clean_sources(_sources(spark, source_folder), pipeline.output_root(spark, out))
 
 
 def csv_export(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
@@ -295,7 +295,25 @@ def csv_export(spark: SparkSession, source_folder: str, out: str | None = None)
 
 def warehouse_rebuild(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
     """Full rebuild; published only when the star's load constraints hold."""
-    return pipeline.warehouse_rebuild(Star(sources(spark, source_folder), DEFAULT_CONFIG), out)
+    return pipeline.warehouse_rebuild(Star(_sources(spark, source_folder), DEFAULT_CONFIG), out)
+
+
+def load_csv_extract(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Load a CSV extract as typed tables, which ``current_tables(spark, out, "csv_load")`` then names; returns measures of each table."""
+    return pipeline.load_csv_extract(spark, source_folder, out)
+
+
+def published_dashboard(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Clean the extract, build and publish the warehouse from it, and read the dashboard's cards from the published marts."""
+    pipeline.publish_dashboard(_sources(spark, source_folder), out)
+    return pipeline.published_cards(spark, out)
+
+
+def apply_delivery(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Bring the facts stored by month under ``out`` up to date with the tables in a folder; returns their months."""
+    root = pipeline.output_root(spark, out)
+    refresh.apply_delivery(spark, _sources(spark, source_folder).delivered(), root)
+    return refresh.stored_months(spark, root)
 
 
 DEFAULT_ADHOC = "SELECT status, count(*) AS orders, sum(total_amount) AS total_amount FROM sales_order GROUP BY status"

@@ -53,13 +53,11 @@ def with_outcome(rows: DataFrame, table: str, cfg: WarehouseConfig = DEFAULT_CON
     return marked.select(*columns, "outcome")
 
 
-def clean_sources(src: SourceTables, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write the kept rows as a new extract and the others beside it; returns (table_name, outcome, rows).
+def split_extract(src: SourceTables, folder: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write ``clean`` and ``quarantine`` below ``folder``; returns (table_name, outcome, rows).
 
-    The run's folder below ``root`` has ``clean``, a source folder for all other jobs, and ``quarantine``, whose tables also have the reason
-    as ``outcome``. ``current_tables(spark, root, "clean_sources")`` names both once they are complete.
+    ``clean`` is a source folder for all other jobs. The tables in ``quarantine`` also have the reason as ``outcome``.
     """
-    run_id, folder = new_run(root, "clean_sources")
 
     def split(table: str) -> list[tuple[str, str, int]]:
         marked = with_outcome(src[table], table, cfg).persist(StorageLevel.DISK_ONLY)
@@ -70,5 +68,12 @@ def clean_sources(src: SourceTables, root: str, cfg: WarehouseConfig = DEFAULT_C
         return [(table, r["outcome"], r["count"]) for r in counts]
 
     found = run_together({table: lambda table=table: split(table) for table in SOURCE_TABLES})
-    write_pointer(src.spark, root, "clean_sources", run_id, True, {"clean": f"{folder}/clean", "quarantine": f"{folder}/quarantine"})
     return src.spark.createDataFrame([row for rows in found.values() for row in rows], "table_name string, outcome string, rows long")
+
+
+def clean_sources(src: SourceTables, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Split the extract in a new run below ``root``; ``current_tables(spark, root, "clean_sources")`` names both parts once they are complete."""
+    run_id, folder = new_run(root, "clean_sources")
+    counts = split_extract(src, folder, cfg)
+    write_pointer(src.spark, root, "clean_sources", run_id, True, {"clean": f"{folder}/clean", "quarantine": f"{folder}/quarantine"})
+    return counts

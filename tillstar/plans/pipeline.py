@@ -11,16 +11,18 @@ written copy, and publishes only when none is violated.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
+from tillstar.config import DEFAULT_CONFIG, WarehouseConfig
 from tillstar.functions.columns import double_ratio, year_month
-from tillstar.plans import marts, reconcile
+from tillstar.plans import cleaning, marts, reconcile, serving
 from tillstar.plans.star import DIMENSIONS, FACTS, Star
 from tillstar.session import work_folder
-from tillstar.sources.catalog import SourceTables, row_counts
+from tillstar.sources.catalog import SourceTables, row_counts, table_path
 from tillstar.sources.runs import current_tables, new_run, run_together, write_counted, write_pointer
 from tillstar.sources.schemas import SOURCE_TABLES
 
@@ -73,6 +75,40 @@ def stage_sources(src: SourceTables, out: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_staged bigint")
 
 
+def load_csv_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a CSV extract as typed Parquet tables, and measure what was loaded.
+
+    The run's folder is a source folder for all other jobs; ``current_tables(spark, root, "csv_load")`` names it once all tables are complete. A value that
+    can't be read as its type fails the load, with table and column in the message, and the tables loaded before stay current. Returns for each table its
+    rows, NULLs, characters of text, sum of money and latest time, to compare with what the sender says.
+    """
+    src = SourceTables(spark, folder, "csv")
+    root = output_root(spark, out)
+    run_id, loaded = new_run(root, "csv_load")
+    run_together({t: (lambda t=t: src[t].write.parquet(table_path(loaded, t, "parquet"))) for t in SOURCE_TABLES})
+    write_pointer(spark, root, "csv_load", run_id, True, {"folder": loaded})
+    tables = SourceTables(spark, loaded)
+    return reduce(DataFrame.unionByName, [table_measures(tables[t], t) for t in SOURCE_TABLES])
+
+
+def table_measures(df: DataFrame, name: str) -> DataFrame:
+    """One row: table_name, rows, null_values, characters, money and latest_time, over all columns of the fitting types."""
+    columns = {kind: [F.col(f.name) for f in df.schema.fields if f.dataType.typeName() == kind] for kind in ("string", "decimal", "timestamp_ntz")}
+    total = lambda values, start: reduce(lambda a, b: a + b, values, start)
+    nulls = total([F.count_if(F.col(c).isNull()) for c in df.columns], F.lit(0))
+    characters = total([F.coalesce(F.sum(F.length(c)), F.lit(0)) for c in columns["string"]], F.lit(0))
+    money = total([F.coalesce(F.sum(c), F.lit(0)).cast("decimal(27,2)") for c in columns["decimal"]], F.lit(0).cast("decimal(27,2)"))
+    latest = [F.max(c) for c in columns["timestamp_ntz"]]
+    none = F.lit(None).cast("timestamp_ntz")
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        nulls.cast("bigint").alias("null_values"),
+        characters.cast("bigint").alias("characters"),
+        money.cast("decimal(28,2)").alias("money"),
+        (F.greatest(none, *latest) if latest else none).alias("latest_time"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
 def build_marts(star: Star) -> dict[str, DataFrame]:
     """All marts as lazy DataFrames; marts that read other marts get them passed in."""
     out: dict[str, DataFrame] = {}
@@ -144,25 +180,31 @@ def csv_export(star: Star, out: str | None = None) -> DataFrame:
     return result
 
 
+def write_marts(star: Star, folder: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write all marts below ``folder``; returns the written marts and their row counts.
+
+    Marts that read only facts are written together; marts built on other marts follow and read the written copies.
+    """
+    written: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
+    first = [n for n in MART_ORDER if n not in MART_INPUTS]
+    for wave in (first, list(MART_INPUTS)):
+        plans = {n: getattr(marts, n)(star, *[written[i] for i in MART_INPUTS.get(n, ())]) for n in wave}
+        counts |= run_together({n: (lambda n=n: write_counted(plans[n], f"{folder}/{n}")) for n in wave})
+        written |= {n: star.spark.read.parquet(f"{folder}/{n}") for n in wave}
+    return written, counts
+
+
 def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
     """Rebuild dimensions, facts and marts; publish only if the star's constraints hold."""
     spark = star.spark
     root = output_root(spark, out)
     run_id, folder = new_run(root, "warehouse")
     paths, counts = star.materialize(folder, DIMENSIONS + FACTS)
-    violations = reconcile.star_constraints(star).count()
-    ok = violations == 0
-    # Marts that read only facts are written together; marts built on other
-    # marts follow and read the written copies.
-    written: dict[str, DataFrame] = {}
-    first = [n for n in MART_ORDER if n not in MART_INPUTS]
-    for wave in (first, list(MART_INPUTS)):
-        plans = {n: getattr(marts, n)(star, *[written[i] for i in MART_INPUTS.get(n, ())]) for n in wave}
-        done = run_together({n: (lambda n=n: write_counted(plans[n], f"{folder}/{n}")) for n in wave})
-        for n in wave:
-            paths[n] = f"{folder}/{n}"
-            counts[n] = done[n]
-            written[n] = spark.read.parquet(paths[n])
+    ok = reconcile.star_constraints(star).isEmpty()
+    written, rows = write_marts(star, folder)
+    counts |= rows
+    paths |= {n: f"{folder}/{n}" for n in written}
     recon = {
         "recon_row_counts": reconcile.recon_row_counts(star),
         "recon_sales_total": reconcile.recon_sales_total(star),
@@ -186,6 +228,40 @@ def warehouse_rebuild(star: Star, out: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
 
 
+class LoadConstraintError(RuntimeError):
+    """Raised instead of publishing a warehouse that violates the star's constraints."""
+
+
+def publish_dashboard(src: SourceTables, out: str | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, str]:
+    """From the raw extract to published tables in one step: clean, build the star, check it, build the marts, publish.
+
+    One pointer publishes the clean extract, the quarantined rows and all tables of the warehouse together. Before it is written, readers of
+    ``current_tables(spark, root, "dashboard")`` see the build before, also if this one stops or its star violates a constraint, which raises LoadConstraintError.
+    """
+    spark = src.spark
+    root = output_root(spark, out)
+    run_id, folder = new_run(root, "dashboard")
+    cleaning.split_extract(src, folder, cfg)
+    star = Star(SourceTables(spark, f"{folder}/clean"), cfg)
+    paths, _ = star.materialize(folder, DIMENSIONS + FACTS)
+    violations = reconcile.star_constraints(star).collect()  # at most one row for each constraint
+    if violations:
+        found = ", ".join(f"{v.kind} {v.table_name}.{v.column_name}: {v.violations}" for v in violations)
+        raise LoadConstraintError(f"nothing was published, the star in {folder} violates {found}")
+    written, _ = write_marts(star, folder)
+    tables = paths | {n: f"{folder}/{n}" for n in written} | {"clean": f"{folder}/clean", "quarantine": f"{folder}/quarantine"}
+    write_pointer(spark, root, "dashboard", run_id, True, tables)
+    return tables
+
+
+def published_cards(spark: SparkSession, out: str | None = None) -> DataFrame:
+    """The dashboard's card values for every filter, from the published marts only."""
+    tables = current_tables(spark, output_root(spark, out), "dashboard")
+    if not tables:
+        raise LookupError("no dashboard has been published")
+    return serving.card_values(*(spark.read.parquet(tables[n]) for n in ("mart_sales_kpi", "mart_customer_kpi", "mart_nps_kpi")))
+
+
 class SourceValidationError(RuntimeError):
     """Raised after the validation report is written when any source rule failed."""
 

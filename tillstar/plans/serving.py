@@ -19,11 +19,15 @@ from tillstar.plans import marts
 from tillstar.plans.star import Star
 
 
-def kpi_slice(star: Star, sales_kpi: DataFrame | None = None, customer_kpi: DataFrame | None = None, nps_kpi: DataFrame | None = None) -> DataFrame:
-    k = sales_kpi if sales_kpi is not None else marts.mart_sales_kpi(star)
-    c = (customer_kpi if customer_kpi is not None else marts.mart_customer_kpi(star)).select("period_type", "period", "active_users")
-    n = (nps_kpi if nps_kpi is not None else marts.mart_nps_kpi(star)).select("period_type", "period", "channel", "nps")
-    j = k.join(c, ["period_type", "period"], "left").join(n, ["period_type", "period", "channel"], "left")
+def kpi_slice(star: Star) -> DataFrame:
+    return card_values(marts.mart_sales_kpi(star), marts.mart_customer_kpi(star), marts.mart_nps_kpi(star))
+
+
+def card_values(sales: DataFrame, customers: DataFrame, nps: DataFrame) -> DataFrame:
+    """The cards' values for every filter combination, looked up in the sales, customer and NPS marts."""
+    c = customers.select("period_type", "period", "active_users")
+    n = nps.select("period_type", "period", "channel", "nps")
+    j = sales.join(c, ["period_type", "period"], "left").join(n, ["period_type", "period", "channel"], "left")
     return j.select(
         "period_type",
         "period",

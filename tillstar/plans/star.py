@@ -70,8 +70,9 @@ class Star:
         cfg: WarehouseConfig = DEFAULT_CONFIG,
         store: str | None = None,
         hot_share: int = 1000,
+        tables: dict[str, DataFrame] | None = None,
     ):
-        """``store``: folder where each table is written on first use and read back after.
+        """``store``: folder where each table is written on first use and read back after. ``tables``: those that exist already.
 
         Without it, tables stay lazy plans over the sources. A customer or address is
         handled as a hot key in a fact's lookup when it holds more than 1/``hot_share`` of that fact's rows.
@@ -80,7 +81,7 @@ class Star:
         self.spark: SparkSession = sources.spark
         self.cfg = cfg
         self.store = store
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
         self._catalogue_small: bool | None = None
         self._locks = {n: threading.Lock() for n in DIMENSIONS + FACTS}
         self.hot_share = hot_share

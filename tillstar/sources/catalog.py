@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.schemas import SOURCE_TABLES, source_schema
@@ -24,29 +24,44 @@ def table_path(folder: str, name: str, fmt: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One source table with its declared schema.
 
-    A value that does not fit the declared type fails the read instead of
-    turning into NULL (CSV in FAILFAST mode; Parquet rejects a type mismatch).
+    A value that does not fit the declared type fails the read instead of turning into NULL. CSV files may quote
+    fields that hold commas, quotes or line breaks; an empty field is NULL without quotes and empty text with them.
     """
-    schema = source_schema(name)
-    path = table_path(folder, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+        return spark.read.schema(source_schema(name)).parquet(table_path(folder, name, fmt))
+    return typed_or_fail(read_table_strings(spark, folder, name), name)
+
+
+#: Stands for NULL while a CSV file is parsed. It is a Unicode noncharacter, which no text contains, so empty text stays apart from NULL.
+_NULL_MARK = "\uffff"
 
 
 def read_table_strings(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A CSV source with every column read as text, for checks that parse values themselves."""
-    names = source_schema(name).fieldNames()
-    ddl = ", ".join(f"`{n}` string" for n in names)
-    return spark.read.schema(ddl).option("header", True).option("escape", '"').option("multiLine", True).csv(table_path(folder, name, "csv"))
+    """A CSV source with every column read as text. Rows with too few or too many fields, and other headers than declared, fail the read.
+
+    Fields may hold line breaks, so a file is read by one task: a large table should come as many files.
+    """
+    ddl = ", ".join(f"`{n}` string" for n in source_schema(name).fieldNames())
+    options = {"header": True, "escape": '"', "multiLine": True, "nullValue": _NULL_MARK, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.schema(ddl).options(**options).csv(table_path(folder, name, "csv"))
+
+
+def typed_or_fail(df: DataFrame, name: str) -> DataFrame:
+    """Text columns as their declared types. Reading a value that its type can't hold exactly raises an error that names table, column and value."""
+
+    def typed(column: str, kind: str) -> Column:
+        text, value = F.col(column), F.expr(f"try_cast(`{column}` AS {kind})")
+        if kind == "string":
+            return text
+        exact = value.isNotNull()
+        if kind.startswith("decimal"):
+            exact &= value == F.expr(f"try_cast(`{column}` AS decimal(38, 18))")
+        if kind.startswith("timestamp"):
+            exact &= text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?$")
+        message = F.concat(F.lit(f"{name}.{column} can't be read as {kind}: "), text)
+        return F.when(text.isNull() | F.coalesce(exact, F.lit(False)), value).otherwise(F.raise_error(message))
+
+    return df.select([typed(f.name, f.dataType.simpleString()).alias(f.name) for f in source_schema(name).fields])
 
 
 def typed_from_strings(df: DataFrame, name: str) -> DataFrame:
@@ -71,16 +86,10 @@ def unparseable_values(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv_sources(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write source tables as header CSV, one folder per table (the extract's text format)."""
+    """Write source tables as header CSV, one folder per table, in the form that ``read_table`` reads without loss."""
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for name, df in tables.items():
-        (
-            df.write.option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(table_path(folder, name, "csv"))
-        )
+        df.select([F.col(c).cast("string").alias(c) for c in df.columns]).write.options(**options).csv(table_path(folder, name, "csv"))
 
 
 class SourceTables:
@@ -122,12 +131,21 @@ class SourceTables:
     def names(self) -> tuple:
         return SOURCE_TABLES
 
+    def delivered(self) -> dict[str, DataFrame]:
+        """The source tables that the folder holds; a delivery may lack some."""
+        return {name: self[name] for name in SOURCE_TABLES if path_exists(self.spark, table_path(self.folder, name, self.fmt))}
+
     def register_views(self, prefix: str = "") -> None:
         """Register every source table as a temporary view for ad-hoc SQL."""
         for name in SOURCE_TABLES:
             self[name].createOrReplaceTempView(prefix + name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, from the file system's metadata (no Spark job)."""
     jvm = spark.sparkContext._jvm
