@@ -1,10 +1,12 @@
 """Collocations: phrases of two or three words that occur together more often than their parts would suggest.
 
-The counts are stripes: every two-word prefix has a counter of the words that follow it, with a mark of its own for the end of a piece of text. One pass
-over the texts builds them. The sum of a stripe is how often the prefix occurs, its entries are the three-word phrases, and the largest of them says
-whether the prefix is just a part of a longer phrase. Stripes are kept as their entries (prefix, next word, count) and merged entry by entry, so a
+The counts are stripes: every prefix, of one word and then of two, has a counter of the words that follow it. Its entries are the phrases, and the largest of
+them says whether the prefix is just a part of a longer phrase. Stripes are kept as their entries (prefix, next word, count) and merged entry by entry, so a
 prefix that millions of different words follow needs no more room in one task than any other.
 
+A phrase is no more frequent than its parts. So each level only counts entries whose parts may be frequent, by a bitmap of fixed size: the more frequent parts
+a corpus has, the fewer entries it spares, but it never drops one that counts.
+
 Within tasks words are 64-bit hashes of language and text; the words themselves are looked up for frequent phrases only.
 """
 
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 from tillstar.llm.stored import stored
 from tillstar.llm.words import mixed
 
-#: What follows the last word of a piece.
-END = 0
+#: Size of the bitmap of parts that may be frequent: 16 MB.
+FILTER_BITS = 27
 CHUNK_BYTES = 1 << 20
 #: Words counted together before their counts leave a task.
-COUNTED_WORDS = 1 << 21
+COUNTED_WORDS = 1 << 20
 _BETWEEN = np.isin(np.arange(256), [*b" \t"])
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _LOWER = (np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))).astype(np.uint8)
@@ -90,16 +92,35 @@ def _entries(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[at], np.diff(at, append=len(order))
 
 
-def stripe_entries(texts: DataFrame) -> DataFrame:
-    """(a, b, next, n): how often the word ``next``, or END, follows the words a and b. ``texts`` has (lang, text)."""
+def may_be_frequent(parts: DataFrame) -> bytes:
+    """A bitmap with the bits of all words (a) or pairs (a, b) set: bit ``a``, or ``a ^ b >> 7``, cut to FILTER_BITS."""
+    joint = F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 7)) if "b" in parts.columns else F.col("a")
+    bit = joint.bitwiseAND(2**FILTER_BITS - 1)
+    found = parts.groupBy(F.shiftright(bit, 15).alias("chunk")).agg(F.bitmap_construct_agg(bit.bitwiseAND(2**15 - 1)).alias("bits")).collect()  # 4096 rows of 4 KB at most
+    bitmap = bytearray(2 ** (FILTER_BITS - 3))
+    for row in found:
+        bitmap[row["chunk"] << 12 : row["chunk"] + 1 << 12] = row["bits"]
+    return bytes(bitmap)
+
+
+def stripe_entries(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """How often words follow a prefix: (a, b, n) for the prefix a, or (a, b, next, n) for the prefix (a, b).
 
-    def counted(words: np.ndarray, piece: np.ndarray, starts: int) -> pa.RecordBatch:
-        """Entries for prefixes that begin in the first ``starts`` words."""
-        words, piece = np.append(words, np.zeros(2, np.uint64)), np.append(piece, [-1, -2])
-        i = np.flatnonzero(piece[:starts] == piece[1 : starts + 1])
-        keys = [words[i], words[i + 1], np.where(piece[i] == piece[i + 2], words[i + 2], np.uint64(END))]
+    ``texts`` has (lang, text), and ``parts`` the frequent words (a), or pairs (a, b), that the phrases consist of.
+    """
+    names = ["a", "b", "next"] if "b" in parts.columns else ["a", "b"]
+    size = len(names)
+    shared = texts.sparkSession.sparkContext.broadcast(may_be_frequent(parts))
+
+    def counted(words: np.ndarray, piece: np.ndarray) -> pa.RecordBatch:
+        bitmap = np.frombuffer(shared.value, np.uint8)
+        part = words if size == 2 else words[:-1] ^ words[1:] >> np.uint64(7)
+        bit = part & np.uint64(2**FILTER_BITS - 1)
+        frequent = (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        i = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[: 1 - size] == piece[size - 1 :])) if len(words) >= size else np.zeros(0, np.int64)
+        keys = [words[i + k] for k in range(size)]
         at, n = _entries(keys) if len(i) else (i, i)
-        return pa.RecordBatch.from_arrays([*(pa.array(k[at].view(np.int64)) for k in keys), pa.array(n.astype(np.int64))], ["a", "b", "next", "n"])
+        return pa.RecordBatch.from_arrays([*(pa.array(k[at].view(np.int64)) for k in keys), pa.array(n.astype(np.int64))], [*names, "n"])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,12 +131,13 @@ def stripe_entries(texts: DataFrame) -> DataFrame:
                 held += len(part[0])
                 if held > COUNTED_WORDS:
                     word, piece = np.concatenate(words), np.concatenate(pieces)
-                    yield counted(word, piece, held - 2)
-                    words, pieces, held = [word[-2:]], [piece[-2:]], 2
+                    yield counted(word, piece)
+                    # Phrases that begin in the last words end in what follows.
+                    words, pieces, held = [word[1 - size :]], [piece[1 - size :]], size - 1
             if held:
-                yield counted(np.concatenate(words), np.concatenate(pieces), held)
+                yield counted(np.concatenate(words), np.concatenate(pieces))
 
-    return texts.mapInArrow(entries, "a long, b long, next long, n long").groupBy("a", "b", "next").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(entries, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -150,12 +172,10 @@ def collocations(docs: DataFrame, least: int = 10, part_percent: int = 50, top:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     words = stored(word_counts(texts), "words")
-    entries = stripe_entries(texts)
-    prefixes = entries.groupBy("a", "b").agg(F.sum("n").alias("n")).select("a", "b", F.lit(None).cast("long").alias("next"), "n")
-    frequent = stored(entries.where(F.col("next") != END).union(prefixes).where(F.col("n") >= least), "stripes")
-    two, three = frequent.where("next is null").drop("next"), frequent.where("next is not null")
-
     known = words.where(F.col("n") >= least)
+    two = stored(stripe_entries(texts, known.select(F.col("word").alias("a"))).where(F.col("n") >= least), "pairs")
+    three = stored(stripe_entries(texts, two.select("a", "b")).where(F.col("n") >= least), "triples")
+
     word = lambda key: known.select(F.col("word").alias(key), F.col("text").alias(f"text_{key}"), F.col("n").alias(f"n_{key}"))
     pair = lambda a, b, n: two.select(F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias(n))
     longest = three.select("a", "b", "n").union(three.select("b", "next", "n")).groupBy("a", "b").agg(F.max("n").alias("longer"))
