@@ -2,14 +2,16 @@
 
 Documents are sets of word shingles. Each tree of the forest sorts all sets by a signature of its own: a list of minima under random hashes, which two sets
 share from the start with a chance that grows with their similarity. Neighbours in such an order have the longest common prefixes there are, so
-they are the candidates, at whatever depth a region of the order is dense. This is linear in the documents, however many of them
-are alike. Candidates are confirmed on the full sets of their texts, and links are joined to components.
+they are the candidates. This is linear in the documents, however many of them are alike.
+
+Where more sets than the nearest ones share a prefix, the region is crowded, and links could hide behind other sets. The sets of such regions are sorted
+again, by signatures of twice the depth that combine the same minima in other ways. Before any text is read, all minima of a pair say whether it can
+be a link. Candidates that are left are confirmed on the full sets of their texts, and links are joined to components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,21 +29,21 @@ LEAST_DEPTH = 3
 NEIGHBOURS = 3
 
 
-def seeds(search: int) -> np.ndarray:
-    return mixed((np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) + np.uint64(search * TREES * DEPTH)) * np.uint64(0x9E3779B97F4A7C15))
-
+#: How many more ways to combine the minima crowded regions are sorted by, and the minima of each signature then.
+COMBINATIONS, DEEPER = 4, 12
+#: Pairs that share fewer of all minima aren't links: at a similarity of 0.75 the share is below that once in some 30,000 pairs.
+LEAST_SHARED = 0.6
+_MINIMA = TREES * DEPTH
+_SEEDS = mixed(np.arange(1, _MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-_SEEDS = seeds(0)
 
-
-def signatures(sets: np.ndarray, seeds: np.ndarray = _SEEDS) -> list[bytes]:
-    """For each tree the minima of DEPTH random hashes of a non-empty set, 16 bits each, in an order that bytes keep."""
-    least = np.full(len(seeds), 2**32 - 1, np.uint32)
+def signatures(sets: np.ndarray) -> bytes:
+    """The minima of all random hashes of a non-empty set, 16 bits each, in an order that bytes keep."""
+    least = np.full(_MINIMA, 2**32 - 1, np.uint32)
     for at in range(0, len(sets), 2048):
-        hashes = ((sets[at : at + 2048, None] ^ seeds) * (seeds | np.uint64(1))) >> np.uint64(32)
+        hashes = ((sets[at : at + 2048, None] ^ _SEEDS) * (_SEEDS | np.uint64(1))) >> np.uint64(32)
         np.minimum(least, hashes.astype(np.uint32).min(axis=0), out=least)
-    folded = (mixed(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype(">u2").reshape(TREES, DEPTH)
-    return [row.tobytes() for row in folded]
+    return (mixed(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype(">u2").tobytes()
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:
@@ -50,43 +52,49 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
 
 
 def with_signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, rest, n_shingles, set_key, trees); set_key is equal for equal sets, and null for texts without words.
+    """(doc_id, text, rest, n_shingles, set_key, minima); set_key is equal for equal sets, and null for texts without words.
 
     ``rest`` has a number of the row's own and, by their places, the other columns of ``docs``. The number holds once the result is stored.
     """
 
-    @F.pandas_udf("n_shingles long, set_key binary, trees array<binary>")
+    @F.pandas_udf("n_shingles long, set_key binary, minima binary")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for s in shingle_sets(texts):
                 key = np.array([s.sum(), np.bitwise_xor.reduce(mixed(s))]).tobytes() if len(s) else None
                 rows.append((len(s), key, signatures(s) if len(s) else None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "trees"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "minima"])
 
     others = (F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text"))
     rest = F.struct(F.monotonically_increasing_id().alias("row"), *others).alias("rest")
     return docs.select("doc_id", "text", rest, signed("text").alias("s")).select("doc_id", "text", "rest", "s.*")
 
 
-def signed_again(sets: DataFrame, search: int) -> DataFrame:
-    """(set_key, n_shingles, trees) of the different sets, with the random hashes of another search."""
+def sorted_by(sets: DataFrame, depth: int, combinations: int = 0) -> DataFrame:
+    """(set_key, n_shingles, tree, signature): each set once for each tree, whose signature has ``depth`` minima.
+
+    The trees share all minima out among them, or do so in several random ways.
+    """
+    rng = np.random.default_rng(1)
+    order = np.concatenate([rng.permutation(_MINIMA) for _ in range(combinations)]) if combinations else np.arange(_MINIMA)
 
     @F.pandas_udf("array<binary>")
     def trees(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([signatures(s, seeds(search)) for s in shingle_sets(texts)], dtype="object")
+        for minima in batches:
+            rows = (np.frombuffer(m, np.uint16)[order].tobytes() for m in minima)
+            yield pd.Series([[row[i : i + 2 * depth] for i in range(0, len(row), 2 * depth)] for row in rows], dtype="object")
 
-    return sets.select("set_key", "n_shingles", trees("text").alias("trees")).dropDuplicates(["set_key"])
+    return sets.select("set_key", "n_shingles", F.posexplode(trees("minima")).alias("tree", "signature"))
 
 
-def neighbours(signed: DataFrame) -> DataFrame:
+def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
 
-    The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either side of a cut are
-    missed in that tree alone.
+    A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. The orders are cut into
+    ranges, so that many equal signatures don't meet in one task. Neighbours on either side of a cut are missed in that tree alone.
     """
-    rows = signed.select("set_key", "n_shingles", F.posexplode("trees").alias("tree", "signature")).withColumn("tie", F.xxhash64("set_key", "signature"))
+    rows = signed.withColumn("tie", F.xxhash64("set_key", "signature"))
     order = ("tree", "signature", "tie")
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,16 +104,38 @@ def neighbours(signed: DataFrame) -> DataFrame:
             before = rows.tail(NEIGHBOURS)
             if len(rows) < 2:
                 continue
-            signature = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, DEPTH)
+            signature = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, depth)
             tree, n, key = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy(), rows["set_key"].to_numpy()
             for gap in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                depth = np.minimum.accumulate(signature[gap:] == signature[:-gap], axis=1).sum(axis=1)
+                common = np.minimum.accumulate(signature[gap:] == signature[:-gap], axis=1).sum(axis=1)
+                near = (common >= LEAST_DEPTH) & (tree[gap:] == tree[:-gap])
                 small, large = np.minimum(n[gap:], n[:-gap]), np.maximum(n[gap:], n[:-gap])
-                at = np.flatnonzero((depth >= LEAST_DEPTH) & (tree[gap:] == tree[:-gap]) & (100 * small >= 75 * large))
-                yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": depth[at]})
+                at = np.flatnonzero(near & (100 * small >= 75 * large))
+                yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at]})
+                if gap == NEIGHBOURS:
+                    crowded = np.unique(np.concatenate([np.flatnonzero(near), np.flatnonzero(near) + gap]))
+                    yield pd.DataFrame({"a": key[crowded], "b": None, "depth": 0})
 
     found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a binary, b binary, depth int")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "depth").where("a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    ends = [F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")]
+    return found.select(*ends, "depth").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """(a, b, depth): pairs of the different sets (set_key, n_shingles, minima) that may be links."""
+    first = stored(neighbours(sorted_by(sets, DEPTH), DEPTH), "neighbours")
+    crowded = first.where("b is null").select(F.col("a").alias("set_key"))
+    again = neighbours(sorted_by(sets.join(crowded, "set_key", "left_semi"), DEEPER, COMBINATIONS), DEEPER)
+    pairs = first.union(again).where("b is not null").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+
+    @F.pandas_udf("boolean")
+    def likely(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            equal = np.frombuffer(b"".join(left), np.uint16) == np.frombuffer(b"".join(right), np.uint16)
+            yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1) >= LEAST_SHARED)
+
+    side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(likely("left", "right")).select("a", "b", "depth")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFrame:
@@ -141,23 +171,16 @@ def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
     Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined.
-    Where many sets are somewhat alike, they crowd each other's neighbourhood and links are missed. So the search is repeated with new hashes, for sets
-    not yet joined, until it finds no new link.
     """
     sets = signed.where("set_key is not null")
-    pairs = stored(neighbours(sets.select("set_key", "n_shingles", "trees").dropDuplicates(["set_key"])), "pairs")
+    different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
+    pairs = stored(candidates(different), "pairs")
     texts = texts_of(pairs, sets)
     closest = pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a"))
     links = stored(confirmed(closest, texts), "links")
     members = stored(connected_components(links), "members")
     links = stored(confirmed(not_joined(pairs, members), texts).union(links), "links")
-    for search in count(1):
-        members = stored(connected_components(links), "members")
-        apart = stored(not_joined(neighbours(signed_again(sets, search)), members).select("a", "b"), "pairs")
-        found = stored(confirmed(apart, texts_of(apart, sets)), "links")
-        if found.isEmpty():
-            break
-        links = links.union(found)
+    members = stored(connected_components(links), "members")
     members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
     first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
