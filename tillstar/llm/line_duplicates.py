@@ -20,6 +20,8 @@ from tillstar.llm.words import mixed
 
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 GROUP_CHARS = 1 << 20
+#: Characters of lines cut into segments at a time, at some 100 bytes each.
+SEGMENT_CHARS = 1 << 18
 #: Short lines that are notices and not part of what a text says.
 NOTICES = r"(?i)©|\(c\) ?[0-9]{4}|copyright|\blicen[cs]ed?\b|rights? reserved|rechte vorbehalten|droits réservés|derechos reservados"
 
@@ -112,7 +114,7 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
     @F.pandas_udf("own array<long>, asked array<long>, sketch long")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            cut = np.flatnonzero(np.diff(np.cumsum(texts.map(len)) // GROUP_CHARS, prepend=0))
+            cut = np.flatnonzero(np.diff(np.cumsum(texts.map(len)) // SEGMENT_CHARS, prepend=0))
             groups = [g for g in np.split(np.arange(len(texts)), cut) if len(g)]
             done = [segment_keys(list(texts.iloc[g]), edits) for g in groups]
             column = lambda k: [row for d in done for row in np.stack(d[k], axis=1).view(np.int64)]

@@ -42,15 +42,15 @@ def statistics(text: str | None) -> np.ndarray:
     return np.array([np.log(len(data)), np.log(filled / n), len(set(words)) / n**0.9, same / n, *(counts @ _CLASSES) / filled, signs / n, np.log(len(data) / (1 + counts[10])), (counts > 0).sum() / 64], np.float32)
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, x): the statistics of every text."""
+def with_statistics(docs: DataFrame, *more: str) -> DataFrame:
+    """(doc_id, x), and the columns ``more``: the statistics of every text."""
 
     @F.pandas_udf("array<float>")
     def x(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([statistics(t) for t in texts], dtype="object")
 
-    return docs.select("doc_id", x("text").alias("x"))
+    return docs.select("doc_id", x("text").alias("x"), *more)
 
 
 @dataclass
@@ -87,17 +87,17 @@ def isotonic(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return r / n, (y + 0.5 * y.sum() / n.sum()) / (n + 0.5)
 
 
-def fit(examples: DataFrame, max_rows: int = 40_000, dimensions: int = 256, width: float = 3.0, ridge: float = 1e-3, seed: int = 7) -> QualityModel | None:
+def fit(labelled: DataFrame, max_rows: int = 40_000, dimensions: int = 256, width: float = 3.0, ridge: float = 1e-3, seed: int = 7) -> QualityModel | None:
     """Fit on rows of (doc_id, x, label 0 or 1), at most about ``max_rows`` of them, chosen by a hash of doc_id.
 
     Three quarters fit the regression and the rest the calibration. Returns None without any example.
     """
-    rows = examples.count()
+    rows = labelled.count()
     if not rows:
         return None
     spread = F.xxhash64("doc_id", F.lit(seed))
     keep = min(1.0, max_rows / rows)
-    chosen = examples.where(F.pmod(spread, F.lit(1_000_000)) < int(keep * 1_000_000)).select("x", F.col("label").cast("double").alias("y"), (F.pmod(F.shiftright(spread, 24), F.lit(4)) == 0).alias("calibrate"))
+    chosen = labelled.where(F.pmod(spread, F.lit(1_000_000)) < int(keep * 1_000_000)).select("x", F.col("label").cast("double").alias("y"), (F.pmod(F.shiftright(spread, 24), F.lit(4)) == 0).alias("calibrate"))
     chosen = stored(chosen.coalesce(16), "examples")
     moments = chosen.select(F.posexplode("x")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
     rng = np.random.default_rng(seed)
@@ -129,10 +129,10 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def learnt(measured: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """The model for rows of (doc_id, x), from those that are labelled and not held out."""
+def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are labelled and not held out, with their ``label``."""
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
-    return fit(measured.where(~held_out()).join(known, "doc_id"))
+    return docs.where(~held_out()).join(known, "doc_id")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -143,7 +143,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     labels every score is 0.5. Labels that are null, or of unknown documents, are ignored.
     """
     measured = stored(with_statistics(docs), "statistics")
-    model = learnt(measured, labels)
+    model = fit(examples(measured, labels))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -155,7 +155,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose score reaches ``threshold``. Each is judged by its own text, whatever its doc_id."""
-    model = learnt(stored(with_statistics(docs), "statistics"), labels)
+    # Only the texts that the fit uses are measured for it.
+    model = fit(with_statistics(examples(docs.select("doc_id", "text"), labels), "label"))
 
     @F.pandas_udf("boolean")
     def good(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
