@@ -5,8 +5,8 @@ share from the start with a chance that grows with their similarity. Neighbours
 they are the candidates. This is linear in the documents, however many of them are alike.
 
 Where more sets than the nearest ones share a prefix, the region is crowded, and links could hide behind other sets. The sets of such regions are sorted
-again, by signatures of twice the depth that combine the same minima in other ways. Before any text is read, all minima of a pair say whether it can
-be a link. Candidates that are left are confirmed on the full sets of their texts, and links are joined to components.
+again, by signatures of twice the depth that combine the same minima in other ways, to find neighbours in other components. All minima of a pair say
+whether it can be a link. Candidates that are left are confirmed on the full sets of their texts, and links are joined to components.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 
 
 def sorted_by(sets: DataFrame, depth: int, combinations: int = 0) -> DataFrame:
-    """(set_key, n_shingles, tree, signature): each set once for each tree, whose signature has ``depth`` minima.
+    """The sets (set_key, n_shingles, minima, ...) once for each ``tree``, whose ``signature`` has ``depth`` minima.
 
     The trees share all minima out among them, or do so in several random ways.
     """
@@ -85,13 +85,13 @@ def sorted_by(sets: DataFrame, depth: int, combinations: int = 0) -> DataFrame:
             rows = (np.frombuffer(m, np.uint16)[order].tobytes() for m in minima)
             yield pd.Series([[row[i : i + 2 * depth] for i in range(0, len(row), 2 * depth)] for row in rows], dtype="object")
 
-    return sets.select("set_key", "n_shingles", F.posexplode(trees("minima")).alias("tree", "signature"))
+    return sets.select(*(c for c in sets.columns if c != "minima"), F.posexplode(trees("minima")).alias("tree", "signature"))
 
 
 def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
 
-    A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. The orders are cut into
+    If the sets have a ``component``, only neighbours in different ones count. A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. The orders are cut into
     ranges, so that many equal signatures don't meet in one task. Neighbours on either side of a cut are missed in that tree alone.
     """
     rows = signed.withColumn("tie", F.xxhash64("set_key", "signature"))
@@ -110,7 +110,8 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
                 common = np.minimum.accumulate(signature[gap:] == signature[:-gap], axis=1).sum(axis=1)
                 near = (common >= LEAST_DEPTH) & (tree[gap:] == tree[:-gap])
                 small, large = np.minimum(n[gap:], n[:-gap]), np.maximum(n[gap:], n[:-gap])
-                at = np.flatnonzero(near & (100 * small >= 75 * large))
+                apart = rows["component"].to_numpy()[gap:] != rows["component"].to_numpy()[:-gap] if "component" in rows else True
+                at = np.flatnonzero(near & (100 * small >= 75 * large) & apart)
                 yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at]})
                 if gap == NEIGHBOURS:
                     crowded = np.unique(np.concatenate([np.flatnonzero(near), np.flatnonzero(near) + gap]))
@@ -121,12 +122,8 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     return found.select(*ends, "depth").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """(a, b, depth): pairs of the different sets (set_key, n_shingles, minima) that may be links."""
-    first = stored(neighbours(sorted_by(sets, DEPTH), DEPTH), "neighbours")
-    crowded = first.where("b is null").select(F.col("a").alias("set_key"))
-    again = neighbours(sorted_by(sets.join(crowded, "set_key", "left_semi"), DEEPER, COMBINATIONS), DEEPER)
-    pairs = first.union(again).where("b is not null").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets (set_key, minima) that share enough of all minima."""
 
     @F.pandas_udf("boolean")
     def likely(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -135,7 +132,7 @@ def candidates(sets: DataFrame) -> DataFrame:
             yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1) >= LEAST_SHARED)
 
     side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(likely("left", "right")).select("a", "b", "depth")
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(likely("left", "right")).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFrame:
@@ -170,16 +167,21 @@ def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
-    Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined.
+    Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined. Those include
+    what the deeper trees find for sets of crowded regions.
     """
     sets = signed.where("set_key is not null")
     different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
-    pairs = stored(candidates(different), "pairs")
-    texts = texts_of(pairs, sets)
-    closest = pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a"))
-    links = stored(confirmed(closest, texts), "links")
+    found = stored(neighbours(sorted_by(different, DEPTH), DEPTH), "neighbours")
+    pairs = found.where("b is not null")
+    closest = stored(pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a")), "pairs")
+    links = stored(confirmed(closest, texts_of(closest, sets)), "links")
     members = stored(connected_components(links), "members")
-    links = stored(confirmed(not_joined(pairs, members), texts).union(links), "links")
+    crowded = different.join(found.where("b is null").select(F.col("a").alias("set_key")), "set_key", "left_semi")
+    crowded = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    deeper = neighbours(sorted_by(crowded, DEEPER, COMBINATIONS), DEEPER).where("b is not null")
+    more = stored(likely_links(not_joined(pairs, members).select("a", "b").union(deeper.select("a", "b")).distinct(), different), "pairs")
+    links = stored(confirmed(more, texts_of(more, sets)).union(links), "links")
     members = stored(connected_components(links), "members")
     members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))

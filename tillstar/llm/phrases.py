@@ -190,8 +190,10 @@ def collocations(docs: DataFrame, least: int = 10, part_percent: int = 50, top:
     languages = words.groupBy("lang").agg(F.sum("n").alias("n"))
     found = twos.union(threes).select("a", "phrase", F.col("n").alias("f"), F.array_min("cuts").alias("cut"))
     found = found.join(known.select(F.col("word").alias("a"), "lang"), "a").select("lang", "phrase", F.col("f").alias("a"), "cut.l", "cut.r", "cut.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    best = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    # The best of each part of a language first, so that no task sorts all phrases of one.
+    parts = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64))).withColumn("rank", best("lang", "part")).where(F.col("rank") <= top)
+    ranked = parts.withColumn("rank", best("lang")).where(F.col("rank") <= top)
     return ranked.join(languages, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
