@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
@@ -33,6 +33,8 @@ NEIGHBOURS = 3
 COMBINATIONS, DEEPER = 4, 12
 #: Pairs that share fewer of all minima aren't links: at a similarity of 0.75 the share is below that once in some 30,000 pairs.
 LEAST_SHARED = 0.6
+#: Pairs of each set that are compared first. What they join needs no more comparisons.
+CLOSEST = 2
 _MINIMA = TREES * DEPTH
 _SEEDS = mixed(np.arange(1, _MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -123,16 +125,19 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
 
 
 def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets (set_key, minima) that share enough of all minima."""
+    """(a, b, close): the pairs of sets (set_key, minima) that share enough of all minima; ``close`` marks those that share most with either end."""
 
-    @F.pandas_udf("boolean")
-    def likely(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("double")
+    def share(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
             equal = np.frombuffer(b"".join(left), np.uint16) == np.frombuffer(b"".join(right), np.uint16)
-            yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1) >= LEAST_SHARED)
+            yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1))
 
     side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(likely("left", "right")).select("a", "b")
+    shares = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", share("left", "right").alias("share"))
+    place = lambda end: F.row_number().over(Window.partitionBy(end).orderBy(F.desc("share"), "a", "b"))
+    likely = stored(shares, "shares").where(F.col("share") >= LEAST_SHARED)
+    return likely.select("a", "b", place("a").alias("of_a"), place("b").alias("of_b")).select("a", "b", (F.least("of_a", "of_b") <= CLOSEST).alias("close"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFrame:
@@ -167,8 +172,8 @@ def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
-    Candidates are confirmed in two rounds: first each set's closest neighbour, then only pairs that the first round hasn't joined. Those include
-    what the deeper trees find for sets of crowded regions.
+    Candidates are confirmed in three rounds: first each set's closest neighbour, then the closest of what the deeper trees find for sets of crowded
+    regions, then all others. Each round leaves out pairs that those before have joined.
     """
     sets = signed.where("set_key is not null")
     different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
@@ -181,8 +186,10 @@ def first_rows(signed: DataFrame) -> DataFrame:
     crowded = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     deeper = neighbours(sorted_by(crowded, DEEPER, COMBINATIONS), DEEPER).where("b is not null")
     more = stored(likely_links(not_joined(pairs, members).select("a", "b").union(deeper.select("a", "b")).distinct(), different), "pairs")
-    links = stored(confirmed(more, texts_of(more, sets)).union(links), "links")
-    members = stored(connected_components(links), "members")
+    for part in (more.where("close"), more.where("not close")):
+        left = stored(not_joined(part, members).select("a", "b"), "pairs")
+        links = stored(confirmed(left, texts_of(left, sets)).union(links), "links")
+        members = stored(connected_components(links), "members")
     members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
     first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
