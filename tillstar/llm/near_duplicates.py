@@ -29,8 +29,10 @@ LEAST_DEPTH = 3
 NEIGHBOURS = 3
 
 
-#: How many more ways to combine the minima crowded regions are sorted by, and the minima of each signature then.
-COMBINATIONS, DEEPER = 4, 12
+#: More ways to combine the minima, by which crowded regions are sorted: the first joins most of a region, so the others find few pairs across components.
+COMBINATIONS = range(1), range(1, 4)
+#: The minima of each signature then.
+DEEPER = 12
 #: Pairs that share fewer of all minima aren't links: at a similarity of 0.75 the share is below that once in some 30,000 pairs.
 LEAST_SHARED = 0.6
 #: Pairs of each set that are compared first. What they join needs no more comparisons.
@@ -73,13 +75,12 @@ def with_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest, signed("text").alias("s")).select("doc_id", "text", "rest", "s.*")
 
 
-def sorted_by(sets: DataFrame, depth: int, combinations: int = 0) -> DataFrame:
+def sorted_by(sets: DataFrame, depth: int, combinations: range | None = None) -> DataFrame:
     """The sets (set_key, n_shingles, minima, ...) once for each ``tree``, whose ``signature`` has ``depth`` minima.
 
-    The trees share all minima out among them, or do so in several random ways.
+    The trees share all minima out among them, or do so in a random way for each of ``combinations``.
     """
-    rng = np.random.default_rng(1)
-    order = np.concatenate([rng.permutation(_MINIMA) for _ in range(combinations)]) if combinations else np.arange(_MINIMA)
+    order = np.concatenate([np.random.default_rng(i).permutation(_MINIMA) for i in combinations]) if combinations else np.arange(_MINIMA)
 
     @F.pandas_udf("array<binary>")
     def trees(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -172,8 +173,8 @@ def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
-    Candidates are confirmed in three rounds: first each set's closest neighbour, then the closest of what the deeper trees find for sets of crowded
-    regions, then all others. Each round leaves out pairs that those before have joined.
+    Candidates are confirmed in three rounds: each set's closest neighbour, the closest of what a few deeper trees find for sets of crowded regions,
+    and all others, with those of the remaining deeper trees. Each round leaves out pairs that those before have joined.
     """
     sets = signed.where("set_key is not null")
     different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
@@ -182,14 +183,21 @@ def first_rows(signed: DataFrame) -> DataFrame:
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a")), "pairs")
     links = stored(confirmed(closest, texts_of(closest, sets)), "links")
     members = stored(connected_components(links), "members")
-    crowded = different.join(found.where("b is null").select(F.col("a").alias("set_key")), "set_key", "left_semi")
-    crowded = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    deeper = neighbours(sorted_by(crowded, DEEPER, COMBINATIONS), DEEPER).where("b is not null")
-    more = stored(likely_links(not_joined(pairs, members).select("a", "b").union(deeper.select("a", "b")).distinct(), different), "pairs")
-    for part in (more.where("close"), more.where("not close")):
-        left = stored(not_joined(part, members).select("a", "b"), "pairs")
-        links = stored(confirmed(left, texts_of(left, sets)).union(links), "links")
-        members = stored(connected_components(links), "members")
+    crowded = stored(different.join(found.where("b is null").select(F.col("a").alias("set_key")), "set_key", "left_semi"), "crowded")
+
+    def across(combinations: range) -> DataFrame:
+        placed = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER).where("b is not null").select("a", "b")
+
+    few, others = COMBINATIONS
+    near = stored(likely_links(not_joined(pairs, members).select("a", "b").union(across(few)).distinct(), different), "pairs")
+    closest = stored(near.where("close").select("a", "b"), "pairs")
+    links = stored(confirmed(closest, texts_of(closest, sets)).union(links), "links")
+    members = stored(connected_components(links), "members")
+    far = likely_links(across(others).join(near, ["a", "b"], "left_anti"), different).select("a", "b")
+    left = stored(not_joined(near.where("not close").select("a", "b").union(far), members).select("a", "b"), "pairs")
+    links = stored(confirmed(left, texts_of(left, sets)).union(links), "links")
+    members = stored(connected_components(links), "members")
     members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
     first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
