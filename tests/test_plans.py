@@ -9,7 +9,7 @@ import pytest
 from tillstar import jobs
 
 # Jobs that write output or run streams; their plans are checked through the reports they build.
-WRITING = {"stage_sources", "csv_export", "warehouse_rebuild", "session_kpis_stream", "order_sales_stream", "load_csv_extract", "published_dashboard", "apply_delivery"}
+WRITING = {"stage_sources", "csv_export", "warehouse_rebuild", "session_kpis_stream", "order_sales_stream", "load_csv_extract", "published_dashboard", "apply_delivery", "order_status_history"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 # Joins that pair rows without an equality key.
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")

@@ -91,6 +91,8 @@ def is_blank(text: Column) -> Column:
 # as the no-break space.
 WHITE_ONLY = r"^[\s\p{Z}]*$"
 WHITE_RUN = r"[\s\p{Z}]+"
+#: Blanks, tabs, line breaks and no-break spaces at either end.
+OUTER_WHITE = r"^[\s\x{A0}\x{2007}\x{202F}]+|[\s\x{A0}\x{2007}\x{202F}]+$"
 
 
 def normalize_text(text: Column) -> Column:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT_CONFIG
-from tillstar.plans import cleaning, customers, forecast, kpis, marts, pipeline, quality, reconcile, refresh, rules, serving
+from tillstar.plans import cleaning, customers, forecast, kpis, lifecycle, marts, pipeline, quality, reconcile, refresh, rules, serving
 from tillstar.plans.star import Star
 from tillstar.session import work_folder
 from tillstar.sources.catalog import SourceTables
@@ -222,7 +222,28 @@ STATUS_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
 def status_as_of(spark: SparkSession, source_folder: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
     """Order, payment and shipment statuses as they stood at ``as_of``."""
     st = star(spark, source_folder)
-    return rules.status_as_of(st.src, as_of, st.cfg, spark.read.parquet(f"{source_folder}/order_event.parquet"))
+    return rules.status_as_of(st.src, as_of, st.cfg, st.src.optional("order_event"))
+
+
+def order_status_history(spark: SparkSession, source_folder: str, out: str | None = None) -> DataFrame:
+    """Every status that orders have held, stored as a table from which ``lifecycle.statuses_from_history`` reads any moment."""
+    history = lifecycle.order_status_history(_sources(spark, source_folder), DEFAULT_CONFIG)
+    return published(history, pipeline.output_root(spark, out), "order_status_history")
+
+
+def delay_notices(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Whom to write to about a late parcel, and when."""
+    return lifecycle.delay_notices(_sources(spark, source_folder), DEFAULT_CONFIG)
+
+
+def failed_payment_recovery(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Orders with a failed payment that were saved or lost, per payment method."""
+    return lifecycle.failed_payment_recovery(_sources(spark, source_folder))
+
+
+def sales_ledger(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Monthly sales, reversals and tax due per channel, as posted."""
+    return lifecycle.sales_ledger(_sources(spark, source_folder), DEFAULT_CONFIG)
 
 
 def retail_calendar(spark: SparkSession, source_folder: str) -> DataFrame:

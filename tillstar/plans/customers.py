@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT_CONFIG, TRAFFIC_SOURCES, WarehouseConfig
-from tillstar.functions.columns import double_ratio, minute_number, ratio
+from tillstar.functions.columns import OUTER_WHITE, double_ratio, minute_number, ratio
 from tillstar.plans.quality import first_by_id
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.catalog import SourceTables
@@ -19,8 +19,6 @@ from tillstar.streaming.ingest import latest_orders
 
 RANGES = 200
 LATE_DAYS = 7
-#: White space at the ends of an e-mail address, no-break spaces included.
-_ENDS = r"^[\s\x{A0}\x{2007}\x{202F}]+|[\s\x{A0}\x{2007}\x{202F}]+$"
 
 
 def sales(src: SourceTables) -> DataFrame:
@@ -67,7 +65,7 @@ def merge_customers(src: SourceTables) -> DataFrame:
 
     Accounts without an address stay alone. ``person_id`` is the smallest account id.
     """
-    email = F.lower(F.regexp_replace("email", _ENDS, ""))
+    email = F.lower(F.regexp_replace("email", OUTER_WHITE, ""))
     alone = F.when(F.coalesce(email, F.lit("")) == "", F.col("customer_id"))
     bought = sales(src).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_amount"))
     accounts = src.shopper.select("customer_id", "created_at", email.alias("_email"), alone.alias("_alone")).join(bought, "customer_id", "left")

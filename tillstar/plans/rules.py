@@ -85,7 +85,8 @@ def _at_ten(d: Column) -> Column:
     return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(10), F.lit(0), F.lit(0))
 
 
-def _ts(value: dt.datetime) -> Column:
+def wall_clock(value: dt.datetime) -> Column:
+    """A literal time without a time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
@@ -100,7 +101,7 @@ def survey_schedule(src: SourceTables, cfg: WarehouseConfig) -> DataFrame:
     survey = F.when(F.col("_shipped").isNotNull(), _at_ten(F.date_add(F.to_date("delivered_at"), 7))).otherwise(
         _at_ten(F.date_add(F.to_date("_ordered"), 1))
     )
-    return j.select("order_id", survey.alias("survey_at")).where(F.col("survey_at").isNotNull() & (F.col("survey_at") <= _ts(cfg.cutoff)))
+    return j.select("order_id", survey.alias("survey_at")).where(F.col("survey_at").isNotNull() & (F.col("survey_at") <= wall_clock(cfg.cutoff)))
 
 
 def price_orders(src: SourceTables, cfg: WarehouseConfig, small=None) -> DataFrame:
@@ -145,46 +146,54 @@ def status_rank(status: Column) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def status_as_of(src: SourceTables, as_of: dt.datetime, cfg: WarehouseConfig, events: DataFrame | None = None) -> DataFrame:
-    """Order, payment and shipment status of each order as they stood at ``as_of``.
+#: What an event of each type times.
+EVENT_TIMES = {"PAYMENT_FAILED": "failed_at", "CANCELLED": "cancelled_at", "REFUNDED": "refunded_at"}
+
+
+def order_moments(src: SourceTables, cfg: WarehouseConfig, events: DataFrame | None = None) -> DataFrame:
+    """One row per order: its last known statuses, and when it was placed, paid, shipped, delivered, cancelled and refunded.
 
-    ``events`` (order_id, event_type, occurred_at) says when payments failed and orders were cancelled or refunded. What it lacks is
-    placed at the order time for failures and cancellations and at the extract's cut-off for refunds. Later
-    events are masked: an order not yet placed is absent, one not yet paid is CREATED with a PENDING payment and no shipment. A paid order that ships is
-    FULFILLED on delivery; one that never ships was carried out, so it is FULFILLED when paid. At the extract's own cut-off the
-    stored statuses come back, where rows are consistent.
+    ``events`` (order_id, event_type, occurred_at) says when payments failed and orders were cancelled or refunded. Times after the
+    extract's cut-off count as missing.
     """
-    t = _ts(as_of)
     ranked = src.sales_order.select("order_id", "order_date", "status").withColumn("_rank", status_rank(F.col("status")))
-    order = ranked.groupBy("order_id").agg(F.max(F.struct("_rank", "order_date", "status")).alias("_o")).select(
-        "order_id", F.col("_o.order_date").alias("order_date"), F.col("_o.status").alias("final")
-    )
+    order = ranked.groupBy("order_id").agg(F.min("order_date").alias("placed_at"), F.max(F.struct("_rank", "order_date", "status")).alias("_o"))
     # The last payment that didn't fail decides; a failed one only if there is no other.
-    pay = src.payment.withColumn("_good", F.col("status") != "FAILED").groupBy("order_id").agg(
-        F.max(F.struct("_good", "payment_id", "status", "paid_at")).alias("_p")
-    ).select("order_id", F.col("_p.status").alias("pay_final"), F.col("_p.paid_at").alias("paid_at"))
-    ship = first_by_id(src.shipment, "order_id", "shipment_id", ["status", "shipped_at", "delivered_at"]).select(
-        "order_id", F.col("status").alias("ship_final"), "shipped_at", "delivered_at"
-    )
-    joined = order.where(F.col("order_date") <= t).join(pay, "order_id", "left").join(ship, "order_id", "left")
-    kinds = {"PAYMENT_FAILED": "failed_at", "CANCELLED": "cancelled_at", "REFUNDED": "refunded_at"}
+    pay = src.payment.withColumn("_good", F.col("status") != "FAILED").groupBy("order_id").agg(F.max(F.struct("_good", "payment_id", "status", "paid_at")).alias("_p"))
+    ship = first_by_id(src.shipment, "order_id", "shipment_id", ["status", "shipped_at", "delivered_at"]).withColumnRenamed("status", "ship_final")
     if events is None:
-        joined = joined.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in kinds.values()})
-    else:
-        times = [F.min(F.when(F.col("event_type") == k, F.col("occurred_at"))).alias(c) for k, c in kinds.items()]
-        joined = joined.join(events.groupBy("order_id").agg(*times), "order_id", "left")
+        events = src.spark.createDataFrame([], "order_id long, event_type string, occurred_at timestamp_ntz")
+    known = lambda c: F.when(F.col(c) <= wall_clock(cfg.cutoff), F.col(c))
+    times = [F.min(F.when(F.col("event_type") == kind, known("occurred_at"))).alias(c) for kind, c in EVENT_TIMES.items()]
+    joined = order.join(pay, "order_id", "left").join(ship, "order_id", "left").join(events.groupBy("order_id").agg(*times), "order_id", "left")
+    return joined.select(
+        "order_id", "placed_at", F.col("_o.status").alias("final"), F.col("_p.status").alias("pay_final"), "ship_final",
+        known("_p.paid_at").alias("paid_at"), known("shipped_at").alias("shipped_at"), known("delivered_at").alias("delivered_at"), *EVENT_TIMES.values(),
+    )
+
+
+def statuses_at(t: Column, cfg: WarehouseConfig) -> list[Column]:
+    """order_status, payment_status and shipment_status of ``order_moments`` at ``t``, a time from ``placed_at`` on.
+
+    Failures and cancellations without a known time count from the order's own, refunds from the extract's cut-off. An order not yet paid is
+    CREATED with a PENDING payment and no shipment. A paid order that ships is FULFILLED on delivery; one that never ships was carried out,
+    so it is FULFILLED when paid. At the cut-off the stored statuses come back, where rows are consistent.
+    """
     by = lambda c: F.coalesce(F.col(c) <= t, F.lit(False))
-    refund_time = F.coalesce("refunded_at", "cancelled_at", F.lit(_ts(cfg.cutoff)))
-    refunded = F.col("final").isin("REFUNDED") & (refund_time <= t)
-    failed = (F.col("pay_final") == "FAILED") & (F.coalesce("failed_at", "order_date") <= t)
-    cancelled = (F.col("final") == "CANCELLED") & (F.coalesce("cancelled_at", "failed_at", "order_date") <= t)
+    refund_time = F.coalesce("refunded_at", "cancelled_at", wall_clock(cfg.cutoff))
+    refunded = (F.col("final") == "REFUNDED") & (refund_time <= t)
+    failed = (F.col("pay_final") == "FAILED") & (F.coalesce("failed_at", "placed_at") <= t)
+    cancelled = (F.col("final") == "CANCELLED") & (F.coalesce("cancelled_at", "failed_at", "placed_at") <= t)
     paid = by("paid_at")
     carried_out = F.col("final").isin("FULFILLED", "REFUNDED") & F.col("ship_final").isNull()
-    order_status = (
-        F.when(refunded, "REFUNDED").when(cancelled, "CANCELLED").when(paid & (by("delivered_at") | carried_out), "FULFILLED").when(paid, "PAID").otherwise("CREATED")
-    )
-    payment_status = F.when(failed, "FAILED").when((F.col("pay_final") == "REFUNDED") & (refund_time <= t), "REFUNDED").when(paid, "PAID").otherwise("PENDING")
-    shipment_status = F.when(F.col("ship_final").isNotNull() & paid, F.when((F.col("ship_final") == "CANCELLED") & cancelled, "CANCELLED").when(by("delivered_at"), "DELIVERED").when(by("shipped_at"), "SHIPPED").otherwise("READY"))
-    return joined.select(
-        "order_id", F.lit(t).alias("as_of"), order_status.alias("order_status"), payment_status.alias("payment_status"), shipment_status.alias("shipment_status")
-    )
+    order = F.when(refunded, "REFUNDED").when(cancelled, "CANCELLED").when(paid & (by("delivered_at") | carried_out), "FULFILLED").when(paid, "PAID").otherwise("CREATED")
+    payment = F.when(failed, "FAILED").when((F.col("pay_final") == "REFUNDED") & (refund_time <= t), "REFUNDED").when(paid, "PAID").otherwise("PENDING")
+    sent = F.when((F.col("ship_final") == "CANCELLED") & cancelled, "CANCELLED").when(by("delivered_at"), "DELIVERED").when(by("shipped_at"), "SHIPPED").otherwise("READY")
+    shipment = F.when(F.col("ship_final").isNotNull() & paid, sent)
+    return [order.alias("order_status"), payment.alias("payment_status"), shipment.alias("shipment_status")]
+
+
+def status_as_of(src: SourceTables, as_of: dt.datetime, cfg: WarehouseConfig, events: DataFrame | None = None) -> DataFrame:
+    """Order, payment and shipment status of each order as they stood at ``as_of``. Orders placed later are absent."""
+    t = wall_clock(as_of)
+    return order_moments(src, cfg, events).where(F.col("placed_at") <= t).select("order_id", t.alias("as_of"), *statuses_at(t, cfg))

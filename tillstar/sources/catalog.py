@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.schemas import SOURCE_TABLES, source_schema
+from tillstar.sources.schemas import SOURCE_DDL, SOURCE_TABLES, source_schema
 
 
 def table_path(folder: str, name: str, fmt: str) -> str:
@@ -112,13 +112,13 @@ class SourceTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if name not in SOURCE_TABLES:
+            if name not in SOURCE_DDL:
                 raise KeyError(name)
             self._tables[name] = read_table(self.spark, self.folder, name, self.fmt)
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCE_TABLES:
+        if name.startswith("_") or name not in SOURCE_DDL:
             raise AttributeError(name)
         return self[name]
 
@@ -128,6 +128,11 @@ class SourceTables:
             return None
         return stored_bytes(self.spark, table_path(self.folder, name, self.fmt))
 
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that the extract may lack, or None."""
+        found = name in self._tables or bool(self.folder) and path_exists(self.spark, table_path(self.folder, name, self.fmt))
+        return self[name] if found else None
+
     def names(self) -> tuple:
         return SOURCE_TABLES
 

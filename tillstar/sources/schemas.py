@@ -49,9 +49,12 @@ SOURCE_DDL = {
         "nps_id bigint, customer_id bigint, channel_id bigint, score smallint, comment string, "
         "responded_at timestamp_ntz"
     ),
+    "order_event": "event_id bigint, order_id bigint, event_type string, occurred_at timestamp_ntz",
 }
 
-SOURCE_TABLES = tuple(SOURCE_DDL)
+#: Only the order lifecycle reads the events; an extract may lack them.
+OPTIONAL_TABLES = ("order_event",)
+SOURCE_TABLES = tuple(name for name in SOURCE_DDL if name not in OPTIONAL_TABLES)
 
 
 def source_schema(name: str) -> StructType:
