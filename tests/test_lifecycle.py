@@ -10,7 +10,7 @@ from tillstar import jobs
 from tillstar.config import DEFAULT_CONFIG
 from tillstar.plans import rules
 from tillstar.plans.lifecycle import STATUSES, statuses_from_history
-from tillstar.sources.catalog import SourceTables
+from tillstar.sources.catalog import SourceTables, write_csv_sources
 
 T = dt.datetime
 
@@ -46,3 +46,11 @@ def test_notices_go_to_orders_still_on_their_way(spark, scale):
         statuses = {r.order_id: r.order_status for r in rules.status_as_of(src, moment, DEFAULT_CONFIG, src.order_event).collect()}
         placed = {r.order_id for r in src.sales_order.groupBy("order_id").agg({"order_date": "min"}).toDF("order_id", "at").collect() if r["at"] == moment - dt.timedelta(days=7)}
         assert {i for i in placed if statuses[i] == "PAID"} == {i for i, r in notices.items() if r.notice_at == moment}
+
+
+def test_statuses_of_a_csv_extract(spark, tmp_path):
+    src = SourceTables(spark, data_dir("sf0.001"))
+    write_csv_sources({name: src[name] for name in ("sales_order", "payment", "shipment", "order_event")}, str(tmp_path))
+    expected = jobs.status_as_of(spark, src.folder).collect()
+    ok, message = same_rows(jobs.status_as_of(spark, str(tmp_path)).collect(), expected)
+    assert ok, message
