@@ -30,7 +30,7 @@ NEIGHBOURS = 3
 
 
 #: More ways to combine the minima, by which crowded regions are sorted: the first joins most of a region, so the others find few pairs across components.
-COMBINATIONS = range(1), range(1, 4)
+COMBINATIONS = range(2), range(2, 8)
 #: The minima of each signature then.
 DEEPER = 12
 #: Pairs that share fewer of all minima aren't links: at a similarity of 0.75 the share is below that once in some 30,000 pairs.
@@ -94,8 +94,9 @@ def sorted_by(sets: DataFrame, depth: int, combinations: range | None = None) ->
 def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
 
-    If the sets have a ``component``, only neighbours in different ones count. A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. The orders are cut into
-    ranges, so that many equal signatures don't meet in one task. Neighbours on either side of a cut are missed in that tree alone.
+    If the sets have a ``component``, only neighbours in different ones count. A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. There
+    only sets right next to each other, which share the longest prefixes, are paired. The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either
+    side of a cut are missed in that tree alone.
     """
     rows = signed.withColumn("tie", F.xxhash64("set_key", "signature"))
     order = ("tree", "signature", "tie")
@@ -109,22 +110,39 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
                 continue
             signature = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, depth)
             tree, n, key = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy(), rows["set_key"].to_numpy()
-            for gap in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            crowded = np.zeros(len(rows), bool)
+            for gap in range(min(NEIGHBOURS, len(rows) - 1), 0, -1):
                 common = np.minimum.accumulate(signature[gap:] == signature[:-gap], axis=1).sum(axis=1)
                 near = (common >= LEAST_DEPTH) & (tree[gap:] == tree[:-gap])
+                if gap == NEIGHBOURS:
+                    crowded[gap:] |= near
+                    crowded[:-gap] |= near
+                    yield pd.DataFrame({"a": np.unique(key[crowded]), "b": None, "depth": 0})
+                elif gap > 1:
+                    near &= ~(crowded[gap:] & crowded[:-gap])
                 small, large = np.minimum(n[gap:], n[:-gap]), np.maximum(n[gap:], n[:-gap])
                 apart = rows["component"].to_numpy()[gap:] != rows["component"].to_numpy()[:-gap] if "component" in rows else True
-                at = np.flatnonzero(near & (100 * small >= 75 * large) & apart)
+                at = np.flatnonzero(near & (100 * small >= 75 * large) & apart & (gap < NEIGHBOURS))
                 yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at]})
-                if gap == NEIGHBOURS:
-                    crowded = np.unique(np.concatenate([np.flatnonzero(near), np.flatnonzero(near) + gap]))
-                    yield pd.DataFrame({"a": key[crowded], "b": None, "depth": 0})
 
     found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a binary, b binary, depth int")
     ends = [F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")]
     return found.select(*ends, "depth").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
+def ends_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that are an end of a pair, and a few others: enough to join instead of all.
+
+    The ends' hashes are bits of a map of 16 MB, whatever their number, which every task gets. So rows that no pair needs aren't shuffled.
+    """
+    bit = F.xxhash64("set_key")
+    chunk, place = F.shiftright(bit, 15).bitwiseAND(4095), bit.bitwiseAND(2**15 - 1)
+    bits = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy(chunk.alias("chunk")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.bit_get(byte, place.bitwiseAND(7).cast("int")) == 1
+    return sets.withColumn("chunk", chunk).join(F.broadcast(bits), "chunk").where(held).select(*sets.columns)
+
+
 def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, close): the pairs of sets (set_key, minima) that share enough of all minima; ``close`` marks those that share most with either end."""
 
@@ -134,6 +152,8 @@ def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             equal = np.frombuffer(b"".join(left), np.uint16) == np.frombuffer(b"".join(right), np.uint16)
             yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1))
 
+    pairs = stored(pairs, "pairs")
+    sets = ends_of(pairs, sets)
     side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
     shares = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", share("left", "right").alias("share"))
     place = lambda end: F.row_number().over(Window.partitionBy(end).orderBy(F.desc("share"), "a", "b"))
@@ -161,7 +181,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
 def texts_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_key, text) for the ends of the pairs."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    return stored(sets.join(needed, "set_key", "left_semi").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    return stored(ends_of(pairs, sets.select("set_key", "text")).join(needed, "set_key", "left_semi").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
 
 
 def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
