@@ -36,6 +36,10 @@ def test_scores_of_held_out_documents(spark):
 
 def test_isotonic_curve_rises():
     rng = np.random.default_rng(1)
-    raw = rng.normal(size=500)
-    x, y = isotonic(raw, (raw + rng.normal(size=500) > 0).astype(float))
-    assert (np.diff(x) > 0).all() and (np.diff(y) >= -0.05).all() and 0 <= y.min() and y.max() <= 1
+    raw = np.round(rng.normal(size=2000), 2)  # many rows share a score
+    label = (raw + rng.normal(size=2000) > 0).astype(float)
+    x, y = isotonic(raw, label)
+    assert (np.diff(x) > 0).all() and (np.diff(y) > 0).all() and 0 < y.min() and y.max() < 1
+    assert isotonic(np.zeros(4), np.array([0.0, 1, 1, 0]))[1].tolist() == [0.5]
+    order = rng.permutation(2000)
+    assert np.allclose(isotonic(raw[order], label[order]), (x, y))

@@ -75,16 +75,20 @@ class QualityModel:
 
 
 def isotonic(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The closest non-decreasing curve through the labels ordered by ``raw``: neighbours out of order are pooled."""
-    order = np.argsort(raw, kind="stable")
+    """The closest non-decreasing curve through the labels ordered by ``raw``: neighbours out of order are pooled.
+
+    Rows with equal ``raw`` count as one point. The whole curve is drawn towards the mean label by the weight of one row, so no probability is 0 or 1.
+    """
+    points, at = np.unique(raw, return_inverse=True)
+    rows = np.bincount(at)
     blocks: list[list[float]] = []  # sum of labels, rows, sum of raw
-    for r, y in zip(raw[order], label[order]):
-        blocks.append([y, 1, r])
+    for block in zip(np.bincount(at, label), rows, points * rows):
+        blocks.append([*block])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
     y, n, r = np.array(blocks).T
-    return r / n, (y + 0.5 * y.sum() / n.sum()) / (n + 0.5)
+    return r / n, (y / n * len(label) + label.mean()) / (len(label) + 1)
 
 
 def fit(labelled: DataFrame, max_rows: int = 40_000, dimensions: int = 256, width: float = 3.0, ridge: float = 1e-3, seed: int = 7) -> QualityModel | None:
