@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from tillstar.llm import benchmark_leaks
 from tillstar.llm.benchmark_leaks import ItemIndex, find_leaks, without_leaks
 from tillstar.llm.one_bit_search import nearest
 
@@ -50,7 +51,7 @@ def test_index_finds_all_above_the_threshold():
         assert {i for i, _ in index.search(terms)} == {i for i, s in score.items() if s >= 0.3}
 
 
-def test_leaks(spark):
+def test_leaks(spark, monkeypatch):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6)))
     text = lambda n: " ".join(word() for _ in range(n))
@@ -65,6 +66,10 @@ def test_leaks(spark):
     items = spark.createDataFrame([(*i, 0.0) for i in items], "item_id long, text string, score double")
     found = find_leaks(docs, items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == planted and len(found) == len(planted)
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 16)  # several indexes find the same, with the same scores
+    rounded = lambda rows: {(*r[:2], *(round(x, 9) for x in r[2:])) for r in rows}
+    assert rounded(find_leaks(docs, items).collect()) == rounded(found)
+    monkeypatch.undo()
     left = without_leaks(docs, items)
     assert left.columns == docs.columns and left.where("doc_id between 200 and 299").count() == 0 and left.count() == docs.count() - 62
     mixed = spark.createDataFrame([(1, "a clean text"), (1, items.first().text)], "doc_id long, text string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,11 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.stored import stored
 from tillstar.llm.words import shingles, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCKS = 32
-#: Items in one index. Larger benchmarks are searched in as many parts as needed.
+#: Items in one index. Larger benchmarks are searched in as many parts as needed; scores don't depend on it.
 INDEX_ITEMS = 20_000
 GROUP_CHARS = 1 << 20
 RUN = 3
@@ -35,20 +37,31 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[:at], text[at:]) if at > 1 else (text, text)
 
 
+@dataclass
+class ItemTotals:
+    """What scores need to know of all test items, whichever index holds them: their number, mean and largest length in words, and the items of each word."""
+
+    items: int
+    mean_length: float
+    longest: int
+    frequency: dict[int, int]
+
+
 class ItemIndex:
     """Postings of test items. Weights are BM25 shares: those of an item's own words add up to 1.
 
     ``common`` terms are left out of the first bounds; ``common_most`` is what they can add at most in each block.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, totals: ItemTotals | None = None):
         self.threshold, self.ids = threshold, [i for i, _ in items]
         words, starts = word_hashes([t for _, t in items], split_at_signs=True)
         each = [Counter(words[a:b].tolist()) for a, b in zip(starts, starts[1:])]
         lengths = np.diff(starts)
-        self.longest = int(lengths.max(initial=1))
         frequency = Counter(w for c in each for w in c)
-        idf = {w: np.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
+        totals = totals or ItemTotals(len(items), max(lengths.mean(), 1), int(lengths.max(initial=1)), frequency)
+        self.longest = totals.longest
+        idf = {w: np.log(1 + (totals.items - (n := totals.frequency[w]) + 0.5) / (n + 0.5)) for w in frequency}
         self.terms = np.array(sorted(frequency), np.uint64)
         number = {w: k for k, w in enumerate(self.terms.tolist())}
         self.items: list[list[int]] = [[] for _ in number]
@@ -56,7 +69,7 @@ class ItemIndex:
         self.block_size = -(-len(items) // BLOCKS)
         self.block_most = np.zeros((len(number), BLOCKS), np.float32)
         for i, counts in enumerate(each):
-            norm = K1 * (1 - B + B * lengths[i] / max(lengths.mean(), 1))
+            norm = K1 * (1 - B + B * lengths[i] / totals.mean_length)
             score = {w: idf[w] * n * (K1 + 1) / (n + norm) for w, n in counts.items()}
             whole = sum(score.values())
             for w, s in score.items():
@@ -151,12 +164,25 @@ class ItemIndex:
 
 
 def item_indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
-    """Indexes that together hold all usable items."""
+    """Indexes that together hold all items with words. Lengths and frequencies are those of all items, so any split finds the same with the same scores."""
+
+    @F.pandas_udf("array<long>")
+    def words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found, starts = word_hashes(list(texts), split_at_signs=True)
+            yield pd.Series([found[a:b].view(np.int64) for a, b in zip(starts, starts[1:])], dtype="object")
+
     usable = items.select("item_id", "text").where("text is not null and item_id is not null").distinct()
-    parts = max(1, -(-usable.count() // INDEX_ITEMS))
+    usable = stored(usable.select("item_id", "text", words("text").alias("words")).where("size(words) > 0"), "items")
+    n, mean, longest = usable.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    each_word = lambda rows: rows.select(F.explode(F.array_distinct("words")).alias("word"))
+    frequency = stored(each_word(usable).groupBy("word").count(), "frequency")
+    parts = max(1, -(-n // INDEX_ITEMS))
     for part in range(parts):
-        rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        yield ItemIndex([(r.item_id, r.text) for r in rows if any(c.isalnum() for c in r.text)], threshold)
+        rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        known = frequency.join(each_word(rows).distinct(), "word", "left_semi").collect()
+        totals = ItemTotals(n, mean or 1, longest or 1, {r["word"] % 2**64: r["count"] for r in known})
+        yield ItemIndex([(r.item_id, r.text) for r in rows.select("item_id", "text").orderBy("item_id", "text").collect()], threshold, totals)
 
 
 def leaks_in(text: Column, index: ItemIndex, least_overlap: float) -> Column:
