@@ -14,8 +14,8 @@ from tillstar.llm.bpe import Vocabulary, default_vocabulary, vocabulary
 KEPT_WORDS = 400_000
 
 
-def merge(symbols: list[int], vocab: Vocabulary) -> list[int]:
-    """Merge adjacent pairs, lowest rank first and leftmost among equals, until none is left.
+def merge_pairs(symbols: list[int], vocab: Vocabulary) -> tuple[list[int], int]:
+    """Merge adjacent pairs, lowest rank first and leftmost among equals, until none is left. Returns what stands in each place, -1 for nothing, and the number of merges.
 
     ``symbols`` becomes a linked list: ``after`` and ``before`` hold neighbours' places, and a merged pair stays in the left place.
     The heap holds rank and place in one number. An entry whose pair has changed since is skipped when popped.
@@ -24,12 +24,14 @@ def merge(symbols: list[int], vocab: Vocabulary) -> list[int]:
     symbols, after, before = [*symbols, -1], [*range(1, n + 1)], [*range(-1, n - 1)]
     heap = [r << 32 | i for i in range(n - 1) if (r := rank.get(symbols[i] << 32 | symbols[i + 1])) is not None]
     heapify(heap)
+    merges = 0
     while heap:
         top = heappop(heap)
         i, r = top & 0xFFFFFFFF, top >> 32
         if symbols[i] < 0 or symbols[j := after[i]] < 0 or rank.get(symbols[i] << 32 | symbols[j]) != r:
             continue
         symbols[i], symbols[j] = (s := vocab.merged[r]), -1
+        merges += 1
         after[i] = k = after[j]
         if k < n:
             before[k] = i
@@ -37,7 +39,12 @@ def merge(symbols: list[int], vocab: Vocabulary) -> list[int]:
                 heappush(heap, r << 32 | i)
         if (h := before[i]) >= 0 and (r := rank.get(symbols[h] << 32 | s)) is not None:
             heappush(heap, r << 32 | h)
-    return [s for s in symbols if s >= 0]
+    return symbols, merges
+
+
+def merge(symbols: list[int], vocab: Vocabulary) -> list[int]:
+    """The symbols that are left once all pairs are merged."""
+    return [s for s in merge_pairs(symbols, vocab)[0] if s >= 0]
 
 
 class WordCounts(dict):
@@ -47,7 +54,10 @@ class WordCounts(dict):
         self.vocab = vocab
 
     def count(self, word: str) -> int:
-        return 1 if word in self.vocab.special else len(merge([self.vocab.byte_ids[b] for b in word.encode()], self.vocab))
+        if word in self.vocab.special:
+            return 1
+        symbols = [self.vocab.byte_ids[b] for b in word.encode()]
+        return len(symbols) - merge_pairs(symbols, self.vocab)[1]
 
     def __missing__(self, word: str) -> int:
         if len(self) >= KEPT_WORDS:
