@@ -94,7 +94,7 @@ def sorted_by(sets: DataFrame, depth: int, combinations: range | None = None) ->
 def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
 
-    If the sets have a ``component``, only neighbours in different ones count. A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. There
+    If the sets have a ``component``, only neighbours in different ones count. Otherwise a row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. There
     only sets right next to each other, which share the longest prefixes, are paired. The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either
     side of a cut are missed in that tree alone.
     """
@@ -117,7 +117,8 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
                 if gap == NEIGHBOURS:
                     crowded[gap:] |= near
                     crowded[:-gap] |= near
-                    yield pd.DataFrame({"a": np.unique(key[crowded]), "b": None, "depth": 0})
+                    if "component" not in rows:
+                        yield pd.DataFrame({"a": np.unique(key[crowded]), "b": None, "depth": 0})
                 elif gap > 1:
                     near &= ~(crowded[gap:] & crowded[:-gap])
                 small, large = np.minimum(n[gap:], n[:-gap]), np.maximum(n[gap:], n[:-gap])
@@ -181,7 +182,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
 def texts_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_key, text) for the ends of the pairs."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    return stored(ends_of(pairs, sets.select("set_key", "text")).join(needed, "set_key", "left_semi").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    # An inner join: Spark would move a semi join before the map's filter and shuffle all texts.
+    return stored(ends_of(pairs, sets.select("set_key", "text")).join(needed, "set_key").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
 
 
 def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
