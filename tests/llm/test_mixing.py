@@ -52,3 +52,10 @@ def test_words_taken(spark, tmp_path):
 def test_empty_table(spark):
     places, pieces = mixing.mixture(spark.createDataFrame([], SCHEMA))
     assert places.isEmpty() and pieces.isEmpty()
+
+
+def test_slots_are_not_broadcast(spark):
+    pieces = mixing.mixture(spark.createDataFrame([(i, "a", "some words " * 200, 0) for i in range(50)], SCHEMA))[1]
+    assert pieces.collect()
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan.split("Initial Plan")[0] and "BroadcastHashJoin" not in plan.split("Initial Plan")[0]

@@ -86,9 +86,10 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def _counted_up(df: DataFrame, n: str, number: str) -> DataFrame:
-    """Each row ``n`` times, numbered from 0. Rows with a large ``n`` are spread over tasks first."""
+    """Each row ``n`` times, numbered from 0. Rows with a large ``n`` are spread over tasks first, whose number is given: by the few rows they read, Spark would merge them."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = df.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1, F.lit(AT_ONCE).cast("long"))))
-    return parts.repartition(*df.columns, "_from").withColumn(number, F.explode(F.sequence("_from", F.least(F.col("_from") + AT_ONCE, n) - 1))).drop("_from")
+    return parts.repartition(tasks, *df.columns, "_from").withColumn(number, F.explode(F.sequence("_from", F.least(F.col("_from") + AT_ONCE, n) - 1))).drop("_from")
 
 
 def placed(docs: DataFrame, seed: int) -> DataFrame:
@@ -145,7 +146,8 @@ def mixture(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[i
     pieces = pieces.select(
         "g", "block", "doc_id", "mark", "copy", (begin - F.col("start")).alias("first"), (F.least(end, (F.col("block") + 1) * block_words) - begin).alias("words"), (begin - F.col("block") * block_words).alias("at")
     )
-    return places.join(wanted, "g"), filled.join(pieces, ["g", "block"]).select("shard", "slot", "at", "g", "doc_id", "mark", "copy", "first", "words")
+    # Slots grow with the corpus, but come from a small table, by whose size Spark would choose to broadcast them.
+    return places.join(wanted, "g"), filled.hint("merge").join(pieces, ["g", "block"]).select("shard", "slot", "at", "g", "doc_id", "mark", "copy", "first", "words")
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
