@@ -84,3 +84,16 @@ def test_links_in_a_crowd(spark):
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert all(r.component_id in (r.doc_id, r.doc_id - r.doc_id % 2) for r in found)
     assert sum(r.kept for r in found) <= 202
+
+
+def test_copies_alike_only_to_their_original(spark):
+    # Each copy has seven words of its own, so it is 78 % alike to the original, but 62 % to the other copies.
+    rng, base = random.Random(5), [f"w{i}" for i in range(300)]
+    texts = [" ".join(base)]
+    for i in range(1, 800):
+        words = list(base)
+        for at in rng.sample(range(300), 7):
+            words[at] = f"e{i}x{at}"
+        texts.append(" ".join(words))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("kept").count() == 1

@@ -5,8 +5,9 @@ share from the start with a chance that grows with their similarity. Neighbours
 they are the candidates. This is linear in the documents, however many of them are alike.
 
 Where more sets than the nearest ones share a prefix, the region is crowded, and links could hide behind other sets. The sets of such regions are sorted
-again, by signatures of twice the depth that combine the same minima in other ways, to find neighbours in other components. All minima of a pair say
-whether it can be a link. Candidates that are left are confirmed on the full sets of their texts, and links are joined to components.
+again, by signatures of twice the depth that combine the same minima in other ways, to find neighbours in other components. In a large group of copies with
+edits of their own, most are alike only to those with few edits, which seldom stand next to them. So each set of a crowded region is also paired with the centre of
+its region: the set with most others close by. All minima of a pair say whether it can be a link. Candidates that are left are confirmed on the full sets of their texts, and links are joined to components.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ COMBINATIONS = range(2), range(2, 8)
 DEEPER = 12
 #: Pairs that share fewer of all minima aren't links: at a similarity of 0.75 the share is below that once in some 30,000 pairs.
 LEAST_SHARED = 0.6
+#: Sets of a crowded region that share so many minima from the start have a centre.
+CENTRES = 3, 6
+#: Pairs that share fewer of the two bits that a sketch has of each minimum aren't links either: four standard deviations below the mean at a similarity of 0.75.
+LEAST_SKETCH = 0.68
 #: Pairs of each set that are compared first. What they join needs no more comparisons.
 CLOSEST = 2
 _MINIMA = TREES * DEPTH
@@ -91,11 +96,32 @@ def sorted_by(sets: DataFrame, depth: int, combinations: range | None = None) ->
     return sets.select(*(c for c in sets.columns if c != "minima"), F.posexplode(trees("minima")).alias("tree", "signature"))
 
 
+def with_sketch(sets: DataFrame) -> DataFrame:
+    """Add ``sketch``: two bits of each minimum, first one of all, then the other."""
+
+    @F.pandas_udf("binary")
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for minima in batches:
+            last = (np.frombuffer(m, np.uint8)[1::2] for m in minima)
+            yield pd.Series([np.packbits([m & 1, m >> 1 & 1]).tobytes() for m in last], dtype="object")
+
+    return sets.withColumn("sketch", sketch("minima"))
+
+
+def centres(tree: np.ndarray, signature: np.ndarray, density: np.ndarray, shared: int) -> np.ndarray:
+    """For each of the sorted rows the place of the densest one among those that share the first ``shared`` minima."""
+    new = np.append(True, (tree[1:] != tree[:-1]) | (signature[1:, :shared] != signature[:-1, :shared]).any(axis=1))
+    run = np.cumsum(new) - 1
+    order = np.lexsort((density, run))
+    return order[np.append(np.flatnonzero(new)[1:], len(run)) - 1][run]
+
+
 def neighbours(signed: DataFrame, depth: int) -> DataFrame:
-    """(a, b, depth): sets that stand next to each other in a tree's order, with their longest common prefix.
+    """(a, b, depth, crowded): sets that stand next to each other in a tree's order, with their longest common prefix.
 
-    If the sets have a ``component``, only neighbours in different ones count. Otherwise a row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. There
-    only sets right next to each other, which share the longest prefixes, are paired. The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either
+    A row without ``b`` says that ``a`` stands in a crowded region: more than its nearest neighbours share LEAST_DEPTH minima with it. Its ``depth`` tells how many they share. There
+    only sets right next to each other, which share the longest prefixes, are paired, and ``crowded`` marks such pairs. If the sets have a ``component``, a ``density`` and a ``sketch``, they are
+    those of crowded regions: they are also paired with centres, and only pairs across components whose sketches are alike count. The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either
     side of a cut are missed in that tree alone.
     """
     rows = signed.withColumn("tie", F.xxhash64("set_key", "signature"))
@@ -110,25 +136,35 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
                 continue
             signature = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, depth)
             tree, n, key = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy(), rows["set_key"].to_numpy()
-            crowded = np.zeros(len(rows), bool)
+            crowded, close = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
+            large = lambda i, j: 100 * np.minimum(n[i], n[j]) >= 75 * np.maximum(n[i], n[j])
+            if "component" in rows:
+                component, bits = rows["component"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), 2, -1)
+                places = np.arange(len(rows))
+                for i, j in [(places[1:], places[:-1]), *((places, centres(tree, signature, rows["density"].to_numpy(), shared)) for shared in CENTRES)]:
+                    same = np.minimum.accumulate(signature[i] == signature[j], axis=1).sum(axis=1)
+                    fits = np.flatnonzero((same >= LEAST_DEPTH) & (tree[i] == tree[j]) & large(i, j) & (component[i] != component[j]))
+                    i, j, same = i[fits], j[fits], same[fits]
+                    differ = np.bitwise_count(np.bitwise_or.reduce(bits[i] ^ bits[j], axis=1)).sum(axis=1)
+                    fits = differ <= (1 - LEAST_SKETCH) * _MINIMA
+                    yield pd.DataFrame({"a": key[i[fits]], "b": key[j[fits]], "depth": same[fits], "crowded": True})
+                continue
             for gap in range(min(NEIGHBOURS, len(rows) - 1), 0, -1):
                 common = np.minimum.accumulate(signature[gap:] == signature[:-gap], axis=1).sum(axis=1)
                 near = (common >= LEAST_DEPTH) & (tree[gap:] == tree[:-gap])
                 if gap == NEIGHBOURS:
-                    crowded[gap:] |= near
-                    crowded[:-gap] |= near
-                    if "component" not in rows:
-                        yield pd.DataFrame({"a": np.unique(key[crowded]), "b": None, "depth": 0})
-                elif gap > 1:
-                    near &= ~(crowded[gap:] & crowded[:-gap])
-                small, large = np.minimum(n[gap:], n[:-gap]), np.maximum(n[gap:], n[:-gap])
-                apart = rows["component"].to_numpy()[gap:] != rows["component"].to_numpy()[:-gap] if "component" in rows else True
-                at = np.flatnonzero(near & (100 * small >= 75 * large) & apart & (gap < NEIGHBOURS))
-                yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at]})
-
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a binary, b binary, depth int")
+                    close[gap:] = common * near
+                    close[:-gap] = np.maximum(close[:-gap], common * near)
+                    crowded = close > 0
+                    yield pd.DataFrame({"a": key[crowded], "b": None, "depth": close[crowded], "crowded": True})
+                    continue
+                both = crowded[gap:] & crowded[:-gap]
+                at = np.flatnonzero(near & large(slice(gap, None), slice(None, -gap)) & ~(both & (gap > 1)))
+                yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at], "crowded": both[at]})
+
+    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a binary, b binary, depth int, crowded boolean")
     ends = [F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")]
-    return found.select(*ends, "depth").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    return found.select(*ends, "depth", "crowded").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"), F.min("crowded").alias("crowded"))
 
 
 def ends_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,14 +241,15 @@ def first_rows(signed: DataFrame) -> DataFrame:
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a")), "pairs")
     links = stored(confirmed(closest, texts_of(closest, sets)), "links")
     members = stored(connected_components(links), "members")
-    crowded = stored(different.join(found.where("b is null").select(F.col("a").alias("set_key")), "set_key", "left_semi"), "crowded")
+    density = found.where("b is null").select(F.col("a").alias("set_key"), F.col("depth").alias("density"))
+    crowded = stored(with_sketch(different.join(density, "set_key")), "crowded")
 
     def across(combinations: range) -> DataFrame:
         placed = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER).where("b is not null").select("a", "b")
+        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER).select("a", "b")
 
     few, others = COMBINATIONS
-    near = stored(likely_links(not_joined(pairs, members).select("a", "b").union(across(few)).distinct(), different), "pairs")
+    near = stored(likely_links(not_joined(pairs.where("not crowded"), members).select("a", "b").union(across(few)).distinct(), different), "pairs")
     closest = stored(near.where("close").select("a", "b"), "pairs")
     links = stored(confirmed(closest, texts_of(closest, sets)).union(links), "links")
     members = stored(connected_components(links), "members")
