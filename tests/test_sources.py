@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tests.compare import same_rows
 from tillstar import jobs
 from tillstar.sources.catalog import (
+    CSV_FILE_ROWS,
     SourceTables,
     read_table,
     read_table_strings,
@@ -112,3 +113,10 @@ def test_failed_load_keeps_the_loaded_tables(spark, small_dir, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="store.store_id"):
         jobs.load_csv_extract(spark, bad, out)
     assert current_tables(spark, out, "csv_load")["folder"] == loaded
+
+
+def test_csv_files_have_bounded_length(spark, tmp_path):
+    rows = CSV_FILE_ROWS + 10
+    write_csv_sources({"channel": spark.range(0, rows, 1, 1)}, str(tmp_path))
+    lengths = [sum(1 for _ in open(f)) - 1 for f in (tmp_path / "channel.csv").glob("*.csv")]
+    assert sorted(lengths) == [10, CSV_FILE_ROWS]
