@@ -75,3 +75,9 @@ def test_faulty_build_is_not_published(spark, small_dir, tmp_path):
     with pytest.raises(pipeline.LoadConstraintError, match="primary_key fact_sales_order.order_id"):
         pipeline.publish_dashboard(faulty, root)
     assert sorted(pipeline.published_cards(spark, root).collect()) == cards
+
+
+def test_facts_are_written_once(spark, small_dir, tmp_path):
+    """Only the fact that others are built from is stored apart from its months."""
+    refresh.apply_delivery(spark, {t: SourceTables(spark, small_dir)[t] for t in SOURCE_TABLES}, str(tmp_path))
+    assert [p.name.rsplit("-", 5)[0] for p in tmp_path.glob(f"{refresh.KIND}/run-*/built/*")] == ["fact_sales_order"]

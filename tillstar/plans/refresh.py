@@ -74,7 +74,12 @@ def _date_column(fact: str) -> str:
 
 def _read(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     """Rows of some folders of months, whichever run wrote them."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths) if paths else _no_rows(spark, schema)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty when it plans, so that joins with it shuffle nothing."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def content_mark(delivery: dict[str, DataFrame]) -> str:
@@ -113,7 +118,7 @@ class _Delivery:
         self.keys = self._dimension_keys()
 
     def delivered(self, table: str) -> DataFrame:
-        return self.delivery.get(table, self.spark.createDataFrame([], source_schema(table)))
+        return self.delivery[table] if table in self.delivery else _no_rows(self.spark, source_schema(table))
 
     def earlier(self, table: str, months: set[str] | None = None) -> DataFrame:
         paths = [p for month, ps in self.staged.get(table, {}).items() if months is None or month in months for p in ps]
@@ -171,8 +176,10 @@ class _Delivery:
         # Rows of an order lie in a month of one of its versions, or have no month if they came before it.
         rows = {t: self.earlier(t, before | {NO_MONTH}).join(ids, unit.id, "left_semi").unionByName(self.delivered(t)) for t in unit.tables}
         months = before | months_of(self.delivered(unit.head))
-        star = Star(self.sources(rows), self.cfg, f"{self.folder}/built", tables={dim: self.spark.read.parquet(path) for dim, path in self.keys.items()})
-        star[unit.facts[0]]
+        known = {dim: self.spark.read.parquet(path) for dim, path in self.keys.items()}
+        if len(unit.facts) > 1:  # the others are built from the first, which is stored for them
+            known[unit.facts[0]] = Star(self.sources(rows), self.cfg, f"{self.folder}/built", tables=known)[unit.facts[0]]
+        star = Star(self.sources(rows), self.cfg, tables=known)
         written = run_together({name: lambda name=name: self.rewrite(name, star[name], months, ids, unit.id) for name in unit.facts})
         home = rows[unit.head].groupBy(unit.id).agg(F.min(month).alias("month"))
         staged = run_together({t: lambda t=t: self.stage(t, self.delivered(t).withColumn("month", month) if t == unit.head else self.delivered(t).join(home, unit.id, "left")) for t in unit.tables})
@@ -193,7 +200,7 @@ class _Delivery:
         """Keep delivered source rows by month, for later deliveries that touch the same units."""
         path = f"{self.folder}/staged/{table}"
         rows = rows.select(*source_schema(table).fieldNames(), F.coalesce("month", F.lit(NO_MONTH)).alias("month"))
-        rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+        rows.write.partitionBy("month").parquet(path)
         found = self.spark.read.schema(rows.schema).parquet(path).select("month").distinct().collect()
         staged = {month: list(paths) for month, paths in self.staged.get(table, {}).items()}
         for r in found:
