@@ -74,3 +74,11 @@ def test_short_lines(spark, tmp_path):
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: "Yes.\n\nAll rights reserved.", 2: "\nYes.\nNo."}
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {r.doc_id: (r.text, r.n_removed) for r in document_lines(spark, str(tmp_path)).collect()} == {1: ("Yes.\n\nAll rights reserved.", 0), 2: ("\nNo.", 2)}
+
+
+def test_texts_are_cleaned_once(spark):
+    docs = spark.createDataFrame([(1, "a line that stands in both of the texts\nfirst"), (2, "a line that stands in both of the texts\nsecond")], "doc_id long, text string")
+    left = without_repeated_lines(docs)
+    assert sorted(r.text for r in left.collect()) == ["a line that stands in both of the texts\nfirst", "second"]
+    # A filter on the cleaned texts that moves below the step that cleans them would run it again.
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -172,6 +172,7 @@ def item_indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
             found, starts = word_hashes(list(texts), split_at_signs=True)
             yield pd.Series([found[a:b].view(np.int64) for a, b in zip(starts, starts[1:])], dtype="object")
 
+    words = words.asNondeterministic()  # else the filter on its result runs it a second time, in more Python workers
     usable = items.select("item_id", "text").where("text is not null and item_id is not null").distinct()
     usable = stored(usable.select("item_id", "text", words("text").alias("words")).where("size(words) > 0"), "items")
     n, mean, longest = usable.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()

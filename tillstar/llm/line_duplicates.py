@@ -182,6 +182,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 24,
                 rows.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone), sum(h["links"] for h in hits)))
             yield pd.DataFrame(rows, columns=["text", "n_removed", "n_links"])
 
+    # Else Spark runs it a second time, in more Python workers, for each filter on its result.
+    without = without.asNondeterministic()
     text = F.col("record.text")
     n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n", -1))).cast("long")
     return same.join(by_version, ["doc_id", "version"], "left").select("record", n_lines.alias("n_lines"), without(text, "hits").alias("w")).select("record", "w.text", "n_lines", "w.n_removed", "w.n_links")
