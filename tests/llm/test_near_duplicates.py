@@ -2,6 +2,7 @@
 
 import random
 
+from tillstar.llm import near_duplicates as module
 from tillstar.llm.components import connected_components
 from tillstar.llm.near_duplicates import near_duplicates, one_of_each
 
@@ -97,3 +98,19 @@ def test_copies_alike_only_to_their_original(spark):
         texts.append(" ".join(words))
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert found.where("kept").count() == 1
+
+
+def test_few_pairs_of_a_crowd_are_compared(spark, monkeypatch):
+    # Each text has four words of its own, so most pairs are links, and few comparisons a text are enough to join them all.
+    rng, base, compared = random.Random(6), [f"w{i}" for i in range(300)], []
+    texts = []
+    for i in range(600):
+        words = list(base)
+        for at in rng.sample(range(300), 4):
+            words[at] = f"e{i}x{at}"
+        texts.append(" ".join(words))
+    likely_links = module.likely_links
+    monkeypatch.setattr(module, "likely_links", lambda pairs, sets: compared.append(pairs.count()) or likely_links(pairs, sets))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("kept").count() == 1
+    assert sum(compared) <= 3 * len(texts)

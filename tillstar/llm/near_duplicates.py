@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
@@ -40,8 +40,6 @@ LEAST_SHARED = 0.6
 CENTRES = 3, 6
 #: Pairs that share fewer of the two bits that a sketch has of each minimum aren't links either: four standard deviations below the mean at a similarity of 0.75.
 LEAST_SKETCH = 0.68
-#: Pairs of each set that are compared first. What they join needs no more comparisons.
-CLOSEST = 2
 _MINIMA = TREES * DEPTH
 _SEEDS = mixed(np.arange(1, _MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -167,21 +165,26 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     return found.select(*ends, "depth", "crowded").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"), F.min("crowded").alias("crowded"))
 
 
-def ends_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``sets`` that are an end of a pair, and a few others: enough to join instead of all.
+def ends(pairs: DataFrame) -> DataFrame:
+    """(set_key) of all sets in the pairs, once each."""
+    return stored(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "ends")
 
-    The ends' hashes are bits of a map of 16 MB, whatever their number, which every task gets. So rows that no pair needs aren't shuffled.
+
+def rows_of(needed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with a needed set_key, and a few others: enough to join instead of all.
+
+    The keys' hashes are bits of a map of 16 MB, whatever their number, which every task gets. So rows that no pair needs aren't shuffled.
     """
     bit = F.xxhash64("set_key")
     chunk, place = F.shiftright(bit, 15).bitwiseAND(4095), bit.bitwiseAND(2**15 - 1)
-    bits = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy(chunk.alias("chunk")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    bits = needed.groupBy(chunk.alias("chunk")).agg(F.bitmap_construct_agg(place).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     held = F.bit_get(byte, place.bitwiseAND(7).cast("int")) == 1
     return sets.withColumn("chunk", chunk).join(F.broadcast(bits), "chunk").where(held).select(*sets.columns)
 
 
 def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, close): the pairs of sets (set_key, minima) that share enough of all minima; ``close`` marks those that share most with either end."""
+    """(a, b): the pairs of sets (set_key, minima) that share enough of all minima."""
 
     @F.pandas_udf("double")
     def share(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -189,13 +192,8 @@ def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             equal = np.frombuffer(b"".join(left), np.uint16) == np.frombuffer(b"".join(right), np.uint16)
             yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1))
 
-    pairs = stored(pairs, "pairs")
-    sets = ends_of(pairs, sets)
     side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
-    shares = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", share("left", "right").alias("share"))
-    place = lambda end: F.row_number().over(Window.partitionBy(end).orderBy(F.desc("share"), "a", "b"))
-    likely = stored(shares, "shares").where(F.col("share") >= LEAST_SHARED)
-    return likely.select("a", "b", place("a").alias("of_a"), place("b").alias("of_b")).select("a", "b", (F.least("of_a", "of_b") <= CLOSEST).alias("close"))
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(share("left", "right") >= LEAST_SHARED).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFrame:
@@ -217,9 +215,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
 
 def texts_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_key, text) for the ends of the pairs."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    needed = ends(pairs)
     # An inner join: Spark would move a semi join before the map's filter and shuffle all texts.
-    return stored(ends_of(pairs, sets.select("set_key", "text")).join(needed, "set_key").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    return stored(rows_of(needed, sets.select("set_key", "text")).join(needed, "set_key").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
 
 
 def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -228,35 +226,39 @@ def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("component_a is null or component_b is null or component_a != component_b")
 
 
+def closest_pairs(pairs: DataFrame) -> DataFrame:
+    """(a, b): for every set the pair with the longest common prefixes in all trees, among those where it is ``a`` and those where it is ``b``."""
+    best = lambda end, other: pairs.groupBy(end).agg(F.max(F.struct("depth", other)).alias("best")).select(end, f"best.{other}").select("a", "b")
+    return best("a", "b").union(best("b", "a")).distinct()
+
+
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
-    Candidates are confirmed in three rounds: each set's closest neighbour, the closest of what a few deeper trees find for sets of crowded regions,
-    and all others, with those of the remaining deeper trees. Each round leaves out pairs that those before have joined.
+    Candidates are compared in three rounds: each set's closest neighbour, the closest of what a few deeper trees find for sets of crowded regions,
+    and all others, with those of the remaining deeper trees. Each round leaves out pairs that those before have joined, so most of a crowd's pairs are never compared.
     """
     sets = signed.where("set_key is not null")
     different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
     found = stored(neighbours(sorted_by(different, DEPTH), DEPTH), "neighbours")
     pairs = found.where("b is not null")
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a")), "pairs")
-    links = stored(confirmed(closest, texts_of(closest, sets)), "links")
-    members = stored(connected_components(links), "members")
+    members = stored(connected_components(confirmed(closest, texts_of(closest, sets))), "members")
     density = found.where("b is null").select(F.col("a").alias("set_key"), F.col("depth").alias("density"))
     crowded = stored(with_sketch(different.join(density, "set_key")), "crowded")
 
     def across(combinations: range) -> DataFrame:
         placed = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER).select("a", "b")
+        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER)
 
     few, others = COMBINATIONS
-    near = stored(likely_links(not_joined(pairs.where("not crowded"), members).select("a", "b").union(across(few)).distinct(), different), "pairs")
-    closest = stored(near.where("close").select("a", "b"), "pairs")
-    links = stored(confirmed(closest, texts_of(closest, sets)).union(links), "links")
-    members = stored(connected_components(links), "members")
-    far = likely_links(across(others).join(near, ["a", "b"], "left_anti"), different).select("a", "b")
-    left = stored(not_joined(near.where("not close").select("a", "b").union(far), members).select("a", "b"), "pairs")
-    links = stored(confirmed(left, texts_of(left, sets)).union(links), "links")
-    members = stored(connected_components(links), "members")
+    beside = stored(across(few), "neighbours")
+    near = stored(not_joined(pairs.where("not crowded"), members).select("a", "b").union(closest_pairs(beside)).distinct(), "pairs")
+    likely = stored(likely_links(near, rows_of(ends(near), different)), "pairs")
+    members = stored(connected_components(confirmed(likely, texts_of(likely, sets)).union(members)), "members")
+    far = stored(not_joined(beside.union(across(others)).select("a", "b").distinct(), members).select("a", "b").join(near, ["a", "b"], "left_anti"), "pairs")
+    likely = stored(likely_links(far, crowded), "pairs")
+    members = stored(connected_components(confirmed(likely, texts_of(likely, sets)).union(members)), "members")
     members = members.select(F.col("node").alias("set_key"), "component")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
     first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
