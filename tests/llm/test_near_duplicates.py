@@ -2,6 +2,7 @@
 
 import random
 
+from tillstar.llm import components
 from tillstar.llm import near_duplicates as module
 from tillstar.llm.components import connected_components
 from tillstar.llm.near_duplicates import near_duplicates, one_of_each
@@ -38,6 +39,21 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_links_are_shuffled_once_a_step(spark, monkeypatch, capsys):
+    stored, shuffles = components.stored, []
+
+    def counted(df, name):
+        capsys.readouterr()
+        df.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange "))
+        return stored(df, name)
+
+    monkeypatch.setattr(components, "stored", counted)
+    links = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (9, 8)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)}
+    assert shuffles and max(shuffles) == 1
+
+
 def test_against_all_pairs(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(3))

@@ -79,7 +79,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 
 
 def sorted_by(sets: DataFrame, depth: int, combinations: range | None = None) -> DataFrame:
-    """The sets (set_key, n_shingles, minima, ...) once for each ``tree``, whose ``signature`` has ``depth`` minima.
+    """The sets (node, n_shingles, minima, ...) once for each ``tree``, whose ``signature`` has ``depth`` minima.
 
     The trees share all minima out among them, or do so in a random way for each of ``combinations``.
     """
@@ -122,7 +122,7 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
     those of crowded regions: they are also paired with centres, and only pairs across components whose sketches are alike count. The orders are cut into ranges, so that many equal signatures don't meet in one task. Neighbours on either
     side of a cut are missed in that tree alone.
     """
-    rows = signed.withColumn("tie", F.xxhash64("set_key", "signature"))
+    rows = signed.withColumn("tie", F.xxhash64("node", "signature"))
     order = ("tree", "signature", "tie")
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +133,7 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
             if len(rows) < 2:
                 continue
             signature = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, depth)
-            tree, n, key = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy(), rows["set_key"].to_numpy()
+            tree, n, key = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy(), rows["node"].to_numpy()
             crowded, close = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
             large = lambda i, j: 100 * np.minimum(n[i], n[j]) >= 75 * np.maximum(n[i], n[j])
             if "component" in rows:
@@ -160,22 +160,17 @@ def neighbours(signed: DataFrame, depth: int) -> DataFrame:
                 at = np.flatnonzero(near & large(slice(gap, None), slice(None, -gap)) & ~(both & (gap > 1)))
                 yield pd.DataFrame({"a": key[at], "b": key[at + gap], "depth": common[at], "crowded": both[at]})
 
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a binary, b binary, depth int, crowded boolean")
+    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pairs, "a long, b long, depth int, crowded boolean")
     ends = [F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")]
     return found.select(*ends, "depth", "crowded").where("b is null or a != b").groupBy("a", "b").agg(F.sum("depth").alias("depth"), F.min("crowded").alias("crowded"))
 
 
-def ends(pairs: DataFrame) -> DataFrame:
-    """(set_key) of all sets in the pairs, once each."""
-    return stored(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "ends")
-
-
 def rows_of(needed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``sets`` with a needed set_key, and a few others: enough to join instead of all.
+    """The rows of ``sets`` with a needed node, and a few others: enough to join instead of all.
 
-    The keys' hashes are bits of a map of 16 MB, whatever their number, which every task gets. So rows that no pair needs aren't shuffled.
+    The nodes' hashes are bits of a map of 16 MB, whatever their number, which every task gets. So rows that no pair needs aren't shuffled.
     """
-    bit = F.xxhash64("set_key")
+    bit = F.xxhash64("node")
     chunk, place = F.shiftright(bit, 15).bitwiseAND(4095), bit.bitwiseAND(2**15 - 1)
     bits = needed.groupBy(chunk.alias("chunk")).agg(F.bitmap_construct_agg(place).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -184,7 +179,7 @@ def rows_of(needed: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): the pairs of sets (set_key, minima) that share enough of all minima."""
+    """(a, b): the pairs of sets (node, minima) that share enough of all minima."""
 
     @F.pandas_udf("double")
     def share(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -192,7 +187,7 @@ def likely_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             equal = np.frombuffer(b"".join(left), np.uint16) == np.frombuffer(b"".join(right), np.uint16)
             yield pd.Series(equal.reshape(-1, _MINIMA).mean(axis=1))
 
-    side = lambda key, minima: sets.select(F.col("set_key").alias(key), F.col("minima").alias(minima))
+    side = lambda key, minima: sets.select(F.col("node").alias(key), F.col("minima").alias(minima))
     return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").where(share("left", "right") >= LEAST_SHARED).select("a", "b")
 
 
@@ -209,15 +204,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFram
                     out.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pd.Series(out, dtype=bool)
 
-    side = lambda key, text: texts.select(F.col("set_key").alias(key), F.col("text").alias(text))
-    return pairs.select("a", "b").join(side("a", "left_text"), "a").join(side("b", "right_text"), "b").where(alike("left_text", "right_text")).select("a", "b")
-
-
-def texts_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(set_key, text) for the ends of the pairs."""
-    needed = ends(pairs)
-    # An inner join: Spark would move a semi join before the map's filter and shuffle all texts.
-    return stored(rows_of(needed, sets.select("set_key", "text")).join(needed, "set_key").select("set_key", "text").dropDuplicates(["set_key"]), "texts")
+    side = lambda key, text: texts.select(F.col("node").alias(key), F.col("text").alias(text))
+    return pairs.select("a", "b").join(side("b", "right_text"), "b").join(side("a", "left_text"), "a").where(alike("left_text", "right_text")).select("a", "b")
 
 
 def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -227,41 +215,43 @@ def not_joined(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def closest_pairs(pairs: DataFrame) -> DataFrame:
-    """(a, b): for every set the pair with the longest common prefixes in all trees, among those where it is ``a`` and those where it is ``b``."""
-    best = lambda end, other: pairs.groupBy(end).agg(F.max(F.struct("depth", other)).alias("best")).select(end, f"best.{other}").select("a", "b")
-    return best("a", "b").union(best("b", "a")).distinct()
+    """(a, b): for every set the pair with the longest common prefixes in all trees."""
+    either = pairs.select(F.col("a").alias("end"), F.col("b").alias("other"), "depth").union(pairs.select("b", "a", "depth"))
+    best = either.groupBy("end").agg(F.max_by("other", F.struct("depth", "other")).alias("other"))
+    return best.select(F.least("end", "other").alias("a"), F.greatest("end", "other").alias("b")).distinct()
 
 
 def first_rows(signed: DataFrame) -> DataFrame:
     """(set_key, first): for every set the first row of its component, as (unnamed, doc_id, row): that with the smallest doc_id, if any has one.
 
-    Candidates are compared in three rounds: each set's closest neighbour, the closest of what a few deeper trees find for sets of crowded regions,
-    and all others, with those of the remaining deeper trees. Each round leaves out pairs that those before have joined, so most of a crowd's pairs are never compared.
+    Candidates are compared in three rounds: each set's closest neighbour and all neighbours outside of crowded regions, the closest of what a few deeper trees
+    find for sets of crowded regions, and all others, with those of the remaining deeper trees. Each round leaves out pairs that those before have joined, so most of
+    a crowd's pairs are never compared. A set's ``node`` is the number of one of its rows.
     """
     sets = signed.where("set_key is not null")
-    different = stored(sets.select("set_key", "n_shingles", "minima").dropDuplicates(["set_key"]), "sets")
-    found = stored(neighbours(sorted_by(different, DEPTH), DEPTH), "neighbours")
-    pairs = found.where("b is not null")
-    closest = stored(pairs.groupBy("b").agg(F.max_by("a", "depth").alias("a")), "pairs")
-    members = stored(connected_components(confirmed(closest, texts_of(closest, sets))), "members")
-    density = found.where("b is null").select(F.col("a").alias("set_key"), F.col("depth").alias("density"))
-    crowded = stored(with_sketch(different.join(density, "set_key")), "crowded")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
+    alike = F.min("rest.row").alias("node"), F.min(row).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima")
+    different = stored(sets.groupBy("set_key").agg(*alike), "sets")
+    found = stored(neighbours(sorted_by(different.select("node", "n_shingles", "minima"), DEPTH), DEPTH), "neighbours")
+    pairs, dense = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"), F.col("depth").alias("density"))
+    ends = found.select(F.col("a").alias("node")).union(pairs.select("b"))
+    texts = stored(rows_of(ends, sets.select(F.col("rest.row").alias("node"), "n_shingles", "minima", "text")), "texts")
+    to_compare = F.array_union(F.array(F.max_by("a", "depth")), F.collect_set(F.when(~F.col("crowded"), F.col("a"))))
+    members = connected_components(confirmed(pairs.groupBy("b").agg(to_compare.alias("a")).select(F.explode("a").alias("a"), "b"), texts))
+    crowded = stored(texts.join(dense, "node"), "crowded")
 
     def across(combinations: range) -> DataFrame:
-        placed = crowded.join(members.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        return neighbours(sorted_by(placed, DEEPER, combinations), DEEPER)
+        placed = crowded.drop("text").join(members.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return neighbours(sorted_by(stored(with_sketch(placed), "placed"), DEEPER, combinations), DEEPER)
 
     few, others = COMBINATIONS
     beside = stored(across(few), "neighbours")
-    near = stored(not_joined(pairs.where("not crowded"), members).select("a", "b").union(closest_pairs(beside)).distinct(), "pairs")
-    likely = stored(likely_links(near, rows_of(ends(near), different)), "pairs")
-    members = stored(connected_components(confirmed(likely, texts_of(likely, sets)).union(members)), "members")
-    far = stored(not_joined(beside.union(across(others)).select("a", "b").distinct(), members).select("a", "b").join(near, ["a", "b"], "left_anti"), "pairs")
-    likely = stored(likely_links(far, crowded), "pairs")
-    members = stored(connected_components(confirmed(likely, texts_of(likely, sets)).union(members)), "members")
-    members = members.select(F.col("node").alias("set_key"), "component")
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("rest.row").alias("row"))
-    first = sets.groupBy("set_key").agg(F.min(row).alias("first")).join(members, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    near = stored(closest_pairs(beside), "pairs")
+    members = connected_components(confirmed(likely_links(near, crowded), crowded).union(members))
+    left = not_joined(beside, members).select("a", "b").union(across(others).select("a", "b")).withColumn("compared", F.lit(False))
+    far = left.union(near.withColumn("compared", F.lit(True))).groupBy("a", "b").agg(F.max("compared").alias("compared")).where("not compared")
+    members = connected_components(confirmed(likely_links(far, crowded), crowded).union(members))
+    first = different.select("set_key", "node", "first").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = first.groupBy("component").agg(F.min("first").alias("first"))
     return first.select("set_key", "component").join(smallest, "component").select("set_key", "first")
 
